@@ -34,10 +34,8 @@ WORDS_COLUMNS = ("cls", "word_idx", "word")
 class Bank:
     params: DataFrame
     words: DataFrame
-    keys: tuple = ("cls",)
-
-    def select_params(self) -> DataFrame:
-        return self.params
+    # stray bits cleared per class when the bank was loaded, if it was
+    cleared: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -117,7 +115,7 @@ def stray_bits(params: DataFrame, words: DataFrame, keys=("cls",)) -> DataFrame:
     merged = or_words(words, keys)
     shape = F.broadcast(params.select(*keys, "m"))
     cleared = merged.join(shape, list(keys)).select(
-        *keys, F.bit_count(F.col("word").bitwiseAND(~low_mask("word_idx", "m"))).alias("b"))
+        *keys, F.bit_count(F.col("word").bitwiseAND(F.bitwise_not(low_mask("word_idx", "m")))).alias("b"))
     return (params.select(*keys).join(cleared.groupBy(*keys).agg(F.sum("b").alias("stray_bits")),
                                       list(keys), "left")
             .select(*keys, F.coalesce("stray_bits", F.lit(0)).cast("bigint").alias("stray_bits")))

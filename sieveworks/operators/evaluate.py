@@ -22,7 +22,7 @@ def false_positive_counts(pairs: DataFrame, params: DataFrame, keys=("cls",)) ->
     """Accepted foreign rows per filter, with 0 for filters that accept none."""
     fp = pairs.groupBy(*[f"f_{c}" for c in keys]).agg(F.count(F.lit(1)).alias("false_positives"))
     fp = fp.select(*[F.col(f"f_{c}").alias(c) for c in keys], "false_positives")
-    return (params.select(*keys).join(fp, list(keys), "left")
+    return (params.select(*keys).join(F.broadcast(fp), list(keys), "left")
             .select(*keys, F.coalesce("false_positives", F.lit(0)).cast("bigint").alias("false_positives")))
 
 
@@ -55,7 +55,7 @@ def fp_report(rows: DataFrame, p: float = 0.01, family: str = "murmur3", domain=
     words = build_words(dig, params, prof)
     pairs = foreign_pairs(dig, Bank(params, words), prof, strategy=strategy)
     fp = false_positive_counts(pairs, params)
-    return (params.join(fp, "cls")
+    return (params.join(F.broadcast(fp), "cls")
             .select("cls", "n", "m", "k", "false_positives",
                     false_positive_rate(negatives=F.lit(total) - F.col("n")).alias("fp_rate")))
 

@@ -52,3 +52,18 @@ def materialize_small(df: DataFrame) -> DataFrame:
     out = df.cache()
     out.count()
     return out
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a thinly partitioned input over the cluster before per-row work.
+
+    A table stored as a few large row groups reads as a few partitions, so
+    parsing, hashing and probing would run in a few tasks.  Such an input is
+    redistributed round-robin to the session's default parallelism; an input
+    already split at least that finely (any large table) is left as it is,
+    with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

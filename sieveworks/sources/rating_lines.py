@@ -50,27 +50,42 @@ def trim_control(c: Column) -> Column:
 
 
 def classify(lines: DataFrame, line: str = "line", domain=(1, 10)) -> DataFrame:
-    """Add key, rating, cls and reason (NULL when well-formed) to every line."""
+    """Add key, rating, cls and reason (NULL when well-formed) to every line.
+
+    The steps are separate projections so that each costly expression (the
+    split, the trims, the pattern test, the decimal casts) is evaluated once
+    per line and then referenced.
+    """
     lo, hi = domain
     raw = F.col(line)
     parts = F.split(raw, "\t", 3)
-    has_tab = F.size(parts) >= 2
-    field = trim_control(F.get(parts, 1))
-    numeric = field.rlike(DECIMAL_PATTERN)
-    exact = F.round(field.try_cast(_CLASS_TYPE), 0)
-    wide = F.round(field.try_cast(RATING_TYPE), 0)
-    rounded = F.coalesce(exact, wide)
-    in_range = rounded.isNotNull() & (rounded >= lo) & (rounded <= hi)
-    reason = (F.when(raw.isNull() | (trim_control(raw) == ""), F.lit("blank"))
-              .when(~has_tab, F.lit("no_rating"))
-              .when(~numeric, F.lit("bad_rating"))
+    s1 = lines.select("*", F.get(parts, 0).alias("_f0"), F.get(parts, 1).alias("_f1"))
+    s2 = s1.select("*", trim_control(F.col("_f1")).alias("_t"),
+                   F.coalesce(raw.rlike(r"^[\x00-\x20]*$"), F.lit(True)).alias("_blank"))
+    s3 = s2.select("*", F.col("_t").rlike(DECIMAL_PATTERN).alias("_num"),
+                   F.coalesce(F.round(F.col("_t").try_cast(_CLASS_TYPE), 0),
+                              F.round(F.col("_t").try_cast(RATING_TYPE), 0)).alias("_r"))
+    in_range = F.col("_r").isNotNull() & (F.col("_r") >= lo) & (F.col("_r") <= hi)
+    reason = (F.when(F.col("_blank"), F.lit("blank"))
+              .when(F.col("_f1").isNull(), F.lit("no_rating"))
+              .when(~F.col("_num"), F.lit("bad_rating"))
               .when(~in_range, F.lit("out_of_range")))
-    return lines.select(
-        "*",
-        F.get(parts, 0).alias("key"),
-        F.when(reason.isNull(), field.try_cast(RATING_TYPE)).alias("rating"),
-        F.when(reason.isNull(), rounded.cast("int")).alias("cls"),
-        reason.alias("reason"))
+    s4 = s3.select("*", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return s4.select(*lines.columns, F.col("_f0").alias("key"),
+                     F.when(ok, F.col("_t").try_cast(RATING_TYPE)).alias("rating"),
+                     F.when(ok, F.col("_r").cast("int")).alias("cls"), "reason")
+
+
+def rows_where(df: DataFrame, cond: Column, cols) -> DataFrame:
+    """Rows of ``df`` meeting ``cond``, projected to ``cols``, as one generator step.
+
+    Unlike ``where`` followed by ``select``, a generator is not taken apart
+    by predicate pushdown, so the per-line parsing it depends on is computed
+    once per line, after any redistribution of the raw lines, rather than
+    inlined into a filter below it and computed again above it.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*cols)))))
 
 
 def parse_rating_lines(lines: DataFrame, on_malformed: str = "fail", header: bool = False) -> DataFrame:
@@ -86,8 +101,9 @@ def parse_rating_lines(lines: DataFrame, on_malformed: str = "fail", header: boo
     if header:
         lines = lines.where(F.col("line_no") != 1)
     c = classify(lines)
+    cols = ("file_name", "line_no", "key", "rating", "cls")
     if on_malformed == "drop":
-        c = c.where(F.col("reason").isNull())
+        return rows_where(c, F.col("reason").isNull(), cols)
     else:
         c = c.where(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("malformed rating line ("), F.col("reason"), F.lit(") at "),
@@ -97,9 +113,13 @@ def parse_rating_lines(lines: DataFrame, on_malformed: str = "fail", header: boo
     return c.select("file_name", "line_no", "key", "rating", "cls")
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
+QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason")
+
+
+def quarantine(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Every malformed line, unchanged, with the reason it was rejected."""
-    return classify(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    c = classified if classified is not None else classify(lines)
+    return rows_where(c, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
@@ -108,6 +128,7 @@ def validation_report(lines: DataFrame) -> DataFrame:
             .groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines")))
 
 
-def well_formed(lines: DataFrame) -> DataFrame:
+def well_formed(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """(key, cls) of well-formed lines, repeats included."""
-    return classify(lines).where(F.col("reason").isNull()).select("key", "cls")
+    c = classified if classified is not None else classify(lines)
+    return rows_where(c, F.col("reason").isNull(), ("key", "cls"))
