@@ -83,12 +83,12 @@ def _shuffle_pairs(digested, bank, prof, keys, where, row_cols):
     ex = pairs.select(*row_cols, "_mult", *[f"f_{c}" for c in keys], "f_k", DIGEST, "f_m",
                       F.explode(F.sequence(F.lit(0), F.col("f_k") - 1)).alias("_i"))
     pos = position(DIGEST, "_i", "f_m", family)
-    ex = ex.select(*row_cols, "_mult", *[f"f_{c}" for c in keys], "f_k", "_i",
+    ex = ex.select(*row_cols, DIGEST, "_mult", *[f"f_{c}" for c in keys], "f_k", "_i",
                    word_index(pos).alias("_w"), bit_offset(pos).alias("_b"))
     words = bank.words.select(*[F.col(c).alias(f"f_{c}") for c in keys], F.col("word_idx").alias("_w"), "word")
     hit = (ex.join(words, [*[f"f_{c}" for c in keys], "_w"])
            .where(F.getbit(F.col("word"), F.col("_b")) == 1))
-    counted = (hit.groupBy(*row_cols, "_mult", *[f"f_{c}" for c in keys], "f_k")
+    counted = (hit.groupBy(*row_cols, DIGEST, "_mult", *[f"f_{c}" for c in keys], "f_k")
                .agg(F.count("_i").alias("_hits"))
                .where(F.col("_hits") == F.col("f_k")))
     return counted.select(*row_cols, *[f"f_{c}" for c in keys],
