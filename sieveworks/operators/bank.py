@@ -47,6 +47,8 @@ class Profile:
     m_max: int
     words_total: int
     family: str | None
+    # rows the bank was built from, when known
+    rows_total: int | None = None
 
     @property
     def dense_bytes(self) -> int:
@@ -56,11 +58,28 @@ class Profile:
         return self.dense_bytes <= limit
 
 
-def profile(params: DataFrame) -> Profile:
-    """Summarise a params table in one small aggregate: the only value brought to the driver.
+def profile_of_rows(rows) -> Profile:
+    """Profile of a params table already on the driver (a list of rows with m, k, hash_family)."""
+    families = {r["hash_family"] for r in rows if r["hash_family"] is not None}
+    if len(families) > 1:
+        raise ValueError("a bank must use one hash family for all its filters")
+    ks = [r["k"] for r in rows if r["k"] is not None]
+    ms = [r["m"] for r in rows if r["m"] is not None]
+    return Profile(len(rows), max(ks, default=1), max(ms, default=1), sum(-(-m // 64) for m in ms),
+                   next(iter(families), None))
+
+
+def profile(params: DataFrame, max_rows: int = 100_000) -> Profile:
+    """Summarise a params table: the only values of a bank brought to the driver.
 
-    Raises when the filters of one bank mix hash families.
+    A params table has one row per filter; up to ``max_rows`` filters (a local
+    relation needs no job to read) it is summarised on the driver, a larger
+    one by an aggregate.  Raises when the filters of one bank mix hash
+    families.
     """
+    rows = params.select("m", "k", "hash_family").limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return profile_of_rows(rows)
     row = params.agg(
         F.count(F.lit(1)).alias("filters"),
         F.max("k").alias("k_max"),
@@ -75,6 +94,22 @@ def profile(params: DataFrame) -> Profile:
                    int(row["words_total"] or 0), row["family"])
 
 
+def total_rows(params: DataFrame, max_rows: int = 100_000) -> int:
+    """Rows a bank was built from: the sum of n over its classes.
+
+    A class with several filters (a sweep over p, calibration rounds) has the
+    same n in each and counts once.
+    """
+    rows = params.select("cls", "n").limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return total_of_rows(rows)
+    return params.select("cls", "n").distinct().agg(F.sum("n")).first()[0] or 0
+
+
+def total_of_rows(rows) -> int:
+    return sum({r["cls"]: r["n"] or 0 for r in rows}.values())
+
+
 def check_params(params: DataFrame) -> None:
     """Fail when a filter has m < 1, k < 1 or an unknown hash family."""
     bad = params.where(

@@ -9,13 +9,16 @@ by the rows outside c and is NULL when there are none.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, functions as F
 
-from sieveworks.operators.bank import Bank, Profile, bits_set, profile
+from sieveworks.operators.bank import (Bank, Profile, bits_set, profile, profile_of_rows, total_of_rows,
+                                       total_rows)
 from sieveworks.operators.build import build_words, keyed_rows, with_digest
 from sieveworks.operators.probe import accepted_pairs, foreign_pairs
 from sieveworks.operators.sizing import class_counts, size_filters
-from sieveworks.session import materialize_small
+from sieveworks.session import small_table
 
 
 def false_positive_counts(pairs: DataFrame, params: DataFrame, keys=("cls",)) -> DataFrame:
@@ -31,12 +34,18 @@ def false_positive_rate(fp: str = "false_positives", negatives=None) -> F.Column
     return F.try_divide(F.col(fp).cast("double"), negatives.cast("double"))
 
 
-def prepare_bank(rows: DataFrame, p: float, family: str, domain=None, extra_params: DataFrame | None = None):
-    """Class counts, sized params (checkpointed: one row per filter) and their profile."""
+def prepare_bank(rows: DataFrame, p: float, family: str, domain=None):
+    """Class counts and sized params, computed once (one row per filter), and their profile.
+
+    The profile carries the total row count in ``rows_total``.
+    """
     counts = class_counts(rows, "cls", domain)
-    params = size_filters(counts, p, family)
-    params = materialize_small(params)
-    return params, profile(params)
+    got, params = small_table(size_filters(counts, p, family))
+    if got is not None:
+        prof = dataclasses.replace(profile_of_rows(got), rows_total=total_of_rows(got))
+    else:
+        prof = dataclasses.replace(profile(params), rows_total=total_rows(params))
+    return params, prof
 
 
 def fp_report(rows: DataFrame, p: float = 0.01, family: str = "murmur3", domain=None,
@@ -50,7 +59,7 @@ def fp_report(rows: DataFrame, p: float = 0.01, family: str = "murmur3", domain=
     """
     kr = keyed_rows(rows, key, cls)
     params, prof = prepare_bank(kr, p, family, domain)
-    total = params.agg(F.sum("n")).first()[0] or 0
+    total = prof.rows_total
     dig = with_digest(kr, prof.family, prof.k_max).select("cls", "_digest")
     words = build_words(dig, params, prof)
     pairs = foreign_pairs(dig, Bank(params, words), prof, strategy=strategy)

@@ -14,7 +14,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sieveworks.operators.bank import Bank, bits_set
+from sieveworks.operators.bank import total_rows, Bank, bits_set
 from sieveworks.operators.build import build_words, keyed_rows, with_digest
 from sieveworks.operators.evaluate import (bank_from_rows, expected_rates, false_negatives,
                                            false_positive_counts, false_positive_rate, fp_report,
@@ -128,7 +128,7 @@ def fp_rate_report_md5(spark: SparkSession, base: str) -> DataFrame:
 def _multi_filter_rates(rows: DataFrame, params: DataFrame, keys, strategy: str = "auto") -> DataFrame:
     """False positives and rates of several filters per class (keys beyond ``cls``)."""
     prof = profile(params)
-    total = params.where(F.lit(True)).select("cls", "n").distinct().agg(F.sum("n")).first()[0] or 0
+    total = total_rows(params)
     dig = with_digest(rows, prof.family, prof.k_max).select("cls", "_digest")
     words = build_words(dig, params, prof, keys)
     pairs = foreign_pairs(dig, Bank(params, words), prof, keys, strategy=strategy)
@@ -160,7 +160,7 @@ def expected_vs_measured_fp(spark: SparkSession, base: str) -> DataFrame:
     bank, prof, kr = bank_from_rows(rows, FLAGSHIP_P, "murmur3", RATING_DOMAIN)
     words = materialize_small(bank.words)
     bank = Bank(bank.params, words)
-    total = bank.params.agg(F.sum("n")).first()[0] or 0
+    total = total_rows(bank.params)
     dig = with_digest(kr, prof.family, prof.k_max).select("cls", "_digest")
     fp = false_positive_counts(foreign_pairs(dig, bank, prof), bank.params)
     exp = expected_rates(bank)
@@ -309,3 +309,106 @@ def probe_stored_filters(spark: SparkSession, base: str) -> DataFrame:
     count_classes_stage(rows, paths["counts_path"])
     build_stage(rows, paths["counts_path"], paths["filters_path"])
     return probe_stage(rows, paths["filters_path"], paths["results_path"])
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what some of these jobs return; the test suite compares
+# the jobs with them.  They are written independently of the Spark plans.
+
+CLASSIFIED_LINES_SQL = r"""
+WITH parts AS (
+    SELECT file_name, line_no, line, string_split(line, chr(9)) AS p FROM rating_lines
+), fields AS (
+    SELECT file_name, line_no, line, p[1] AS key, CASE WHEN len(p) >= 2 THEN p[2] END AS f1,
+           coalesce(regexp_full_match(line, '[\x00-\x20]*'), true) AS blank
+    FROM parts
+), trimmed AS (
+    SELECT *, regexp_replace(f1, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t FROM fields
+), judged AS (
+    SELECT *, regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS num,
+           coalesce(round(TRY_CAST(t AS DECIMAL(38,30)), 0), round(TRY_CAST(t AS DECIMAL(38,18)), 0)) AS r
+    FROM trimmed
+), classified AS (
+    SELECT file_name, line_no, line, key, t, r,
+           CASE WHEN blank THEN 'blank'
+                WHEN f1 IS NULL THEN 'no_rating'
+                WHEN NOT num THEN 'bad_rating'
+                WHEN r IS NULL OR r < 1 OR r > 10 THEN 'out_of_range' END AS reason
+    FROM judged
+)
+"""
+
+WELL_FORMED_LINES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_name, line_no, key, TRY_CAST(t AS DECIMAL(38,18)) AS rating, CAST(r AS INTEGER) AS cls
+FROM classified WHERE reason IS NULL
+"""
+
+MALFORMED_LINES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_name, line_no, line, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+LINES_PER_REASON_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_name, coalesce(reason, 'ok') AS reason, CAST(count(*) AS BIGINT) AS lines
+FROM classified GROUP BY ALL
+"""
+
+LINES_LOADED_PER_FILE_SQL = CLASSIFIED_LINES_SQL + """
+SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS loaded,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS quarantined
+FROM classified GROUP BY file_name
+"""
+
+KEYS_IN_SEVERAL_CLASSES_SQL = CLASSIFIED_LINES_SQL + """
+SELECT key, list_sort(list_distinct(list(CAST(r AS INTEGER)))) AS classes, CAST(count(*) AS BIGINT) AS lines
+FROM classified WHERE reason IS NULL
+GROUP BY key HAVING count(DISTINCT r) >= 2
+"""
+
+PRESENT_CLASS_COUNTS_SQL = CLASSIFIED_LINES_SQL + """
+SELECT CAST(r AS INTEGER) AS cls, CAST(count(*) AS BIGINT) AS n
+FROM classified WHERE reason IS NULL GROUP BY 1
+"""
+
+DOMAIN_CLASS_COUNTS_SQL = CLASSIFIED_LINES_SQL + """
+, counts AS (SELECT CAST(r AS INTEGER) AS cls, count(*) AS n FROM classified WHERE reason IS NULL GROUP BY 1)
+SELECT CAST(d.cls AS INTEGER) AS cls, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM range(1, 11) d(cls) LEFT JOIN counts c ON c.cls = d.cls
+"""
+
+MD5_RATE_REPORT_SQL = CLASSIFIED_LINES_SQL + """
+, rows AS (
+    SELECT row_number() OVER () AS rid, key, CAST(r AS INTEGER) AS cls FROM classified WHERE reason IS NULL
+), counts AS (
+    SELECT CAST(d.cls AS INTEGER) AS cls, CAST(count(r.rid) AS BIGINT) AS n
+    FROM range(1, 11) d(cls) LEFT JOIN rows r ON r.cls = d.cls GROUP BY d.cls
+), sized_m AS (
+    SELECT cls, n, CAST(CASE WHEN n = 0 THEN 1 ELSE greatest(1, round((-n * ln(0.01)) / (ln(2) * ln(2)))) END
+                        AS BIGINT) AS m
+    FROM counts
+), params AS (
+    SELECT cls, n, m, CAST(CASE WHEN n = 0 THEN 1 ELSE greatest(1, round(m * ln(2) / n)) END AS INTEGER) AS k
+    FROM sized_m
+), digests AS (
+    SELECT key, CAST('0x' || substr(md5(key), 1, 12) AS BIGINT) AS a,
+           CAST('0x' || substr(md5(key), 13, 12) AS BIGINT) AS b
+    FROM (SELECT DISTINCT key FROM rows)
+), bits AS (
+    SELECT DISTINCT r.cls, (d.a + i.i * d.b) % p.m AS bit
+    FROM rows r JOIN digests d USING (key) JOIN params p ON p.cls = r.cls,
+         LATERAL (SELECT unnest(range(p.k)) AS i) i
+), probes AS (
+    SELECT r.rid, p.cls AS f_cls, p.k, (d.a + i.i * d.b) % p.m AS bit
+    FROM rows r JOIN digests d USING (key) JOIN params p ON p.cls <> r.cls,
+         LATERAL (SELECT unnest(range(p.k)) AS i) i
+), accepted AS (
+    SELECT pr.rid, pr.f_cls FROM probes pr LEFT JOIN bits b ON b.cls = pr.f_cls AND b.bit = pr.bit
+    GROUP BY pr.rid, pr.f_cls, pr.k HAVING count(b.bit) = pr.k
+), fp AS (SELECT f_cls AS cls, count(*) AS fp FROM accepted GROUP BY 1)
+SELECT p.cls, p.n, p.m, p.k, CAST(coalesce(fp.fp, 0) AS BIGINT) AS false_positives,
+       CASE WHEN (SELECT sum(n) FROM counts) - p.n = 0 THEN NULL
+            ELSE coalesce(fp.fp, 0) / ((SELECT sum(n) FROM counts) - p.n) END AS fp_rate
+FROM params p LEFT JOIN fp USING (cls)
+"""

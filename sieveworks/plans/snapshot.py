@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sieveworks.operators import inspect as ins
 from sieveworks.operators import snapshot as snap
-from sieveworks.operators.bank import Bank, bits_set, profile
+from sieveworks.operators.bank import total_rows, Bank, bits_set, profile
 from sieveworks.operators.build import (add_keys as _add_keys, build_words, keyed_rows, merge_filters as _merge,
                                         with_digest)
 from sieveworks.operators.evaluate import (bank_from_rows, false_positive_counts as _fp_counts,
@@ -218,7 +218,7 @@ def false_positive_counts_of(bank, prof, dig):
 
 def false_positive_rates(spark: SparkSession, base: str) -> DataFrame:
     bank, prof, dig = _snapshot_fp(spark, base)
-    total = bank.params.agg(F.sum("n")).first()[0] or 0
+    total = total_rows(bank.params)
     fp = false_positive_counts_of(bank, prof, dig)
     return (bank.params.join(fp, "cls")
             .select("cls", "n", "false_positives",
@@ -349,3 +349,196 @@ def daily_update_banks(spark: SparkSession, base: str) -> DataFrame:
     return (bank.params.join(b, "cls", "left")
             .select(F.col("cls").alias("day"), "n", "m", "k",
                     F.coalesce("bits_set", F.lit(0)).cast("bigint").alias("bits_set")))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables (registered as views under their
+# names) stating what some of these jobs return; the test suite compares the
+# jobs with them.
+
+RATED_SNAPSHOT_ROWS_SQL = """
+SELECT title_id, average_rating, CAST(round(average_rating) AS INTEGER) AS cls
+FROM title_ratings WHERE average_rating IS NOT NULL AND NOT isnan(average_rating)
+"""
+
+_VALID_SNAPSHOT = """
+WITH valid AS (
+    SELECT title_id, CAST(round(average_rating) AS INTEGER) AS cls FROM title_ratings
+    WHERE average_rating IS NOT NULL AND NOT isnan(average_rating)
+      AND round(average_rating) BETWEEN 1 AND 10
+)
+"""
+
+SNAPSHOT_CLASS_COUNTS_SQL = _VALID_SNAPSHOT + """
+SELECT cls, CAST(count(*) AS BIGINT) AS n FROM valid GROUP BY cls
+"""
+
+_SNAPSHOT_PARAMS = _VALID_SNAPSHOT + """
+, counts AS (
+    SELECT CAST(d.cls AS INTEGER) AS cls, CAST(count(v.title_id) AS BIGINT) AS n
+    FROM range(1, 11) d(cls) LEFT JOIN valid v ON v.cls = d.cls GROUP BY d.cls
+), sized_m AS (
+    SELECT cls, n, CAST(CASE WHEN n = 0 THEN 1 ELSE greatest(1, round((-n * ln(0.01)) / (ln(2) * ln(2)))) END
+                        AS BIGINT) AS m
+    FROM counts
+), params AS (
+    SELECT cls, n, m, CAST(CASE WHEN n = 0 THEN 1 ELSE greatest(1, round(m * ln(2) / n)) END AS INTEGER) AS k
+    FROM sized_m
+)
+"""
+
+SNAPSHOT_FILTER_SIZES_SQL = _SNAPSHOT_PARAMS + """
+SELECT cls, n, 0.01 AS p, m, k, 'murmur3' AS hash_family FROM params
+"""
+
+SNAPSHOT_ROWS_WITH_SIZES_SQL = _SNAPSHOT_PARAMS + """
+SELECT v.title_id, v.cls, p.m, p.k FROM valid v JOIN params p USING (cls)
+"""
+
+FEED_DOMAIN_COUNTS_SQL = """
+WITH rated AS (
+    SELECT CAST(round(average_rating) AS INTEGER) AS cls FROM rating_updates WHERE average_rating IS NOT NULL
+)
+SELECT CAST(d.cls AS INTEGER) AS cls, CAST(count(r.cls) AS BIGINT) AS n
+FROM range(1, 11) d(cls) LEFT JOIN rated r ON r.cls = d.cls GROUP BY d.cls
+"""
+
+REPEATED_SNAPSHOT_KEYS_SQL = """
+SELECT title_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT average_rating) AS BIGINT) AS distinct_ratings
+FROM title_ratings GROUP BY title_id HAVING count(*) >= 2
+"""
+
+LATEST_TITLE_RATINGS_SQL = """
+WITH candidates AS (
+    SELECT title_id, updated_at AS t, 0 AS src, CAST(NULL AS BIGINT) AS update_id, average_rating, num_votes
+    FROM title_ratings
+    UNION ALL
+    SELECT title_id, event_time, 1, update_id, average_rating, num_votes
+    FROM rating_updates WHERE title_id IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY t DESC, src DESC, update_id DESC NULLS LAST,
+                                 average_rating DESC NULLS LAST, num_votes DESC NULLS LAST) AS rn
+    FROM candidates
+)
+SELECT title_id, average_rating, num_votes, t AS updated_at FROM ranked WHERE rn = 1
+"""
+
+CLASS_MOVES_SQL = """
+WITH s AS (
+    SELECT title_id, CAST(round(average_rating) AS INTEGER) AS cls, updated_at, average_rating FROM title_ratings
+    WHERE average_rating IS NOT NULL AND NOT isnan(average_rating) AND round(average_rating) BETWEEN 1 AND 10
+), u AS (
+    SELECT title_id, CAST(round(average_rating) AS INTEGER) AS cls, event_time, update_id FROM rating_updates
+    WHERE title_id IS NOT NULL AND average_rating IS NOT NULL AND NOT isnan(average_rating)
+      AND round(average_rating) BETWEEN 1 AND 10
+), s1 AS (
+    SELECT title_id, arg_max(cls, (updated_at, average_rating)) AS from_cls FROM s GROUP BY title_id
+), u1 AS (
+    SELECT title_id, arg_max(cls, (event_time, update_id)) AS to_cls FROM u GROUP BY title_id
+)
+SELECT from_cls, to_cls, CAST(count(*) AS BIGINT) AS titles FROM s1 JOIN u1 USING (title_id) GROUP BY ALL
+"""
+
+STALE_MEMBERSHIPS_SQL = """
+WITH u AS (
+    SELECT title_id, CAST(round(average_rating) AS INTEGER) AS cls, event_time, update_id FROM rating_updates
+    WHERE title_id IS NOT NULL AND average_rating IS NOT NULL AND NOT isnan(average_rating)
+      AND round(average_rating) BETWEEN 1 AND 10
+), per AS (
+    SELECT title_id, arg_max(cls, (event_time, update_id)) AS latest_cls, list_distinct(list(cls)) AS all_cls
+    FROM u GROUP BY title_id
+)
+SELECT title_id, latest_cls, list_sort(list_filter(all_cls, lambda c: c <> latest_cls)) AS stale_classes
+FROM per WHERE len(list_filter(all_cls, lambda c: c <> latest_cls)) > 0
+"""
+
+KEY_VARIANTS_SQL = r"""
+WITH raw AS (
+    SELECT split_part(line, chr(9), 1) AS key FROM rating_lines WHERE contains(line, chr(9))
+    UNION SELECT title_id FROM title_ratings
+    UNION SELECT title_id FROM rating_updates WHERE title_id IS NOT NULL
+)
+SELECT lower(regexp_replace(key, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS norm_key,
+       list_sort(list(key)) AS variants
+FROM raw WHERE key IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+FEED_JOINED_TO_CATALOGUE_SQL = """
+SELECT u.update_id, u.title_id, u.average_rating, u.event_time, t.title_type, t.start_year
+FROM rating_updates u JOIN titles t ON u.title_id = t.title_id
+"""
+
+_DELIVERED_WORDS = """
+WITH merged AS (
+    SELECT cls, word_idx, bit_or(word) AS word FROM bank_words GROUP BY cls, word_idx
+), bits AS (
+    SELECT m.cls, m.word_idx * 64 + b.b AS bit
+    FROM merged m, range(64) b(b) WHERE (m.word >> b.b) & 1 = 1
+)
+"""
+
+DELIVERED_SET_BITS_SQL = _DELIVERED_WORDS + """
+SELECT b.cls, b.bit FROM bits b JOIN bank_params p USING (cls) WHERE b.bit < p.m
+"""
+
+DELIVERED_FILTER_SHAPES_SQL = _DELIVERED_WORDS + """
+, stats AS (
+    SELECT b.cls, count(*) FILTER (WHERE b.bit < p.m) AS bits_set,
+           max(b.bit) FILTER (WHERE b.bit < p.m) + 1 AS used_length,
+           count(*) FILTER (WHERE b.bit >= p.m) AS stray_bits
+    FROM bits b JOIN bank_params p USING (cls) GROUP BY b.cls
+)
+SELECT p.cls, p.m, p.k, p.hash_family, CAST(coalesce(s.bits_set, 0) AS BIGINT) AS bits_set,
+       CAST(coalesce(s.used_length, 0) AS BIGINT) AS used_length,
+       CAST(coalesce(s.stray_bits, 0) AS BIGINT) AS stray_bits
+FROM bank_params p LEFT JOIN stats s USING (cls)
+"""
+
+DELIVERED_WORDS_CLEARED_SQL = """
+WITH merged AS (
+    SELECT w.cls, w.word_idx, bit_or(w.word) AS word, any_value(p.m) AS m
+    FROM bank_words w JOIN bank_params p USING (cls) GROUP BY w.cls, w.word_idx
+), cleared AS (
+    SELECT cls, word_idx,
+           CASE WHEN m >= (word_idx + 1) * 64 THEN word
+                WHEN m <= word_idx * 64 THEN 0
+                ELSE word & ((CAST(1 AS BIGINT) << CAST(m - word_idx * 64 AS INTEGER)) - 1) END AS word
+    FROM merged
+)
+SELECT cls, word_idx, word FROM cleared WHERE word <> 0
+"""
+
+STORED_BANK_DAMAGE_SQL = """
+WITH shape AS (SELECT cls, n, p, m, k, CAST(ceil(m / 64) AS BIGINT) AS w FROM bank_params),
+per_row AS (SELECT cls, word_idx, word, count(*) AS copies FROM bank_words GROUP BY ALL),
+per_idx AS (
+    SELECT cls, word_idx, sum(copies) AS rows, count(*) AS variants,
+           sum(CASE WHEN word = 0 THEN copies ELSE 0 END) AS zeros, bit_or(word) AS word
+    FROM per_row GROUP BY cls, word_idx
+), bits AS (
+    SELECT i.cls, i.word_idx * 64 + b.b AS bit, i.word_idx FROM per_idx i, range(64) b(b)
+    WHERE (i.word >> b.b) & 1 = 1
+), stats AS (
+    SELECT s.cls,
+           sum(i.rows) AS stored_rows,
+           sum(i.rows) - (SELECT count(*) FROM per_row r WHERE r.cls = s.cls) AS repeated_rows,
+           count(*) FILTER (WHERE i.variants >= 2) AS conflicting_words,
+           sum(i.zeros) AS zero_words,
+           count(*) FILTER (WHERE i.word_idx < 0 OR i.word_idx >= s.w) AS words_past_end
+    FROM shape s JOIN per_idx i USING (cls) GROUP BY s.cls
+), strays AS (
+    SELECT s.cls, count(*) AS stray_bits FROM shape s JOIN bits b USING (cls)
+    WHERE b.bit >= s.m AND b.word_idx < s.w AND b.word_idx >= 0 GROUP BY s.cls
+)
+SELECT s.cls, CAST(coalesce(st.stored_rows, 0) AS BIGINT) AS stored_rows,
+       CAST(coalesce(st.repeated_rows, 0) AS BIGINT) AS repeated_rows,
+       CAST(coalesce(st.conflicting_words, 0) AS BIGINT) AS conflicting_words,
+       CAST(coalesce(st.zero_words, 0) AS BIGINT) AS zero_words,
+       CAST(coalesce(st.words_past_end, 0) AS BIGINT) AS words_past_end,
+       CAST(coalesce(sb.stray_bits, 0) AS BIGINT) AS stray_bits,
+       coalesce(s.m = CASE WHEN s.n = 0 THEN 1 ELSE greatest(1, round((-s.n * ln(s.p)) / (ln(2) * ln(2)))) END
+                AND s.k = CASE WHEN s.n = 0 THEN 1
+                               ELSE greatest(1, round(s.m * ln(2) / s.n)) END, false) AS sized_ok
+FROM shape s LEFT JOIN stats st USING (cls) LEFT JOIN strays sb USING (cls)
+"""

@@ -39,19 +39,39 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/sieveworks/{job}/{tag}"
 
 
-def materialize_small(df: DataFrame) -> DataFrame:
-    """Compute a small intermediate once and cut its lineage.
+# Per-filter tables (one row per class) up to this many rows are brought to
+# the driver once and reused as local relations; larger ones are checkpointed.
+SMALL_TABLE_ROWS = 100_000
 
-    Used for per-class tables (one row per filter) that several later stages
-    read: a reliable checkpoint when the cluster names a checkpoint folder,
-    a cached copy otherwise.
+
+def small_table(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS):
+    """Compute a small per-filter table once: (its rows, or None when it is large; a DataFrame of it).
+
+    See :func:`materialize_small`; the rows let the caller summarise the
+    table on the driver without reading it again.
     """
     spark = df.sparkSession
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return rows, spark.createDataFrame(rows, df.schema)
     if spark.sparkContext.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
+        return None, df.checkpoint(eager=True)
     out = df.cache()
     out.count()
-    return out
+    return None, out
+
+
+def materialize_small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Compute a small per-filter table once and cut its lineage.
+
+    Such tables (class counts, filter params) have one row per class, not per
+    input row.  Up to ``max_rows`` rows they are collected once and reused as
+    a local relation: later stages neither recompute them nor launch jobs to
+    read them, and the optimizer knows their size, so joins to them
+    broadcast.  A larger table is checkpointed to the shared checkpoint
+    folder (cached when the session names none).
+    """
+    return small_table(df, max_rows)[1]
 
 
 def spread(df: DataFrame) -> DataFrame:

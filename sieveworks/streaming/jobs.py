@@ -88,3 +88,41 @@ def stream_build_filters(spark: SparkSession, base: str) -> DataFrame:
     fs.run_available(words.writeStream.outputMode("complete").foreachBatch(store), f"{d}/checkpoint")
     return spark.read.schema("cls int, word_idx bigint, word bigint").parquet(f"{d}/bank/words") \
         .select("cls", "word_idx", "word")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the whole feed stating the final result each stream
+# job reaches; the test suite compares the jobs with them.
+
+_DISTINCT_FEED = """
+WITH feed AS (SELECT DISTINCT * FROM rating_updates)
+"""
+
+FEED_CLASS_COUNTS_SQL = _DISTINCT_FEED + """
+SELECT CAST(round(average_rating) AS INTEGER) AS cls, CAST(count(DISTINCT update_id) AS BIGINT) AS n
+FROM feed WHERE average_rating IS NOT NULL AND round(average_rating) BETWEEN 1 AND 10 GROUP BY 1
+"""
+
+FEED_HOURLY_CLASS_COUNTS_SQL = _DISTINCT_FEED + """
+SELECT date_trunc('hour', event_time) AS window_start, CAST(round(average_rating) AS INTEGER) AS cls,
+       CAST(count(DISTINCT update_id) AS BIGINT) AS n
+FROM feed WHERE average_rating IS NOT NULL AND round(average_rating) BETWEEN 1 AND 10 GROUP BY 1, 2
+"""
+
+FEED_WITHOUT_COPIES_SQL = _DISTINCT_FEED + """
+SELECT update_id, title_id, average_rating, num_votes, event_time, ingest_time, source FROM feed
+"""
+
+FEED_LATENESS_PER_DAY_SQL = _DISTINCT_FEED + """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, CAST(count(*) AS BIGINT) AS total,
+       CAST(count(*) FILTER (WHERE ingest_time > event_time + INTERVAL 1 HOUR) AS BIGINT) AS late
+FROM feed GROUP BY 1
+"""
+
+FEED_LATEST_PER_TITLE_SQL = _DISTINCT_FEED + """
+SELECT title_id, update_id, average_rating, num_votes, event_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY event_time DESC, update_id DESC) AS rn
+    FROM feed WHERE title_id IS NOT NULL
+) WHERE rn = 1
+"""
