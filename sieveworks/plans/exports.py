@@ -118,6 +118,16 @@ def write_rates_tsv_job(spark: SparkSession, base: str) -> DataFrame:
     return read_rates_tsv(spark, f"{out}/rates")
 
 
+def fp_rate_report_by_join(spark: SparkSession, base: str) -> DataFrame:
+    """The flagship report with filters probed by a join on (class, word) instead of a broadcast.
+
+    This is the plan used for banks too large to broadcast; on any bank it
+    gives the same report as the broadcast probe.
+    """
+    return fp_report(rl.well_formed(_lines(spark, base)), p=FLAGSHIP_P, family="murmur3", domain=RATING_DOMAIN,
+                     strategy="shuffle")
+
+
 def fp_rate_report_md5(spark: SparkSession, base: str) -> DataFrame:
     """The flagship report with md5 double hashing, which needs no Python worker."""
     return fp_report(rl.well_formed(_lines(spark, base)), p=FLAGSHIP_P, family="md5", domain=RATING_DOMAIN)

@@ -13,6 +13,7 @@ from sieveworks.operators.build import (add_keys as _add_keys, build_words, keye
                                         with_digest)
 from sieveworks.operators.evaluate import (bank_from_rows, false_positive_counts as _fp_counts,
                                            false_positive_rate, fp_report, prepare_bank)
+from sieveworks.operators.positions import chain_positions
 from sieveworks.operators.probe import accepted_pairs, foreign_pairs, might_contain as _might_contain
 from sieveworks.operators.sizing import (RATING_DOMAIN, attach_params as _attach, class_counts as _counts,
                                          rating_class as _rating_class, size_filters as _size,
@@ -133,6 +134,29 @@ def compare_filters(spark: SparkSession, base: str) -> DataFrame:
     return ins.compare_filters(a, _add_keys(a, rows))
 
 
+# ---------------------------------------------------------------- hash positions
+
+# Filter shapes of the position tables: sized for 1,000,000 keys at p = 0.01
+# (m = 9,585,058, k = 7) and at p = 0.4 (m = 1,907,139; three steps shown).
+POSITIONS_M3 = (9_585_058, 7)
+POSITIONS_M2 = (1_907_139, 3)
+
+
+def positions_murmur3(spark: SparkSession, base: str) -> DataFrame:
+    """Every catalogue key's seven MurmurHash3 chain values and positions in a 9,585,058-bit filter."""
+    return chain_positions(titles(spark, base), "title_id", "murmur3", *POSITIONS_M3)
+
+
+def positions_murmur2(spark: SparkSession, base: str) -> DataFrame:
+    """Every catalogue key's first three Hadoop Murmur chain values and positions in a 1,907,139-bit filter."""
+    return chain_positions(titles(spark, base), "title_id", "murmur2", *POSITIONS_M2)
+
+
+def positions_md5(spark: SparkSession, base: str) -> DataFrame:
+    """Every catalogue key's seven md5 double-hashing positions in a 9,585,058-bit filter."""
+    return chain_positions(titles(spark, base), "title_id", "md5", *POSITIONS_M3)
+
+
 # ---------------------------------------------------------------- probing
 
 def might_contain(spark: SparkSession, base: str) -> DataFrame:
@@ -464,6 +488,13 @@ SELECT lower(regexp_replace(key, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS nor
 FROM raw WHERE key IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
 """
 
+MD5_POSITIONS_SQL = """
+SELECT title_id, CAST(i AS INTEGER) AS i,
+       (CAST('0x' || substr(md5(title_id), 1, 12) AS BIGINT) + i * CAST('0x' || substr(md5(title_id), 13, 12) AS BIGINT))
+       % 9585058 AS position
+FROM titles, range(7) r(i) WHERE title_id IS NOT NULL
+"""
+
 FEED_JOINED_TO_CATALOGUE_SQL = """
 SELECT u.update_id, u.title_id, u.average_rating, u.event_time, t.title_type, t.start_year
 FROM rating_updates u JOIN titles t ON u.title_id = t.title_id

@@ -155,3 +155,17 @@ def test_md5_positions(spark):
         h = hashlib.md5(r.key.encode()).hexdigest()
         a, b = int(h[:12], 16), int(h[12:24], 16)
         assert [r.p0, r.p1, r.p2] == [(a + i * b) % 9585058 for i in range(3)]
+
+
+def test_chain_position_tables(spark):
+    from sieveworks.operators.positions import chain_positions
+    df = spark.createDataFrame([("tt0000001",), ("abcd",), ("",), (None,)], "title_id string")
+    m3 = {(r.title_id, r.i): (r.h, r.position) for r in chain_positions(df, "title_id", "murmur3", 9585058, 7).collect()}
+    assert len(m3) == 21
+    assert m3[("tt0000001", 1)] == (-574690686, -574690686 % 9585058)
+    assert m3[("tt0000001", 2)][0] == -2107971309 and m3[("abcd", 1)][0] == 1139631978
+    assert all(m3[("", i)] == (0, 0) for i in range(1, 8))
+    m2 = {(r.title_id, r.i): (r.h, r.position) for r in chain_positions(df, "title_id", "murmur2", 1907139, 3).collect()}
+    assert m2[("tt0000001", 1)] == (-471537376, 471537376 % 1907139)
+    md5 = chain_positions(df, "title_id", "md5", 9585058, 7)
+    assert md5.columns == ["title_id", "i", "position"] and md5.count() == 21

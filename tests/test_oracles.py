@@ -35,6 +35,7 @@ CASES = [
     (snapshot.stale_memberships, snapshot.STALE_MEMBERSHIPS_SQL),
     (snapshot.key_variant_report, snapshot.KEY_VARIANTS_SQL),
     (snapshot.bloom_prefilter_join, snapshot.FEED_JOINED_TO_CATALOGUE_SQL),
+    (snapshot.positions_md5, snapshot.MD5_POSITIONS_SQL),
     (snapshot.filter_bits, snapshot.DELIVERED_SET_BITS_SQL),
     (snapshot.describe_filters, snapshot.DELIVERED_FILTER_SHAPES_SQL),
     (snapshot.load_filters_job, snapshot.DELIVERED_WORDS_CLEARED_SQL),
