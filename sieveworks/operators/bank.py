@@ -124,7 +124,8 @@ def low_mask(word_idx, m):
     """Mask of the bits of word ``word_idx`` that lie below position m."""
     w, m = F.col(word_idx) if isinstance(word_idx, str) else word_idx, F.col(m) if isinstance(m, str) else m
     lo = w * 64
-    partial = F.call_function("shiftleft", F.lit(1).cast("bigint"), (m - lo).cast("int")) - 1
+    # the low (m - lo) bits, 1..63 of them: all ones shifted right without sign
+    partial = F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), (F.lit(64) - (m - lo)).cast("int"))
     return (F.when(m >= lo + 64, F.lit(-1).cast("bigint"))
             .when(m <= lo, F.lit(0).cast("bigint"))
             .otherwise(partial))

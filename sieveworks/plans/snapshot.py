@@ -534,6 +534,7 @@ WITH merged AS (
     SELECT cls, word_idx,
            CASE WHEN m >= (word_idx + 1) * 64 THEN word
                 WHEN m <= word_idx * 64 THEN 0
+                WHEN m - word_idx * 64 = 63 THEN word & 9223372036854775807
                 ELSE word & ((CAST(1 AS BIGINT) << CAST(m - word_idx * 64 AS INTEGER)) - 1) END AS word
     FROM merged
 )

@@ -224,3 +224,20 @@ def test_profile_and_normalise(spark):
     prof = profile(bank.params)
     assert prof.filters == 10 and prof.k_max == 7 and prof.family == "murmur3"
     assert sorted(normalise_words(bank.params, bank.words).collect()) == sorted(bank.words.collect())
+
+
+def test_last_word_masks_for_every_tail_length(spark):
+    # filters whose last word holds 1..64 bits, every stored bit set, plus one word past the end
+    rows, params = [], []
+    for r in range(1, 65):
+        m = 64 + r
+        params.append((r, 1, 0.5, m, 1, "murmur3"))
+        rows += [(r, 0, -1), (r, 1, -1), (r, 2, -1)]
+    p = spark.createDataFrame(params, "cls int, n bigint, p double, m bigint, k int, hash_family string")
+    w = spark.createDataFrame(rows, "cls int, word_idx bigint, word bigint")
+    d = {x.cls: x for x in ins.describe_filters(p, w).collect()}
+    for r in range(1, 65):
+        assert (d[r].bits_set, d[r].used_length, d[r].stray_bits) == (64 + r, 64 + r, 128 - r)
+    bank = bank_from_tables(p, w)
+    got = {x.cls: x for x in bank.words.where("word_idx = 1").collect()}
+    assert got[63].word == (1 << 63) - 1 and got[64].word == -1 and got[1].word == 1

@@ -48,9 +48,13 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def sf001(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_dir):
+    """The sf0.01 tables, and the small copy with nulls and repeated rows and keys when present."""
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
