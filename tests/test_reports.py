@@ -192,3 +192,24 @@ def test_count_job_and_rerun_over_stopped_run(spark, scratch):
     assert {r.cls: (r.n, r.m, r.k, r.false_positives) for r in first} == {c: v[:4] for c, v in want.items()}
     results = read_counts_tsv(spark, paths["results_path"], value="false_positives").collect()
     assert len(results) == 10
+
+
+def test_snapshot_report_matches_model_on_odd_tables(spark, data_dir):
+    """The murmur3 snapshot report over the small tables with nulls and repeats, against the model."""
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    from sieveworks.plans import snapshot as jobs
+    got = {r.cls: (r.n, r.m, r.k, r.false_positives) for r in jobs.fp_rate_report_snapshot(spark, odd).collect()}
+    s = read_table(spark, odd, "title_ratings").collect()
+    rows = []
+    for r in s:
+        x = r.average_rating
+        if x is None or x != x:
+            continue
+        from conftest import half_up
+        c = half_up(x) if x >= 0 else -half_up(-x)
+        if 1 <= c <= 10:
+            rows.append((r.title_id, c))
+    want = model_report(rows, 0.01, "murmur3", RATING_DOMAIN)
+    assert got == {c: v[:4] for c, v in want.items()}
