@@ -75,25 +75,35 @@ def accepted_pairs(digested: DataFrame, bank: Bank, prof: Profile, keys=("cls",)
 
 
 def _shuffle_pairs(digested, bank, prof, keys, where, row_cols):
+    """Join probe: the bank is never gathered, so it may be of any size.
+
+    Rows are first reduced to distinct probes with a multiplicity.  Each
+    (probe, filter) pair then meets the ``words`` table once per hash
+    position, in rounds: round i joins only the pairs that survived rounds
+    0..i-1 on their i-th word.  With filters about half full, each round
+    drops about half the pairs that are not members, so the rows shuffled
+    total about twice the pairs instead of k times.
+    """
     family = prof.family
+    fkeys = [f"f_{c}" for c in keys]
     probes = digested.groupBy(*row_cols, DIGEST).agg(F.count(F.lit(1)).alias("_mult"))
     filters = params_side(bank.params, prof, [F.col(c).alias(f"f_{c}") for c in keys]
                           + [F.col("m").alias("f_m"), F.col("k").alias("f_k")])
-    pairs = probes.join(filters, where) if where is not None else probes.join(filters)
-    ex = pairs.select(*row_cols, "_mult", *[f"f_{c}" for c in keys], "f_k", DIGEST, "f_m",
-                      F.explode(F.sequence(F.lit(0), F.col("f_k") - 1)).alias("_i"))
-    pos = position(DIGEST, "_i", "f_m", family)
-    ex = ex.select(*row_cols, DIGEST, "_mult", *[f"f_{c}" for c in keys], "f_k", "_i",
-                   word_index(pos).alias("_w"), bit_offset(pos).alias("_b"))
-    words = bank.words.select(*[F.col(c).alias(f"f_{c}") for c in keys], F.col("word_idx").alias("_w"), "word")
-    hit = (ex.join(words, [*[f"f_{c}" for c in keys], "_w"])
-           .where(F.getbit(F.col("word"), F.col("_b")) == 1))
-    counted = (hit.groupBy(*row_cols, DIGEST, "_mult", *[f"f_{c}" for c in keys], "f_k")
-               .agg(F.count("_i").alias("_hits"))
-               .where(F.col("_hits") == F.col("f_k")))
-    return counted.select(*row_cols, *[f"f_{c}" for c in keys],
-                          F.explode(F.array_repeat(F.lit(1), F.col("_mult").cast("int"))).alias("_one")) \
-        .drop("_one")
+    alive = probes.join(filters, where) if where is not None else probes.join(filters)
+    words = bank.words.select(*[F.col(c).alias(f"f_{c}") for c in keys], F.col("word_idx").alias("_w"),
+                              F.col("word").alias("_word"))
+    cols = alive.columns
+    for i in range(prof.k_max):
+        pos = position(DIGEST, i, "f_m", family)
+        done = alive.where(F.col("f_k") <= i)
+        step = (alive.where(F.col("f_k") > i)
+                .withColumn("_w", word_index(pos)).withColumn("_b", bit_offset(pos))
+                .join(words, [*fkeys, "_w"])
+                .where(F.getbit(F.col("_word"), F.col("_b")) == 1)
+                .select(*cols))
+        alive = step if i == 0 else done.unionByName(step)
+    return alive.select(*row_cols, *fkeys,
+                        F.explode(F.array_repeat(F.lit(1), F.col("_mult").cast("int"))).alias("_one")).drop("_one")
 
 
 def foreign_pairs(digested: DataFrame, bank: Bank, prof: Profile, keys=("cls",), strategy: str = "auto",
