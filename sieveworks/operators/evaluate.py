@@ -34,12 +34,14 @@ def false_positive_rate(fp: str = "false_positives", negatives=None) -> F.Column
     return F.try_divide(F.col(fp).cast("double"), negatives.cast("double"))
 
 
-def prepare_bank(rows: DataFrame, p: float, family: str, domain=None):
+def prepare_bank(rows: DataFrame, p: float, family: str, domain=None, counts: DataFrame | None = None):
     """Class counts and sized params, computed once (one row per filter), and their profile.
 
-    The profile carries the total row count in ``rows_total``.
+    ``counts`` (cls, n) may be given when an earlier pass already counted
+    the rows.  The profile carries the total row count in ``rows_total``.
     """
-    counts = class_counts(rows, "cls", domain)
+    if counts is None:
+        counts = class_counts(rows, "cls", domain)
     got, params = small_table(size_filters(counts, p, family))
     if got is not None:
         prof = dataclasses.replace(profile_of_rows(got), rows_total=total_of_rows(got))
@@ -49,16 +51,18 @@ def prepare_bank(rows: DataFrame, p: float, family: str, domain=None):
 
 
 def fp_report(rows: DataFrame, p: float = 0.01, family: str = "murmur3", domain=None,
-              strategy: str = "auto", key: str = "key", cls: str = "cls") -> DataFrame:
+              strategy: str = "auto", key: str = "key", cls: str = "cls",
+              counts: DataFrame | None = None) -> DataFrame:
     """The false-positive report of per-class filters built from ``rows``.
 
     ``rows`` has a key and a class column.  Returns one row per class (every
     class of ``domain`` when it is given): cls, n, m, k, false_positives,
     fp_rate.  The plan reads the input three times -- count, build, probe --
-    and shuffles only per-class counts, filter words and per-class results.
+    and shuffles only per-class counts, filter words and per-class results;
+    passing ``counts`` from an earlier pass saves the first read.
     """
     kr = keyed_rows(rows, key, cls)
-    params, prof = prepare_bank(kr, p, family, domain)
+    params, prof = prepare_bank(kr, p, family, domain, counts)
     total = prof.rows_total
     dig = with_digest(kr, prof.family, prof.k_max).select("cls", "_digest")
     words = build_words(dig, params, prof)

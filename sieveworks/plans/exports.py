@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from sieveworks.operators.bank import total_rows, Bank, bits_set
 from sieveworks.operators.build import build_words, keyed_rows, with_digest
@@ -85,6 +85,28 @@ def conflicting_class_keys(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- flagship
 
+def observed_class_counts(classified: DataFrame, domain):
+    """Count well-formed lines per class of a declared domain while another action scans them.
+
+    Returns the DataFrame to run that action on and a function giving the
+    counts (cls, n) once it has run.  The counts are observed metrics of the
+    pass that writes the quarantine, so the job needs no pass of its own to
+    size the filters.  No shuffle lies between the observation and the
+    write, so each partition's metrics are taken once, however often a task
+    is retried.
+    """
+    obs = Observation("class_counts")
+    metrics = [F.count(F.when(F.col("cls") == F.lit(v), 1)).alias(f"n{i}") for i, v in enumerate(domain)]
+    counted = classified.observe(obs, *metrics)
+
+    def counts() -> DataFrame:
+        got = obs.get
+        return classified.sparkSession.createDataFrame(
+            [(v, int(got[f"n{i}"])) for i, v in enumerate(domain)], "cls int, n bigint")
+
+    return counted, counts
+
+
 def rate_report_job(lines: DataFrame, out: str, p: float = FLAGSHIP_P, family: str = "murmur3",
                     strategy: str = "auto") -> DataFrame:
     """Export lines to per-class false-positive rates, with its outputs written under ``out``.
@@ -97,9 +119,10 @@ def rate_report_job(lines: DataFrame, out: str, p: float = FLAGSHIP_P, family: s
     """
     spark = lines.sparkSession
     c = rl.classify(lines)
-    rl.quarantine(lines, c).write.mode("overwrite").parquet(f"{out}/quarantine")
+    counted, counts = observed_class_counts(c, RATING_DOMAIN)
+    rl.quarantine(lines, counted).write.mode("overwrite").parquet(f"{out}/quarantine")
     rows = rl.well_formed(lines, c)
-    report = fp_report(rows, p=p, family=family, domain=RATING_DOMAIN, strategy=strategy)
+    report = fp_report(rows, p=p, family=family, domain=RATING_DOMAIN, strategy=strategy, counts=counts())
     report.write.mode("overwrite").parquet(f"{out}/report")
     written = spark.read.parquet(f"{out}/report")
     write_rates_tsv(written, f"{out}/rates")
@@ -270,17 +293,19 @@ def count_job(lines: DataFrame, counts_path: str, filters_path: str, results_pat
     """The three-stage count job: class counts, a stored bank and per-class false-positive counts.
 
     Each stage writes its own folder and the next reads it back, so a stage
-    can be rerun alone.  Every output replaces the earlier run's folder, so a
+    can be rerun alone.  The class counts of stage 1 are observed while the
+    quarantine is written, so the input is read once for them and the
+    quarantine together.  Every output replaces the earlier run's folder, so a
     rerun over the paths of a stopped run leaves none of its files.
     Malformed lines go to ``quarantine_path`` (default: beside the results).
     Returns cls, n, m, k, false_positives.
     """
-    spark = lines.sparkSession
     c = rl.classify(lines)
     qpath = quarantine_path or results_path.rstrip("/") + "_quarantine"
-    rl.quarantine(lines, c).write.mode("overwrite").parquet(qpath)
+    counted, counts = observed_class_counts(c, RATING_DOMAIN)
+    rl.quarantine(lines, counted).write.mode("overwrite").parquet(qpath)
     rows = rl.well_formed(lines, c)
-    count_classes_stage(rows, counts_path)
+    write_tsv(counts().where(F.col("n") > 0).coalesce(1), counts_path)
     bank = build_stage(rows, counts_path, filters_path, p, family)
     fp = probe_stage(rows, filters_path, results_path)
     return bank.params.join(fp, "cls").select("cls", "n", "m", "k", "false_positives")
