@@ -37,11 +37,13 @@ def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
     """Read tab-separated text files as lines, one row per physical line.
 
     Files are split and read in parallel; ``file_name`` is the source file.
-    Line numbers are not known to a split reader, so ``line_no`` is NULL.
+    Lines end at a line feed only, so a carriage return of a CRLF file stays
+    on its line as it was written.  Line numbers are not known to a split
+    reader, so ``line_no`` is NULL.
     """
-    return (spark.read.text(path).select(F.input_file_name().alias("file_name"),
-                                         F.lit(None).cast("bigint").alias("line_no"),
-                                         F.col("value").alias("line")))
+    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+            .select(F.input_file_name().alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
+                    F.col("value").alias("line")))
 
 
 def trim_control(c: Column) -> Column:

@@ -122,9 +122,12 @@ def fixed_bank_words_stream(stream: DataFrame, m: int, k: int, family: str = "mu
 
 def probe_changes_stream(stream: DataFrame, bank: Bank) -> DataFrame:
     """Each distinct change with a title and a rating, flagged when the filter of its class may hold the title."""
+    prof = profile(bank.params)
+    if choose(prof, "auto") != "broadcast":
+        raise ValueError("the bank is too large to broadcast to the stream")
     s = distinct_changes(stream).where(F.col("title_id").isNotNull() & F.col("average_rating").isNotNull())
     s = s.select("update_id", "title_id", rating_class("average_rating").alias("cls"))
-    return might_contain(s, bank, key="title_id", cls="cls", strategy="broadcast")
+    return might_contain(s, bank, key="title_id", cls="cls", strategy="broadcast", prof=prof)
 
 
 def fp_monitor_stream(stream: DataFrame, bank: Bank, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
