@@ -350,17 +350,21 @@ def bloom_prefilter_join(spark: SparkSession, base: str) -> DataFrame:
     """Feed rows joined to the catalogue by title key, pruned first by a filter over catalogue keys.
 
     The filter drops feed rows of unknown titles before the shuffle; the
-    join that follows is exact, so no row is lost or added.  A hot title is
-    split by adaptive execution's skew-join handling.
+    join that follows is exact, so no row is lost or added.  The filter is
+    used only when it can be broadcast: probed by joins it would cost more
+    than it saves.  A hot title is split by adaptive execution's skew-join
+    handling.
     """
     t = titles(spark, base).select("title_id", "title_type", "start_year")
+    u = feed(spark, base).where(F.col("title_id").isNotNull()).select(
+        "update_id", "title_id", "average_rating", "event_time")
     bank, prof, _ = bank_from_rows(t.select("title_id", F.lit(1).alias("cls")), P, "murmur3", None,
                                    key="title_id", cls="cls")
-    u = feed(spark, base).where(F.col("title_id").isNotNull()).select(
-        "update_id", "title_id", "average_rating", "event_time", F.lit(1).alias("cls"))
-    pruned = _might_contain(u, bank, key="title_id", cls="cls", prof=prof).where("hit").drop("hit", "cls")
-    return pruned.join(t, "title_id").select("update_id", "title_id", "average_rating", "event_time",
-                                             "title_type", "start_year")
+    if prof.broadcastable():
+        flagged = _might_contain(u.withColumn("cls", F.lit(1)), bank, key="title_id", cls="cls", prof=prof)
+        u = flagged.where("hit").drop("hit", "cls")
+    return u.join(t, "title_id").select("update_id", "title_id", "average_rating", "event_time",
+                                        "title_type", "start_year")
 
 
 def daily_update_banks(spark: SparkSession, base: str) -> DataFrame:
