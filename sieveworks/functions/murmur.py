@@ -202,7 +202,7 @@ def chain_of(key: str, family: str, k: int) -> list[int]:
 
 try:
     from pyspark import cloudpickle
-
+except ImportError:
+    cloudpickle = None
+if cloudpickle is not None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except Exception:
-    pass

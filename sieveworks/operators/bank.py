@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from sieveworks.functions.hashing import FAMILIES, bit_offset
+from sieveworks.functions.hashing import FAMILIES
 
 # Banks up to this size are broadcast to every task for probing; larger
 # banks are probed by joining exploded positions to the words table.
@@ -187,4 +187,4 @@ def bits_set(words: DataFrame, keys=("cls",)) -> DataFrame:
 
 
 __all__ = ["Bank", "Profile", "profile", "check_params", "normalise_words", "stray_bits", "pack",
-           "or_words", "low_mask", "set_bits", "bits_set", "bit_offset", "DEFAULT_BROADCAST_BYTES"]
+           "or_words", "low_mask", "set_bits", "bits_set", "DEFAULT_BROADCAST_BYTES"]

@@ -1,7 +1,7 @@
 """Measuring what filters really achieve.
 
 The false positives of filter c are the rows of other classes whose key the
-filter accepts.  As in the original analysis these are rows, not distinct
+filter accepts.  They are counted as rows, not distinct
 keys: a repeated row counts each time, and a key that is also a member of c
 (listed in two classes) counts too, though it is a member.  The rate divides
 by the rows outside c and is NULL when there are none.

@@ -6,7 +6,7 @@ from its row count n for a target false-positive rate p:
     m = round(-n * ln p / ln(2)^2),  k = round(m * ln 2 / n)
 
 with halves rounded up, both at least 1, and m = k = 1 for an empty class.
-Repeated rows count in n, as in the original analysis.
+Repeated rows count in n: filters are sized for rows, not distinct keys.
 """
 
 from __future__ import annotations

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sieveworks.operators.bank import Bank, bits_set
-from sieveworks.operators.build import keyed_rows, with_digest
+from sieveworks.operators.bank import bits_set
+from sieveworks.operators.build import with_digest
 from sieveworks.operators.evaluate import bank_from_rows, false_positive_counts, fp_report
 from sieveworks.operators.probe import accepted_pairs
 from sieveworks.plans.common import table, titles
-from sieveworks.sources.tables import read_table
 
 P = 0.01
 

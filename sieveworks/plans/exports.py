@@ -10,15 +10,12 @@ exports.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from sieveworks.operators.bank import total_rows, Bank, bits_set
 from sieveworks.operators.build import build_words, keyed_rows, with_digest
 from sieveworks.operators.evaluate import (bank_from_rows, expected_rates, false_negatives,
-                                           false_positive_counts, false_positive_rate, fp_report,
-                                           prepare_bank)
+                                           false_positive_counts, false_positive_rate, fp_report)
 from sieveworks.operators.bank import profile
 from sieveworks.operators.probe import foreign_pairs
 from sieveworks.operators.sizing import RATING_DOMAIN, class_counts, size_filters

@@ -16,8 +16,7 @@ from sieveworks.operators.evaluate import (bank_from_rows, false_positive_counts
 from sieveworks.operators.positions import chain_positions
 from sieveworks.operators.probe import accepted_pairs, foreign_pairs, might_contain as _might_contain
 from sieveworks.operators.sizing import (RATING_DOMAIN, attach_params as _attach, class_counts as _counts,
-                                         rating_class as _rating_class, size_filters as _size,
-                                         valid_rating_rows)
+                                         rating_class as _rating_class, size_filters as _size)
 from sieveworks.plans.common import delivered_bank, feed, out_dir, snapshot, table, titles
 from sieveworks.session import materialize_small
 from sieveworks.sources.bank_store import load_filters, save_filters

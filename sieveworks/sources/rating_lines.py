@@ -93,8 +93,8 @@ def rows_where(df: DataFrame, cond: Column, cols) -> DataFrame:
 def parse_rating_lines(lines: DataFrame, on_malformed: str = "fail", header: bool = False) -> DataFrame:
     """Typed rows (file_name, line_no, key, rating decimal(38,18), cls) of well-formed lines.
 
-    By default the job fails at the first malformed line, as the original
-    analysis did; ``on_malformed='drop'`` leaves malformed lines out (see
+    By default the job fails at the first malformed line, so that bad
+    input is never silently dropped; ``on_malformed='drop'`` leaves malformed lines out (see
     :func:`quarantine` for what was left out).  ``header=True`` skips line 1 of
     every file.
     """

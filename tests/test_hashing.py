@@ -7,7 +7,6 @@ import random
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from sieveworks.functions.hashing import digest, position
 from sieveworks.functions.murmur import chain_of, chain_values
