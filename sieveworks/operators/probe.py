@@ -90,18 +90,19 @@ def _shuffle_pairs(digested, bank, prof, keys, where, row_cols):
     filters = params_side(bank.params, prof, [F.col(c).alias(f"f_{c}") for c in keys]
                           + [F.col("m").alias("f_m"), F.col("k").alias("f_k")])
     alive = probes.join(filters, where) if where is not None else probes.join(filters)
-    words = bank.words.select(*[F.col(c).alias(f"f_{c}") for c in keys], F.col("word_idx").alias("_w"),
-                              F.col("word").alias("_word"))
+    # partitioned once on the join keys: every round's join reuses this exchange
+    words = (bank.words.select(*[F.col(c).alias(f"f_{c}") for c in keys], F.col("word_idx").alias("_w"),
+                               F.col("word").alias("_word"))
+             .repartition(*fkeys, "_w"))
     cols = alive.columns
     for i in range(prof.k_max):
-        pos = position(DIGEST, i, "f_m", family)
-        done = alive.where(F.col("f_k") <= i)
-        step = (alive.where(F.col("f_k") > i)
-                .withColumn("_w", word_index(pos)).withColumn("_b", bit_offset(pos))
-                .join(words, [*fkeys, "_w"])
-                .where(F.getbit(F.col("_word"), F.col("_b")) == 1)
-                .select(*cols))
-        alive = step if i == 0 else done.unionByName(step)
+        # a filter with fewer than i + 1 hashes re-checks its position 0, which the pair passed
+        pos = F.when(F.col("f_k") > i, position(DIGEST, i, "f_m", family)).otherwise(
+            position(DIGEST, 0, "f_m", family))
+        alive = (alive.withColumn("_w", word_index(pos)).withColumn("_b", bit_offset(pos))
+                 .join(words, [*fkeys, "_w"])
+                 .where(F.getbit(F.col("_word"), F.col("_b")) == 1)
+                 .select(*cols))
     return alive.select(*row_cols, *fkeys,
                         F.explode(F.array_repeat(F.lit(1), F.col("_mult").cast("int"))).alias("_one")).drop("_one")
 

@@ -213,3 +213,20 @@ def test_snapshot_report_matches_model_on_odd_tables(spark, data_dir):
             rows.append((r.title_id, c))
     want = model_report(rows, 0.01, "murmur3", RATING_DOMAIN)
     assert got == {c: v[:4] for c, v in want.items()}
+
+
+def test_join_probe_with_filters_of_different_k(spark):
+    """A bank whose filters use different numbers of hashes (a sweep over p), probed both ways."""
+    from sieveworks.operators.sizing import class_counts, size_filters
+    from sieveworks.session import materialize_small
+    data = [(f"t{i}", i % 4 + 1) for i in range(300)]
+    rows = _rows(spark, data)
+    counts = class_counts(rows, "cls")
+    params = materialize_small(size_filters(counts, 0.4).unionByName(size_filters(counts, 0.01)))
+    assert {r.k for r in params.collect()} == {1, 7}
+    a = sorted(exports._multi_filter_rates(rows, params, ("p", "cls"), strategy="broadcast").collect())
+    b = sorted(exports._multi_filter_rates(rows, params, ("p", "cls"), strategy="shuffle").collect())
+    assert a == b
+    for p in (0.4, 0.01):
+        want = model_report(data, p, "murmur3")
+        assert {r.cls: r.false_positives for r in a if r.p == p} == {c: v[3] for c, v in want.items()}
