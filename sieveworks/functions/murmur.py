@@ -71,6 +71,7 @@ class _Layout:
         rank[order] = np.arange(n, dtype=np.int64)
         maxb = int(nblocks.max()) if n else 0
         self.maxb = maxb
+        self.nblocks_sorted = nblocks[order]
         # cnt[j] = number of keys with more than j blocks
         hist = np.bincount(nblocks, minlength=maxb + 1)
         cnt = n - np.cumsum(hist)[:maxb]
@@ -104,6 +105,57 @@ class _Layout:
         out[self.pos] = mixed
         return out
 
+    def tail_blocks(self, blocks: np.ndarray, j: int, r: int) -> list[int]:
+        """Blocks j, j+1, ... of the key at sorted rank r, as Python ints."""
+        nb = int(self.nblocks_sorted[r])
+        return blocks[self.colstart[j:nb] + r].tolist()
+
+
+# Below this many keys still hashing, a numpy step costs more than looping
+# over the remaining keys' blocks one by one.
+_SCALAR_BELOW = 16
+_MASK = 0xFFFFFFFF
+
+
+def _walk_blocks(lay: _Layout, blocks: np.ndarray, h: np.ndarray, vector_step, scalar_step) -> None:
+    """Run the sequential block recurrence over every key, updating ``h`` (sorted order) in place.
+
+    Block positions are walked with one numpy step over all keys still that
+    long; when few keys remain (a handful of long texts), each finishes
+    with a plain integer loop over its own blocks.
+    """
+    for j in range(lay.maxb):
+        c = int(lay.cnt[j])
+        if c < _SCALAR_BELOW:
+            for r in range(c):
+                hv = int(h[r])
+                for b in lay.tail_blocks(blocks, j, r):
+                    hv = scalar_step(hv, b)
+                h[r] = hv
+            return
+        s = int(lay.colstart[j])
+        h[:c] = vector_step(h[:c], blocks[s:s + c])
+
+
+def _m3_vector(h, b):
+    x = h ^ b
+    x = _rotl(x, 13)
+    return x * np.uint32(5) + _M3_N
+
+
+def _m3_scalar(h, b):
+    x = h ^ b
+    x = ((x << 13) | (x >> 19)) & _MASK
+    return (x * 5 + 0xE6546B64) & _MASK
+
+
+def _m2_vector(h, b):
+    return (h * _M2_M) ^ b
+
+
+def _m2_scalar(h, b):
+    return ((h * 0x5BD1E995) & _MASK) ^ b
+
 
 def _murmur3_chain(lay: _Layout, k: int) -> np.ndarray:
     n = lay.n
@@ -120,12 +172,7 @@ def _murmur3_chain(lay: _Layout, k: int) -> np.ndarray:
     seed = np.zeros(n, dtype=np.uint32)
     for i in range(k):
         h = seed[lay.order].copy()
-        for j in range(lay.maxb):
-            c = int(lay.cnt[j])
-            s = int(lay.colstart[j])
-            x = h[:c] ^ blocks[s:s + c]
-            x = _rotl(x, 13)
-            h[:c] = x * np.uint32(5) + _M3_N
+        _walk_blocks(lay, blocks, h, _m3_vector, _m3_scalar)
         hh = np.empty(n, dtype=np.uint32)
         hh[lay.order] = h
         hh ^= tk
@@ -162,10 +209,7 @@ def _murmur2_chain(lay: _Layout, k: int) -> np.ndarray:
     for i in range(k):
         h0 = seed ^ lay.len_u32
         h = h0[lay.order].copy()
-        for j in range(lay.maxb):
-            c = int(lay.cnt[j])
-            s = int(lay.colstart[j])
-            h[:c] = (h[:c] * _M2_M) ^ blocks[s:s + c]
+        _walk_blocks(lay, blocks, h, _m2_vector, _m2_scalar)
         hh = np.empty(n, dtype=np.uint32)
         hh[lay.order] = h
         hh = np.where(has_tail, (hh ^ tx) * _M2_M, hh).astype(np.uint32)
