@@ -49,8 +49,8 @@ def fp_report_documents_lang(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _genre_titles(spark: SparkSession, base: str) -> DataFrame:
-    """Titles with at least one genre and their distinct genres."""
-    t = titles(spark, base).select("title_id", F.array_distinct("genres").alias("genres"))
+    """Titles with at least one genre and their distinct genres (NULL entries are no genre)."""
+    t = titles(spark, base).select("title_id", F.array_compact(F.array_distinct("genres")).alias("genres"))
     return t.where(F.col("genres").isNotNull() & (F.size("genres") > 0))
 
 

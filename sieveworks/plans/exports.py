@@ -206,6 +206,12 @@ def false_negative_check(spark: SparkSession, base: str) -> DataFrame:
     return false_negatives(kr, bank, prof)
 
 
+# Target rate of the filters used to estimate distinct keys: the estimate's
+# standard deviation is about sqrt(0.31 n / -ln p), so a sparser filter
+# (29 bits and 20 hashes per key) keeps small classes within a few keys.
+ESTIMATE_P = 1e-6
+
+
 def estimated_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
     """Distinct keys per class estimated from the class filter's fill.
 
@@ -214,7 +220,7 @@ def estimated_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
     class's row count, an upper bound, stands in.
     """
     rows = rl.well_formed(_lines(spark, base))
-    bank, prof, kr = bank_from_rows(rows, FLAGSHIP_P, "murmur3", RATING_DOMAIN)
+    bank, prof, kr = bank_from_rows(rows, ESTIMATE_P, "murmur3", RATING_DOMAIN)
     b = bits_set(bank.words)
     j = bank.params.join(b, "cls", "left").withColumn("x", F.coalesce("bits_set", F.lit(0)))
     est = F.round(-(F.col("m") / F.col("k")) * F.log(1 - F.col("x") / F.col("m")), 0).cast("bigint")

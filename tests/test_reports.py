@@ -230,3 +230,28 @@ def test_join_probe_with_filters_of_different_k(spark):
     for p in (0.4, 0.01):
         want = model_report(data, p, "murmur3")
         assert {r.cls: r.false_positives for r in a if r.p == p} == {c: v[3] for c, v in want.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_estimate_and_semijoin_bounds(spark, data_dir, folder):
+    """The fill estimate stays within max(5, 3%) of the exact count; the semijoin loses no member."""
+    from pyspark.sql import functions as F
+    from sieveworks.operators.snapshot import snapshot_class_rows
+    from sieveworks.plans import snapshot as jobs
+    base = os.path.join(data_dir, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    est = {r.cls: r.est_distinct for r in exports.estimated_distinct_keys(spark, base).collect()}
+    lines = read_table(spark, base, "rating_lines")
+    exact = {r.cls: r.d for r in exports.rl.well_formed(lines).groupBy("cls")
+             .agg(F.count_distinct("key").alias("d")).collect()}
+    for c in range(1, 11):
+        assert abs(est[c] - exact.get(c, 0)) <= max(5, 0.03 * exact.get(c, 0))
+    out = jobs.bloom_semijoin_updates(spark, base)
+    members = (snapshot_class_rows(read_table(spark, base, "title_ratings")).where("cls = 10")
+               .select(F.col("key").alias("title_id")).distinct())
+    feed = read_table(spark, base, "rating_updates").where(F.col("title_id").isNotNull())
+    assert out.join(members, "title_id", "left_semi").count() == feed.join(members, "title_id", "left_semi").count()
+    strangers = feed.join(members, "title_id", "left_anti").count()
+    assert out.join(members, "title_id", "left_anti").count() <= 0.02 * strangers + 10
+    assert out.where(F.col("title_id").isNull()).count() == 0
