@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from sieveworks.functions.hashing import (MURMUR_MAX_M, bit_mask, check_family, digest, position,
                                           word_index)
 from sieveworks.operators.bank import Bank, Profile, normalise_words, or_words, profile
+from sieveworks.session import SMALL_TABLE_ROWS
 
 DIGEST = "_digest"
 
@@ -37,9 +38,9 @@ def check_murmur_size(prof: Profile) -> None:
 
 
 def params_side(params: DataFrame, prof: Profile, cols) -> DataFrame:
-    """The params table as a join side: broadcast, since it holds one row per filter."""
+    """The params table as a join side: one row per filter, broadcast up to SMALL_TABLE_ROWS filters."""
     side = params.select(*cols)
-    return F.broadcast(side) if prof.filters <= 1_000_000 else side
+    return F.broadcast(side) if prof.filters <= SMALL_TABLE_ROWS else side
 
 
 def build_words(digested: DataFrame, params: DataFrame, prof: Profile, keys=("cls",)) -> DataFrame:
