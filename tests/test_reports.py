@@ -255,3 +255,27 @@ def test_distinct_estimate_and_semijoin_bounds(spark, data_dir, folder):
     strangers = feed.join(members, "title_id", "left_anti").count()
     assert out.join(members, "title_id", "left_anti").count() <= 0.02 * strangers + 10
     assert out.where(F.col("title_id").isNull()).count() == 0
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    """One key in a third of all rows: results match the model and build and upsert pre-aggregate."""
+    data = [("hot", 3)] * 300 + [(f"k{i}", i % 10 + 1) for i in range(600)]
+    rows = _rows(spark, data)
+    got = {r.cls: (r.n, r.m, r.k, r.false_positives) for r in fp_report(rows, domain=RATING_DOMAIN).collect()}
+    want = model_report(data, 0.01, "murmur3", RATING_DOMAIN)
+    assert got == {c: v[:4] for c, v in want.items()}
+    bank, _, _ = bank_from_rows(rows, 0.01, "murmur3", RATING_DOMAIN)
+    plan = _plan(bank.words)
+    assert "partial_bit_or" in plan
+    from datetime import datetime, timezone
+    from sieveworks.operators.snapshot import upsert_ratings
+    snap = spark.createDataFrame([("hot", 5.0, 1, datetime(2026, 1, 1, tzinfo=timezone.utc))],
+                                 "title_id string, average_rating double, num_votes bigint, updated_at timestamp")
+    feed = spark.createDataFrame(
+        [(i, "hot", float(i % 10), i, datetime(2026, 1, 2, tzinfo=timezone.utc), datetime(2026, 1, 2, tzinfo=timezone.utc), "web")
+         for i in range(300)],
+        "update_id bigint, title_id string, average_rating double, num_votes bigint, event_time timestamp, "
+        "ingest_time timestamp, source string")
+    up = upsert_ratings(snap, feed)
+    assert "partial_max" in _plan(up)
+    assert [(r.title_id, r.num_votes) for r in up.collect()] == [("hot", 299)]
