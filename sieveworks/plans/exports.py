@@ -123,7 +123,7 @@ def rate_report_job(lines: DataFrame, out: str, p: float = FLAGSHIP_P, family: s
     report.write.mode("overwrite").parquet(f"{out}/report")
     written = spark.read.parquet(f"{out}/report")
     write_rates_tsv(written, f"{out}/rates")
-    return written
+    return written.orderBy("cls")
 
 
 def fp_rate_report(spark: SparkSession, base: str) -> DataFrame:
