@@ -8,8 +8,10 @@ scheduled job runs.
 
 Redelivered copies share an ``update_id``.  Jobs that count changes drop
 them with stateful deduplication on ``update_id``; since late changes must
-still count, no watermark bounds that state (use the RocksDB state store
-provider for large feeds).  Building filters needs no deduplication: setting
+still count, no event-time watermark bounds that state.  By default it is
+exact and keeps every id (use the RocksDB state store provider for large
+feeds); :func:`distinct_changes` can bound it by a redelivery horizon on
+arrival time instead.  Building filters needs no deduplication: setting
 a bit twice changes nothing.
 """
 
@@ -50,9 +52,20 @@ def _publish(path: str):
     return write
 
 
-def distinct_changes(stream: DataFrame) -> DataFrame:
-    """One row per update_id: redelivered copies dropped with keyed state."""
-    return stream.dropDuplicates(["update_id"])
+def distinct_changes(stream: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+    """One row per update_id: redelivered copies dropped with keyed state.
+
+    By default every update_id seen is kept in state, which is exact
+    whatever the delay of a redelivery.  A feed that redelivers within a
+    known horizon can bound that state: ``redelivery_horizon`` (such as
+    ``"2 days"``) deduplicates within a watermark on ``ingest_time``, the
+    arrival time a copy shares with its original, and forgets ids older
+    than the horizon.  Changes late in event time still count; only rows
+    arriving with an ingest time older than the horizon are dropped.
+    """
+    if redelivery_horizon is None:
+        return stream.dropDuplicates(["update_id"])
+    return stream.withWatermark("ingest_time", redelivery_horizon).dropDuplicatesWithinWatermark(["update_id"])
 
 
 def rated_changes(stream: DataFrame, domain=RATING_DOMAIN) -> DataFrame:

@@ -154,3 +154,16 @@ def test_watermark_drops_changes_far_behind(spark, scratch):
                              ("window_start", "cls")).collect()
     hours = {(r.window_start.astimezone(timezone.utc) - T0).total_seconds() // 3600: r.n for r in got}
     assert hours.get(9.0) == 1 and 1.0 not in hours
+
+
+def test_dedup_within_a_redelivery_horizon(spark, scratch):
+    """Copies redelivered within the horizon are dropped; rows late in event time still count."""
+    land = os.path.join(scratch, "feed")
+    t = T0 + timedelta(days=30)
+    first = [(1, "a", 5.0, 1, t - timedelta(days=20), t, "web"), (2, "b", 6.0, 1, t, t, "web")]
+    second = [first[0], (3, "c", 7.0, 1, t - timedelta(days=19), t + timedelta(hours=1), "web")]
+    spark.createDataFrame(first, FEED).coalesce(1).write.parquet(os.path.join(land, "p0"))
+    spark.createDataFrame(second, FEED).coalesce(1).write.parquet(os.path.join(land, "p1"))
+    out = fs.append_exactly_once(fs.distinct_changes(fs.read_feed(spark, land + "/*", 1), "1 day"),
+                                 os.path.join(scratch, "dedup"), os.path.join(scratch, "ckpt"))
+    assert sorted(r.update_id for r in out.collect()) == [1, 2, 3]
