@@ -15,6 +15,7 @@ from sieveworks.operators.build import with_digest
 from sieveworks.operators.evaluate import bank_from_rows, false_positive_counts, fp_report
 from sieveworks.operators.probe import accepted_pairs
 from sieveworks.plans.common import table, titles
+from sieveworks.plans.murmur_sql import murmur3_report_sql
 
 P = 0.01
 
@@ -81,3 +82,23 @@ def fp_report_by_genre(spark: SparkSession, base: str) -> DataFrame:
     return (bank.params.join(fp, "cls")
             .select(F.col("cls").alias("genre"), "n", "m", "k", "false_positives",
                     F.try_divide(F.col("false_positives").cast("double"), probes.cast("double")).alias("fp_rate")))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables stating what some of these reports
+# return; the test suite compares the jobs with them.
+
+TITLE_TYPE_REPORT_SQL = murmur3_report_sql("""
+rows AS (SELECT row_number() OVER () AS rid, title_id AS key, title_type AS cls FROM titles),
+classes AS (SELECT DISTINCT cls FROM rows)""", P, 7, "title_type")
+
+DECADE_REPORT_SQL = murmur3_report_sql("""
+rows AS (SELECT row_number() OVER () AS rid, title_id AS key, CAST(start_year - start_year % 10 AS INTEGER) AS cls
+         FROM titles WHERE start_year IS NOT NULL),
+classes AS (SELECT DISTINCT cls FROM rows)""", P, 7, "decade")
+
+EVENT_USERS_REPORT_SQL = murmur3_report_sql("""
+rows AS (SELECT row_number() OVER () AS rid, CAST(user_id AS VARCHAR) AS key, event_type AS cls FROM events
+         WHERE user_id IS NOT NULL AND event_type IS NOT NULL),
+classes AS (SELECT DISTINCT cls FROM rows)""", P, 7, "event_type")

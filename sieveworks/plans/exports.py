@@ -21,6 +21,7 @@ from sieveworks.operators.probe import foreign_pairs
 from sieveworks.operators.sizing import RATING_DOMAIN, class_counts, size_filters
 from sieveworks.operators.snapshot import conflicting_class_keys as _conflicts
 from sieveworks.plans.common import lines as _lines, out_dir
+from sieveworks.plans.murmur_sql import murmur3_report_sql
 from sieveworks.session import materialize_small
 from sieveworks.sources import rating_lines as rl
 from sieveworks.sources.bank_store import load_filters, save_filters
@@ -450,3 +451,13 @@ SELECT p.cls, p.n, p.m, p.k, CAST(coalesce(fp.fp, 0) AS BIGINT) AS false_positiv
             ELSE coalesce(fp.fp, 0) / ((SELECT sum(n) FROM counts) - p.n) END AS fp_rate
 FROM params p LEFT JOIN fp USING (cls)
 """
+
+# Well-formed lines as numbered rows, and the declared class domain, for the murmur3 statements.
+_LINE_ROWS_CTES = CLASSIFIED_LINES_SQL.strip()[len("WITH "):] + """,
+rows AS (SELECT row_number() OVER () AS rid, key, CAST(r AS INTEGER) AS cls FROM classified WHERE reason IS NULL),
+classes AS (SELECT CAST(range AS INTEGER) AS cls FROM range(1, 11))"""
+
+MURMUR3_RATE_REPORT_SQL = murmur3_report_sql(_LINE_ROWS_CTES, FLAGSHIP_P, 7)
+
+RATES_FILE_SQL = ("SELECT CAST(cls AS INTEGER) AS line_no, cls, fp_rate FROM ("
+                  + MURMUR3_RATE_REPORT_SQL + ")")

@@ -18,6 +18,7 @@ from sieveworks.operators.probe import accepted_pairs, foreign_pairs, might_cont
 from sieveworks.operators.sizing import (RATING_DOMAIN, attach_params as _attach, class_counts as _counts,
                                          rating_class as _rating_class, size_filters as _size)
 from sieveworks.plans.common import delivered_bank, feed, out_dir, snapshot, table, titles
+from sieveworks.plans.murmur_sql import murmur3_bank_ctes, murmur3_chain, murmur3_report_sql
 from sieveworks.session import materialize_small
 from sieveworks.sources.bank_store import load_filters, save_filters
 from sieveworks.sources.tables import orders_as_ratings, read_table
@@ -577,3 +578,38 @@ SELECT s.cls, CAST(coalesce(st.stored_rows, 0) AS BIGINT) AS stored_rows,
                                ELSE greatest(1, round(s.m * ln(2) / s.n)) END, false) AS sized_ok
 FROM shape s LEFT JOIN stats st USING (cls) LEFT JOIN strays sb USING (cls)
 """
+
+# Snapshot rows with a valid class as numbered rows, and the class domain, for the murmur3 statements.
+_SNAPSHOT_ROWS_CTES = _VALID_SNAPSHOT.strip()[len("WITH "):] + """,
+rows AS (SELECT row_number() OVER () AS rid, title_id AS key, cls FROM valid),
+classes AS (SELECT CAST(range AS INTEGER) AS cls FROM range(1, 11))"""
+
+SNAPSHOT_RATE_REPORT_SQL = murmur3_report_sql(_SNAPSHOT_ROWS_CTES, P, 7)
+
+SNAPSHOT_FP_COUNTS_SQL = "SELECT cls, false_positives FROM (" + SNAPSHOT_RATE_REPORT_SQL + ")"
+
+SNAPSHOT_FP_RATES_SQL = "SELECT cls, n, false_positives, fp_rate FROM (" + SNAPSHOT_RATE_REPORT_SQL + ")"
+
+SNAPSHOT_FP_PAIRS_SQL = murmur3_bank_ctes(_SNAPSHOT_ROWS_CTES, P, 7) + """
+SELECT key AS title_id, cls, f_cls AS filter_cls FROM accepted
+"""
+
+SNAPSHOT_FILTER_WORDS_SQL = murmur3_bank_ctes(_SNAPSHOT_ROWS_CTES, P, 7) + """
+SELECT cls, CAST(bit // 64 AS BIGINT) AS word_idx,
+       CAST(sum(CASE WHEN bit % 64 = 63 THEN -9223372036854775808 ELSE CAST(1 AS BIGINT) << CAST(bit % 64 AS INTEGER) END)
+            AS BIGINT) AS word
+FROM bits GROUP BY cls, bit // 64
+"""
+
+ORDERS_RATE_REPORT_SQL = murmur3_report_sql("""
+rated AS (
+    SELECT 'tt' || lpad(CAST(o_orderkey AS VARCHAR), 7, '0') AS key,
+           CAST((10 + CAST(floor(o_totalprice) AS BIGINT) % 91) / 10.0 AS DECIMAL(3,1)) AS rating
+    FROM orders
+),
+rows AS (SELECT row_number() OVER () AS rid, key, CAST(round(rating) AS INTEGER) AS cls FROM rated),
+classes AS (SELECT CAST(range AS INTEGER) AS cls FROM range(1, 11))""", P, 7)
+
+MURMUR3_POSITIONS_SQL = "WITH RECURSIVE chain_keys AS (SELECT title_id AS key FROM titles),\n" + murmur3_chain(7) + """
+SELECT key AS title_id, i, CAST(h AS INTEGER) AS h, ((h % 9585058) + 9585058) % 9585058 AS position FROM chain
+"""

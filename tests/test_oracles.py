@@ -10,10 +10,11 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from sieveworks.plans import exports, snapshot
+from sieveworks.plans import catalogue, exports, snapshot
 from sieveworks.streaming import jobs as stream_jobs
 
-TABLES = ("titles", "rating_lines", "title_ratings", "rating_updates", "bank_params", "bank_words", "orders")
+TABLES = ("titles", "rating_lines", "title_ratings", "rating_updates", "bank_params", "bank_words", "orders",
+          "events")
 
 CASES = [
     (exports.parse_rating_lines, exports.WELL_FORMED_LINES_SQL),
@@ -23,6 +24,19 @@ CASES = [
     (exports.conflicting_class_keys, exports.KEYS_IN_SEVERAL_CLASSES_SQL),
     (exports.count_classes_to_tsv, exports.PRESENT_CLASS_COUNTS_SQL),
     (exports.fp_rate_report_md5, exports.MD5_RATE_REPORT_SQL),
+    (exports.fp_rate_report, exports.MURMUR3_RATE_REPORT_SQL),
+    (exports.fp_rate_report_by_join, exports.MURMUR3_RATE_REPORT_SQL),
+    (exports.write_rates_tsv_job, exports.RATES_FILE_SQL),
+    (snapshot.fp_rate_report_snapshot, snapshot.SNAPSHOT_RATE_REPORT_SQL),
+    (snapshot.false_positive_counts, snapshot.SNAPSHOT_FP_COUNTS_SQL),
+    (snapshot.false_positive_rates, snapshot.SNAPSHOT_FP_RATES_SQL),
+    (snapshot.false_positive_pairs, snapshot.SNAPSHOT_FP_PAIRS_SQL),
+    (snapshot.build_filters, snapshot.SNAPSHOT_FILTER_WORDS_SQL),
+    (snapshot.fp_rate_report_orders, snapshot.ORDERS_RATE_REPORT_SQL),
+    (snapshot.positions_murmur3, snapshot.MURMUR3_POSITIONS_SQL),
+    (catalogue.fp_report_by_title_type, catalogue.TITLE_TYPE_REPORT_SQL),
+    (catalogue.fp_report_by_decade, catalogue.DECADE_REPORT_SQL),
+    (catalogue.fp_report_events_users, catalogue.EVENT_USERS_REPORT_SQL),
     (snapshot.rating_class, snapshot.RATED_SNAPSHOT_ROWS_SQL),
     (snapshot.class_counts, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
     (snapshot.write_class_counts_tsv, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
