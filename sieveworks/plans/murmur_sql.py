@@ -53,8 +53,9 @@ mm_keys AS (
 """
 
 
-def murmur3_chain(k: int) -> str:
-    return MURMUR3_CHAIN_CTES.replace("{K}", str(int(k)))
+def murmur3_chain(k) -> str:
+    """The chain CTEs for k values: an int, or a SQL expression giving the largest k."""
+    return MURMUR3_CHAIN_CTES.replace("{K}", str(int(k)) if isinstance(k, int) else str(k))
 
 
 def _sized(p: float) -> str:
@@ -71,11 +72,16 @@ counts AS (
 )"""
 
 
-def murmur3_bank_ctes(rows_ctes: str, p: float, k_max: int) -> str:
-    """CTEs after ``rows_ctes`` (which define rows(rid, key, cls) and classes(cls)): params, pos, bits."""
+def murmur3_bank_ctes(rows_ctes: str, p: float, k_max: int, probe_keys: str | None = None) -> str:
+    """CTEs after ``rows_ctes`` (which define rows(rid, key, cls) and classes(cls)): params, pos, bits.
+
+    ``probe_keys`` names a CTE of rows_ctes with a ``key`` column of further
+    keys to hash, so that they can be probed against the filters.
+    """
+    extra = f" UNION ALL SELECT key FROM {probe_keys}" if probe_keys else ""
     return f"""WITH RECURSIVE {rows_ctes},
 {_sized(p)},
-chain_keys AS (SELECT key FROM rows),
+chain_keys AS (SELECT key FROM rows{extra}),
 {murmur3_chain(k_max)},
 pos AS (
     SELECT ch.key, ch.i, p.cls AS f_cls, p.k, ((ch.h % p.m) + p.m) % p.m AS bit
@@ -98,3 +104,13 @@ SELECT p.cls AS {cls_name}, p.n, p.m, p.k, CAST(coalesce(fp.fp, 0) AS BIGINT) AS
             ELSE coalesce(fp.fp, 0) / ((SELECT sum(n) FROM counts) - p.n) END AS fp_rate
 FROM params p LEFT JOIN fp USING (cls)
 """
+
+
+# The delivered bank's set bits: stored words OR-ed per (cls, word_idx).  Bits
+# at or past m never meet a position, which is always below m.
+DELIVERED_BITS_CTES = """
+merged AS (SELECT cls, word_idx, bit_or(word) AS word FROM bank_words GROUP BY cls, word_idx),
+bank_bits AS (SELECT mw.cls, mw.word_idx * 64 + b.b AS bit FROM merged mw, range(64) b(b) WHERE (mw.word >> b.b) & 1 = 1)
+"""
+
+DELIVERED_K = "(SELECT max(k) FROM bank_params)"

@@ -18,7 +18,8 @@ from sieveworks.operators.probe import accepted_pairs, foreign_pairs, might_cont
 from sieveworks.operators.sizing import (RATING_DOMAIN, attach_params as _attach, class_counts as _counts,
                                          rating_class as _rating_class, size_filters as _size)
 from sieveworks.plans.common import delivered_bank, feed, out_dir, snapshot, table, titles
-from sieveworks.plans.murmur_sql import murmur3_bank_ctes, murmur3_chain, murmur3_report_sql
+from sieveworks.plans.murmur_sql import (DELIVERED_BITS_CTES, DELIVERED_K, murmur3_bank_ctes, murmur3_chain,
+                                         murmur3_report_sql)
 from sieveworks.session import materialize_small
 from sieveworks.sources.bank_store import load_filters, save_filters
 from sieveworks.sources.tables import orders_as_ratings, read_table
@@ -613,3 +614,60 @@ classes AS (SELECT CAST(range AS INTEGER) AS cls FROM range(1, 11))""", P, 7)
 MURMUR3_POSITIONS_SQL = "WITH RECURSIVE chain_keys AS (SELECT title_id AS key FROM titles),\n" + murmur3_chain(7) + """
 SELECT key AS title_id, i, CAST(h AS INTEGER) AS h, ((h % 9585058) + 9585058) % 9585058 AS position FROM chain
 """
+
+DELIVERED_PROBE_OF_SNAPSHOT_SQL = "WITH RECURSIVE " + DELIVERED_BITS_CTES + """,
+rows AS (
+    SELECT row_number() OVER () AS rid, title_id,
+           CASE WHEN average_rating IS NULL OR isnan(average_rating) THEN NULL
+                ELSE CAST(round(average_rating) AS INTEGER) END AS cls
+    FROM title_ratings
+),
+chain_keys AS (SELECT title_id AS key FROM rows),
+""" + murmur3_chain(DELIVERED_K) + """,
+pos AS (
+    SELECT r.rid, p.cls, p.k, ((ch.h % p.m) + p.m) % p.m AS bit
+    FROM rows r JOIN bank_params p ON p.cls = r.cls JOIN chain ch ON ch.key = r.title_id AND ch.i <= p.k
+), hits AS (
+    SELECT pos.rid, count(b.bit) = any_value(pos.k) AS hit
+    FROM pos LEFT JOIN bank_bits b ON b.cls = pos.cls AND b.bit = pos.bit GROUP BY pos.rid
+)
+SELECT r.title_id, r.cls, CASE WHEN r.cls IS NULL THEN NULL ELSE coalesce(h.hit, false) END AS hit
+FROM rows r LEFT JOIN hits h USING (rid)
+"""
+
+DELIVERED_PROBE_OF_TITLES_SQL = "WITH RECURSIVE " + DELIVERED_BITS_CTES + """,
+chain_keys AS (SELECT title_id AS key FROM titles),
+""" + murmur3_chain(DELIVERED_K) + """,
+pos AS (
+    SELECT ch.key, p.cls, p.k, ((ch.h % p.m) + p.m) % p.m AS bit FROM chain ch JOIN bank_params p ON ch.i <= p.k
+)
+SELECT pos.key AS title_id, pos.cls FROM pos LEFT JOIN bank_bits b ON b.cls = pos.cls AND b.bit = pos.bit
+GROUP BY pos.key, pos.cls, pos.k HAVING count(b.bit) = pos.k
+"""
+
+_SNAPSHOT_ROWS_AND_TITLES = _SNAPSHOT_ROWS_CTES + """,
+catalogue AS (SELECT title_id AS key FROM titles),
+strangers AS (SELECT title_id AS key FROM titles WHERE title_id NOT IN (SELECT title_id FROM title_ratings))"""
+
+UNRATED_TITLES_FP_SQL = murmur3_bank_ctes(_SNAPSHOT_ROWS_AND_TITLES, P, 7, "catalogue") + """,
+stranger_hits AS (
+    SELECT s.key, ps.f_cls FROM strangers s JOIN pos ps ON ps.key = s.key
+    LEFT JOIN bits b ON b.cls = ps.f_cls AND b.bit = ps.bit
+    GROUP BY s.key, ps.f_cls, ps.k HAVING count(b.bit) = ps.k
+), per AS (SELECT f_cls AS cls, count(*) AS accepted FROM stranger_hits GROUP BY 1)
+SELECT p.cls, CAST((SELECT count(*) FROM strangers) AS BIGINT) AS probes,
+       CAST(coalesce(per.accepted, 0) AS BIGINT) AS accepted,
+       CASE WHEN (SELECT count(*) FROM strangers) = 0 THEN NULL
+            ELSE coalesce(per.accepted, 0) / (SELECT count(*) FROM strangers) END AS rate
+FROM params p LEFT JOIN per USING (cls)
+"""
+
+TITLE_CLASS_LOOKUP_SQL = murmur3_bank_ctes(_SNAPSHOT_ROWS_AND_TITLES, P, 7, "catalogue") + """,
+title_hits AS (
+    SELECT c.key, ps.f_cls FROM (SELECT DISTINCT key FROM catalogue) c JOIN pos ps ON ps.key = c.key
+    LEFT JOIN bits b ON b.cls = ps.f_cls AND b.bit = ps.bit
+    GROUP BY c.key, ps.f_cls, ps.k HAVING count(b.bit) = ps.k
+)
+SELECT t.title_id, coalesce(list_sort(list(h.f_cls) FILTER (WHERE h.f_cls IS NOT NULL)), CAST([] AS INTEGER[])) AS classes
+FROM titles t LEFT JOIN title_hits h ON h.key = t.title_id GROUP BY t.title_id
+"""

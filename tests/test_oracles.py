@@ -37,6 +37,10 @@ CASES = [
     (catalogue.fp_report_by_title_type, catalogue.TITLE_TYPE_REPORT_SQL),
     (catalogue.fp_report_by_decade, catalogue.DECADE_REPORT_SQL),
     (catalogue.fp_report_events_users, catalogue.EVENT_USERS_REPORT_SQL),
+    (snapshot.might_contain, snapshot.DELIVERED_PROBE_OF_SNAPSHOT_SQL),
+    (snapshot.probe_partner_bank, snapshot.DELIVERED_PROBE_OF_TITLES_SQL),
+    (snapshot.true_negative_fp_rate, snapshot.UNRATED_TITLES_FP_SQL),
+    (snapshot.membership_lookup_titles, snapshot.TITLE_CLASS_LOOKUP_SQL),
     (snapshot.rating_class, snapshot.RATED_SNAPSHOT_ROWS_SQL),
     (snapshot.class_counts, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
     (snapshot.write_class_counts_tsv, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
