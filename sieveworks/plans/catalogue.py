@@ -15,7 +15,7 @@ from sieveworks.operators.build import with_digest
 from sieveworks.operators.evaluate import bank_from_rows, false_positive_counts, fp_report
 from sieveworks.operators.probe import accepted_pairs
 from sieveworks.plans.common import table, titles
-from sieveworks.plans.murmur_sql import murmur3_report_sql
+from sieveworks.plans.murmur_sql import murmur3_bank_ctes, murmur3_report_sql
 
 P = 0.01
 
@@ -102,3 +102,31 @@ EVENT_USERS_REPORT_SQL = murmur3_report_sql("""
 rows AS (SELECT row_number() OVER () AS rid, CAST(user_id AS VARCHAR) AS key, event_type AS cls FROM events
          WHERE user_id IS NOT NULL AND event_type IS NOT NULL),
 classes AS (SELECT DISTINCT cls FROM rows)""", P, 7, "event_type")
+
+_GENRE_ROWS_CTES = """
+genre_titles AS (
+    SELECT title_id, list_distinct(list_filter(genres, lambda g: g IS NOT NULL)) AS gs FROM titles
+    WHERE len(list_filter(genres, lambda g: g IS NOT NULL)) > 0
+),
+rows AS (SELECT row_number() OVER () AS rid, title_id AS key, unnest(gs) AS cls FROM genre_titles),
+classes AS (SELECT DISTINCT cls FROM rows)"""
+
+GENRE_FILTER_FILL_SQL = murmur3_bank_ctes(_GENRE_ROWS_CTES, P, 7) + """,
+fill AS (SELECT cls, count(*) AS bits_set FROM bits GROUP BY cls)
+SELECT p.cls AS genre, p.n, p.m, p.k, CAST(coalesce(f.bits_set, 0) AS BIGINT) AS bits_set
+FROM params p LEFT JOIN fill f USING (cls)
+"""
+
+GENRE_REPORT_SQL = murmur3_bank_ctes(_GENRE_ROWS_CTES, P, 7) + """,
+title_probes AS (
+    SELECT g.title_id, ps.f_cls, ps.k, ps.bit FROM genre_titles g JOIN pos ps ON ps.key = g.title_id
+    WHERE NOT list_contains(g.gs, ps.f_cls)
+), title_hits AS (
+    SELECT t.title_id, t.f_cls FROM title_probes t LEFT JOIN bits b ON b.cls = t.f_cls AND b.bit = t.bit
+    GROUP BY t.title_id, t.f_cls, t.k HAVING count(b.bit) = t.k
+), per AS (SELECT f_cls AS cls, count(*) AS fp FROM title_hits GROUP BY 1)
+SELECT p.cls AS genre, p.n, p.m, p.k, CAST(coalesce(per.fp, 0) AS BIGINT) AS false_positives,
+       CASE WHEN (SELECT count(*) FROM genre_titles) - p.n = 0 THEN NULL
+            ELSE coalesce(per.fp, 0) / ((SELECT count(*) FROM genre_titles) - p.n) END AS fp_rate
+FROM params p LEFT JOIN per USING (cls)
+"""

@@ -21,7 +21,7 @@ from sieveworks.operators.probe import foreign_pairs
 from sieveworks.operators.sizing import RATING_DOMAIN, class_counts, size_filters
 from sieveworks.operators.snapshot import conflicting_class_keys as _conflicts
 from sieveworks.plans.common import lines as _lines, out_dir
-from sieveworks.plans.murmur_sql import murmur3_report_sql
+from sieveworks.plans.murmur_sql import murmur3_bank_ctes, murmur3_report_sql
 from sieveworks.session import materialize_small
 from sieveworks.sources import rating_lines as rl
 from sieveworks.sources.bank_store import load_filters, save_filters
@@ -461,3 +461,22 @@ MURMUR3_RATE_REPORT_SQL = murmur3_report_sql(_LINE_ROWS_CTES, FLAGSHIP_P, 7)
 
 RATES_FILE_SQL = ("SELECT CAST(cls AS INTEGER) AS line_no, cls, fp_rate FROM ("
                   + MURMUR3_RATE_REPORT_SQL + ")")
+
+OWN_FILTER_MISSES_SQL = murmur3_bank_ctes(_LINE_ROWS_CTES, FLAGSHIP_P, 7) + """,
+misses AS (
+    SELECT r.rid, r.cls FROM rows r JOIN pos ps ON ps.key = r.key AND ps.f_cls = r.cls
+    LEFT JOIN bits b ON b.cls = ps.f_cls AND b.bit = ps.bit
+    GROUP BY r.rid, r.cls, ps.k HAVING count(b.bit) < ps.k
+)
+SELECT p.cls, p.n AS members, CAST((SELECT count(*) FROM misses m WHERE m.cls = p.cls) AS BIGINT) AS false_negatives
+FROM params p
+"""
+
+FILL_VERSUS_MEASURED_SQL = murmur3_bank_ctes(_LINE_ROWS_CTES, FLAGSHIP_P, 7) + """,
+fill AS (SELECT cls, count(*) AS bits_set FROM bits GROUP BY cls)
+SELECT p.cls, p.m, p.k, CAST(coalesce(f.bits_set, 0) AS BIGINT) AS bits_set,
+       pow(coalesce(f.bits_set, 0) / p.m, p.k) AS expected_rate,
+       CASE WHEN (SELECT sum(n) FROM counts) - p.n = 0 THEN NULL
+            ELSE coalesce(fp.fp, 0) / ((SELECT sum(n) FROM counts) - p.n) END AS fp_rate
+FROM params p LEFT JOIN fill f USING (cls) LEFT JOIN fp USING (cls)
+"""

@@ -41,6 +41,10 @@ CASES = [
     (snapshot.probe_partner_bank, snapshot.DELIVERED_PROBE_OF_TITLES_SQL),
     (snapshot.true_negative_fp_rate, snapshot.UNRATED_TITLES_FP_SQL),
     (snapshot.membership_lookup_titles, snapshot.TITLE_CLASS_LOOKUP_SQL),
+    (exports.false_negative_check, exports.OWN_FILTER_MISSES_SQL),
+    (exports.expected_vs_measured_fp, exports.FILL_VERSUS_MEASURED_SQL),
+    (catalogue.genre_filters, catalogue.GENRE_FILTER_FILL_SQL),
+    (catalogue.fp_report_by_genre, catalogue.GENRE_REPORT_SQL),
     (snapshot.rating_class, snapshot.RATED_SNAPSHOT_ROWS_SQL),
     (snapshot.class_counts, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
     (snapshot.write_class_counts_tsv, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
