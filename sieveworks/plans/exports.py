@@ -480,3 +480,7 @@ SELECT p.cls, p.m, p.k, CAST(coalesce(f.bits_set, 0) AS BIGINT) AS bits_set,
             ELSE coalesce(fp.fp, 0) / ((SELECT sum(n) FROM counts) - p.n) END AS fp_rate
 FROM params p LEFT JOIN fill f USING (cls) LEFT JOIN fp USING (cls)
 """
+
+SWEEP_RATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({p!r} AS DOUBLE) AS p, cls, m, k, false_positives, fp_rate FROM ({murmur3_report_sql(_LINE_ROWS_CTES, p, 10)})"
+    for p in SWEEP_PS)

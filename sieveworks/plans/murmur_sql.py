@@ -114,3 +114,25 @@ bank_bits AS (SELECT mw.cls, mw.word_idx * 64 + b.b AS bit FROM merged mw, range
 """
 
 DELIVERED_K = "(SELECT max(k) FROM bank_params)"
+
+
+def murmur3_own_bits_sql(rows_ctes: str, params_sql: str, k) -> str:
+    """Set bits of per-class filters: rows_ctes define rows(key, cls); params_sql selects (cls, m, k)."""
+    return f"""WITH RECURSIVE {rows_ctes},
+fparams AS ({params_sql}),
+chain_keys AS (SELECT key FROM rows),
+{murmur3_chain(k)},
+own_bits AS (
+    SELECT DISTINCT r.cls, ((ch.h % p.m) + p.m) % p.m AS bit
+    FROM rows r JOIN fparams p ON p.cls = r.cls JOIN chain ch ON ch.key = r.key AND ch.i <= p.k
+)
+"""
+
+
+# Words of a set of bits (cls, bit): bit b sets bit b mod 64 of word b div 64.
+WORDS_OF_BITS = """
+SELECT cls, CAST(bit // 64 AS BIGINT) AS word_idx,
+       CAST(sum(CASE WHEN bit % 64 = 63 THEN -9223372036854775808 ELSE CAST(1 AS BIGINT) << CAST(bit % 64 AS INTEGER) END)
+            AS BIGINT) AS word
+FROM {bits} GROUP BY cls, bit // 64
+"""

@@ -18,8 +18,8 @@ from sieveworks.operators.probe import accepted_pairs, foreign_pairs, might_cont
 from sieveworks.operators.sizing import (RATING_DOMAIN, attach_params as _attach, class_counts as _counts,
                                          rating_class as _rating_class, size_filters as _size)
 from sieveworks.plans.common import delivered_bank, feed, out_dir, snapshot, table, titles
-from sieveworks.plans.murmur_sql import (DELIVERED_BITS_CTES, DELIVERED_K, murmur3_bank_ctes, murmur3_chain,
-                                         murmur3_report_sql)
+from sieveworks.plans.murmur_sql import (DELIVERED_BITS_CTES, DELIVERED_K, WORDS_OF_BITS, murmur3_bank_ctes,
+                                         murmur3_chain, murmur3_own_bits_sql, murmur3_report_sql)
 from sieveworks.session import materialize_small
 from sieveworks.sources.bank_store import load_filters, save_filters
 from sieveworks.sources.tables import orders_as_ratings, read_table
@@ -671,3 +671,30 @@ title_hits AS (
 SELECT t.title_id, coalesce(list_sort(list(h.f_cls) FILTER (WHERE h.f_cls IS NOT NULL)), CAST([] AS INTEGER[])) AS classes
 FROM titles t LEFT JOIN title_hits h ON h.key = t.title_id GROUP BY t.title_id
 """
+
+_DAILY_ROWS = """
+rows AS (SELECT title_id AS key, CAST(timezone('UTC', event_time) AS DATE) AS cls FROM rating_updates
+         WHERE title_id IS NOT NULL),
+day_counts AS (SELECT cls, CAST(count(*) AS BIGINT) AS n FROM rows GROUP BY cls),
+day_m AS (SELECT cls, n, CAST(greatest(1, round((-n * ln(0.01)) / (ln(2) * ln(2)))) AS BIGINT) AS m FROM day_counts),
+day_params AS (SELECT cls, n, m, CAST(greatest(1, round(m * ln(2) / n)) AS INTEGER) AS k FROM day_m)"""
+
+DAILY_FILTER_FILL_SQL = murmur3_own_bits_sql(_DAILY_ROWS, "SELECT cls, m, k FROM day_params", 7) + """
+SELECT p.cls AS day, p.n, p.m, p.k, CAST(coalesce(f.bits_set, 0) AS BIGINT) AS bits_set
+FROM day_params p LEFT JOIN (SELECT cls, count(*) AS bits_set FROM own_bits GROUP BY cls) f USING (cls)
+"""
+
+# The delivered bank with the feed's titles added: stored bits below m, plus the new positions.
+_FEED_KEY_ROWS = """
+rows AS (SELECT title_id AS key, CAST(round(average_rating) AS INTEGER) AS cls FROM rating_updates
+         WHERE title_id IS NOT NULL AND average_rating IS NOT NULL AND round(average_rating) BETWEEN 1 AND 10),
+""" + DELIVERED_BITS_CTES.strip()
+
+DELIVERED_BANK_WITH_FEED_SQL = murmur3_own_bits_sql(_FEED_KEY_ROWS, "SELECT cls, m, k FROM bank_params",
+                                                    DELIVERED_K) + """,
+all_bits AS (
+    SELECT cls, bit FROM own_bits
+    UNION
+    SELECT b.cls, b.bit FROM bank_bits b JOIN bank_params p USING (cls) WHERE b.bit < p.m
+)
+""" + WORDS_OF_BITS.replace("{bits}", "all_bits")

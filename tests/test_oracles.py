@@ -45,6 +45,10 @@ CASES = [
     (exports.expected_vs_measured_fp, exports.FILL_VERSUS_MEASURED_SQL),
     (catalogue.genre_filters, catalogue.GENRE_FILTER_FILL_SQL),
     (catalogue.fp_report_by_genre, catalogue.GENRE_REPORT_SQL),
+    (exports.fp_rate_sweep, exports.SWEEP_RATES_SQL),
+    (snapshot.daily_update_banks, snapshot.DAILY_FILTER_FILL_SQL),
+    (snapshot.add_keys, snapshot.DELIVERED_BANK_WITH_FEED_SQL),
+    (stream_jobs.stream_build_filters, stream_jobs.FIXED_FEED_BANK_WORDS_SQL),
     (snapshot.rating_class, snapshot.RATED_SNAPSHOT_ROWS_SQL),
     (snapshot.class_counts, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
     (snapshot.write_class_counts_tsv, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
