@@ -15,7 +15,7 @@ from sieveworks.operators.build import with_digest
 from sieveworks.operators.evaluate import bank_from_rows, false_positive_counts, fp_report
 from sieveworks.operators.probe import accepted_pairs
 from sieveworks.plans.common import table, titles
-from sieveworks.plans.murmur_sql import murmur3_bank_ctes, murmur3_report_sql
+from sieveworks.plans.murmur_sql import bank_ctes, report_sql
 
 P = 0.01
 
@@ -89,16 +89,16 @@ def fp_report_by_genre(spark: SparkSession, base: str) -> DataFrame:
 # DuckDB statements over the input tables stating what some of these reports
 # return; the test suite compares the jobs with them.
 
-TITLE_TYPE_REPORT_SQL = murmur3_report_sql("""
+TITLE_TYPE_REPORT_SQL = report_sql("""
 rows AS (SELECT row_number() OVER () AS rid, title_id AS key, title_type AS cls FROM titles),
 classes AS (SELECT DISTINCT cls FROM rows)""", P, 7, "title_type")
 
-DECADE_REPORT_SQL = murmur3_report_sql("""
+DECADE_REPORT_SQL = report_sql("""
 rows AS (SELECT row_number() OVER () AS rid, title_id AS key, CAST(start_year - start_year % 10 AS INTEGER) AS cls
          FROM titles WHERE start_year IS NOT NULL),
 classes AS (SELECT DISTINCT cls FROM rows)""", P, 7, "decade")
 
-EVENT_USERS_REPORT_SQL = murmur3_report_sql("""
+EVENT_USERS_REPORT_SQL = report_sql("""
 rows AS (SELECT row_number() OVER () AS rid, CAST(user_id AS VARCHAR) AS key, event_type AS cls FROM events
          WHERE user_id IS NOT NULL AND event_type IS NOT NULL),
 classes AS (SELECT DISTINCT cls FROM rows)""", P, 7, "event_type")
@@ -111,13 +111,13 @@ genre_titles AS (
 rows AS (SELECT row_number() OVER () AS rid, title_id AS key, unnest(gs) AS cls FROM genre_titles),
 classes AS (SELECT DISTINCT cls FROM rows)"""
 
-GENRE_FILTER_FILL_SQL = murmur3_bank_ctes(_GENRE_ROWS_CTES, P, 7) + """,
+GENRE_FILTER_FILL_SQL = bank_ctes(_GENRE_ROWS_CTES, P, 7) + """,
 fill AS (SELECT cls, count(*) AS bits_set FROM bits GROUP BY cls)
 SELECT p.cls AS genre, p.n, p.m, p.k, CAST(coalesce(f.bits_set, 0) AS BIGINT) AS bits_set
 FROM params p LEFT JOIN fill f USING (cls)
 """
 
-GENRE_REPORT_SQL = murmur3_bank_ctes(_GENRE_ROWS_CTES, P, 7) + """,
+GENRE_REPORT_SQL = bank_ctes(_GENRE_ROWS_CTES, P, 7) + """,
 title_probes AS (
     SELECT g.title_id, ps.f_cls, ps.k, ps.bit FROM genre_titles g JOIN pos ps ON ps.key = g.title_id
     WHERE NOT list_contains(g.gs, ps.f_cls)

@@ -21,7 +21,7 @@ from sieveworks.operators.probe import foreign_pairs
 from sieveworks.operators.sizing import RATING_DOMAIN, class_counts, size_filters
 from sieveworks.operators.snapshot import conflicting_class_keys as _conflicts
 from sieveworks.plans.common import lines as _lines, out_dir
-from sieveworks.plans.murmur_sql import murmur3_bank_ctes, murmur3_report_sql
+from sieveworks.plans.murmur_sql import WORDS_OF_BITS, bank_ctes, report_sql
 from sieveworks.session import materialize_small
 from sieveworks.sources import rating_lines as rl
 from sieveworks.sources.bank_store import load_filters, save_filters
@@ -457,12 +457,12 @@ _LINE_ROWS_CTES = CLASSIFIED_LINES_SQL.strip()[len("WITH "):] + """,
 rows AS (SELECT row_number() OVER () AS rid, key, CAST(r AS INTEGER) AS cls FROM classified WHERE reason IS NULL),
 classes AS (SELECT CAST(range AS INTEGER) AS cls FROM range(1, 11))"""
 
-MURMUR3_RATE_REPORT_SQL = murmur3_report_sql(_LINE_ROWS_CTES, FLAGSHIP_P, 7)
+MURMUR3_RATE_REPORT_SQL = report_sql(_LINE_ROWS_CTES, FLAGSHIP_P, 7)
 
 RATES_FILE_SQL = ("SELECT CAST(cls AS INTEGER) AS line_no, cls, fp_rate FROM ("
                   + MURMUR3_RATE_REPORT_SQL + ")")
 
-OWN_FILTER_MISSES_SQL = murmur3_bank_ctes(_LINE_ROWS_CTES, FLAGSHIP_P, 7) + """,
+OWN_FILTER_MISSES_SQL = bank_ctes(_LINE_ROWS_CTES, FLAGSHIP_P, 7) + """,
 misses AS (
     SELECT r.rid, r.cls FROM rows r JOIN pos ps ON ps.key = r.key AND ps.f_cls = r.cls
     LEFT JOIN bits b ON b.cls = ps.f_cls AND b.bit = ps.bit
@@ -472,7 +472,7 @@ SELECT p.cls, p.n AS members, CAST((SELECT count(*) FROM misses m WHERE m.cls =
 FROM params p
 """
 
-FILL_VERSUS_MEASURED_SQL = murmur3_bank_ctes(_LINE_ROWS_CTES, FLAGSHIP_P, 7) + """,
+FILL_VERSUS_MEASURED_SQL = bank_ctes(_LINE_ROWS_CTES, FLAGSHIP_P, 7) + """,
 fill AS (SELECT cls, count(*) AS bits_set FROM bits GROUP BY cls)
 SELECT p.cls, p.m, p.k, CAST(coalesce(f.bits_set, 0) AS BIGINT) AS bits_set,
        pow(coalesce(f.bits_set, 0) / p.m, p.k) AS expected_rate,
@@ -482,5 +482,14 @@ FROM params p LEFT JOIN fill f USING (cls) LEFT JOIN fp USING (cls)
 """
 
 SWEEP_RATES_SQL = "\nUNION ALL\n".join(
-    f"SELECT CAST({p!r} AS DOUBLE) AS p, cls, m, k, false_positives, fp_rate FROM ({murmur3_report_sql(_LINE_ROWS_CTES, p, 10)})"
+    f"SELECT CAST({p!r} AS DOUBLE) AS p, cls, m, k, false_positives, fp_rate FROM ({report_sql(_LINE_ROWS_CTES, p, 10)})"
     for p in SWEEP_PS)
+
+COUNT_JOB_REPORT_SQL = ("SELECT cls, n, m, k, false_positives FROM ("
+                        + report_sql(_LINE_ROWS_CTES, COUNT_JOB_P, 3, family="murmur2") + ")")
+
+STORED_BANK_FP_SQL = ("SELECT cls, false_positives FROM ("
+                      + report_sql(_LINE_ROWS_CTES, COUNT_JOB_P, 3, family="murmur2") + ")")
+
+COUNT_JOB_WORDS_SQL = bank_ctes(_LINE_ROWS_CTES, COUNT_JOB_P, 3, family="murmur2") + WORDS_OF_BITS.replace(
+    "{bits}", "bits")

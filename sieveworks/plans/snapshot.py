@@ -18,8 +18,8 @@ from sieveworks.operators.probe import accepted_pairs, foreign_pairs, might_cont
 from sieveworks.operators.sizing import (RATING_DOMAIN, attach_params as _attach, class_counts as _counts,
                                          rating_class as _rating_class, size_filters as _size)
 from sieveworks.plans.common import delivered_bank, feed, out_dir, snapshot, table, titles
-from sieveworks.plans.murmur_sql import (DELIVERED_BITS_CTES, DELIVERED_K, WORDS_OF_BITS, murmur3_bank_ctes,
-                                         murmur3_chain, murmur3_own_bits_sql, murmur3_report_sql)
+from sieveworks.plans.murmur_sql import (DELIVERED_BITS_CTES, DELIVERED_K, WORDS_OF_BITS, bank_ctes,
+                                         murmur2_chain, murmur3_chain, own_bits_sql, report_sql)
 from sieveworks.session import materialize_small
 from sieveworks.sources.bank_store import load_filters, save_filters
 from sieveworks.sources.tables import orders_as_ratings, read_table
@@ -585,24 +585,24 @@ _SNAPSHOT_ROWS_CTES = _VALID_SNAPSHOT.strip()[len("WITH "):] + """,
 rows AS (SELECT row_number() OVER () AS rid, title_id AS key, cls FROM valid),
 classes AS (SELECT CAST(range AS INTEGER) AS cls FROM range(1, 11))"""
 
-SNAPSHOT_RATE_REPORT_SQL = murmur3_report_sql(_SNAPSHOT_ROWS_CTES, P, 7)
+SNAPSHOT_RATE_REPORT_SQL = report_sql(_SNAPSHOT_ROWS_CTES, P, 7)
 
 SNAPSHOT_FP_COUNTS_SQL = "SELECT cls, false_positives FROM (" + SNAPSHOT_RATE_REPORT_SQL + ")"
 
 SNAPSHOT_FP_RATES_SQL = "SELECT cls, n, false_positives, fp_rate FROM (" + SNAPSHOT_RATE_REPORT_SQL + ")"
 
-SNAPSHOT_FP_PAIRS_SQL = murmur3_bank_ctes(_SNAPSHOT_ROWS_CTES, P, 7) + """
+SNAPSHOT_FP_PAIRS_SQL = bank_ctes(_SNAPSHOT_ROWS_CTES, P, 7) + """
 SELECT key AS title_id, cls, f_cls AS filter_cls FROM accepted
 """
 
-SNAPSHOT_FILTER_WORDS_SQL = murmur3_bank_ctes(_SNAPSHOT_ROWS_CTES, P, 7) + """
+SNAPSHOT_FILTER_WORDS_SQL = bank_ctes(_SNAPSHOT_ROWS_CTES, P, 7) + """
 SELECT cls, CAST(bit // 64 AS BIGINT) AS word_idx,
        CAST(sum(CASE WHEN bit % 64 = 63 THEN -9223372036854775808 ELSE CAST(1 AS BIGINT) << CAST(bit % 64 AS INTEGER) END)
             AS BIGINT) AS word
 FROM bits GROUP BY cls, bit // 64
 """
 
-ORDERS_RATE_REPORT_SQL = murmur3_report_sql("""
+ORDERS_RATE_REPORT_SQL = report_sql("""
 rated AS (
     SELECT 'tt' || lpad(CAST(o_orderkey AS VARCHAR), 7, '0') AS key,
            CAST((10 + CAST(floor(o_totalprice) AS BIGINT) % 91) / 10.0 AS DECIMAL(3,1)) AS rating
@@ -649,7 +649,7 @@ _SNAPSHOT_ROWS_AND_TITLES = _SNAPSHOT_ROWS_CTES + """,
 catalogue AS (SELECT title_id AS key FROM titles),
 strangers AS (SELECT title_id AS key FROM titles WHERE title_id NOT IN (SELECT title_id FROM title_ratings))"""
 
-UNRATED_TITLES_FP_SQL = murmur3_bank_ctes(_SNAPSHOT_ROWS_AND_TITLES, P, 7, "catalogue") + """,
+UNRATED_TITLES_FP_SQL = bank_ctes(_SNAPSHOT_ROWS_AND_TITLES, P, 7, "catalogue") + """,
 stranger_hits AS (
     SELECT s.key, ps.f_cls FROM strangers s JOIN pos ps ON ps.key = s.key
     LEFT JOIN bits b ON b.cls = ps.f_cls AND b.bit = ps.bit
@@ -662,7 +662,7 @@ SELECT p.cls, CAST((SELECT count(*) FROM strangers) AS BIGINT) AS probes,
 FROM params p LEFT JOIN per USING (cls)
 """
 
-TITLE_CLASS_LOOKUP_SQL = murmur3_bank_ctes(_SNAPSHOT_ROWS_AND_TITLES, P, 7, "catalogue") + """,
+TITLE_CLASS_LOOKUP_SQL = bank_ctes(_SNAPSHOT_ROWS_AND_TITLES, P, 7, "catalogue") + """,
 title_hits AS (
     SELECT c.key, ps.f_cls FROM (SELECT DISTINCT key FROM catalogue) c JOIN pos ps ON ps.key = c.key
     LEFT JOIN bits b ON b.cls = ps.f_cls AND b.bit = ps.bit
@@ -679,7 +679,7 @@ day_counts AS (SELECT cls, CAST(count(*) AS BIGINT) AS n FROM rows GROUP BY cls)
 day_m AS (SELECT cls, n, CAST(greatest(1, round((-n * ln(0.01)) / (ln(2) * ln(2)))) AS BIGINT) AS m FROM day_counts),
 day_params AS (SELECT cls, n, m, CAST(greatest(1, round(m * ln(2) / n)) AS INTEGER) AS k FROM day_m)"""
 
-DAILY_FILTER_FILL_SQL = murmur3_own_bits_sql(_DAILY_ROWS, "SELECT cls, m, k FROM day_params", 7) + """
+DAILY_FILTER_FILL_SQL = own_bits_sql(_DAILY_ROWS, "SELECT cls, m, k FROM day_params", 7) + """
 SELECT p.cls AS day, p.n, p.m, p.k, CAST(coalesce(f.bits_set, 0) AS BIGINT) AS bits_set
 FROM day_params p LEFT JOIN (SELECT cls, count(*) AS bits_set FROM own_bits GROUP BY cls) f USING (cls)
 """
@@ -690,7 +690,7 @@ rows AS (SELECT title_id AS key, CAST(round(average_rating) AS INTEGER) AS cls F
          WHERE title_id IS NOT NULL AND average_rating IS NOT NULL AND round(average_rating) BETWEEN 1 AND 10),
 """ + DELIVERED_BITS_CTES.strip()
 
-DELIVERED_BANK_WITH_FEED_SQL = murmur3_own_bits_sql(_FEED_KEY_ROWS, "SELECT cls, m, k FROM bank_params",
+DELIVERED_BANK_WITH_FEED_SQL = own_bits_sql(_FEED_KEY_ROWS, "SELECT cls, m, k FROM bank_params",
                                                     DELIVERED_K) + """,
 all_bits AS (
     SELECT cls, bit FROM own_bits
@@ -698,3 +698,7 @@ all_bits AS (
     SELECT b.cls, b.bit FROM bank_bits b JOIN bank_params p USING (cls) WHERE b.bit < p.m
 )
 """ + WORDS_OF_BITS.replace("{bits}", "all_bits")
+
+MURMUR2_POSITIONS_SQL = "WITH RECURSIVE chain_keys AS (SELECT title_id AS key FROM titles),\n" + murmur2_chain(3) + """
+SELECT key AS title_id, i, CAST(h AS INTEGER) AS h, abs(h % 1907139) AS position FROM chain
+"""

@@ -13,7 +13,7 @@ from sieveworks.plans.common import delivered_bank, out_dir
 from sieveworks.sources.bank_store import save_filters
 from sieveworks.operators.bank import Bank
 from sieveworks.streaming import feed as fs
-from sieveworks.plans.murmur_sql import WORDS_OF_BITS, murmur3_own_bits_sql
+from sieveworks.plans.murmur_sql import WORDS_OF_BITS, own_bits_sql
 
 # Fixed-capacity class filters grown from the feed: sized for 1,000,000 keys at p = 0.01.
 STREAM_BANK_N = 1_000_000
@@ -128,7 +128,7 @@ SELECT title_id, update_id, average_rating, num_votes, event_time FROM (
 ) WHERE rn = 1
 """
 
-FIXED_FEED_BANK_WORDS_SQL = murmur3_own_bits_sql("""
+FIXED_FEED_BANK_WORDS_SQL = own_bits_sql("""
 rows AS (SELECT title_id AS key, CAST(round(average_rating) AS INTEGER) AS cls FROM rating_updates
          WHERE title_id IS NOT NULL AND average_rating IS NOT NULL AND round(average_rating) BETWEEN 1 AND 10)""",
     f"SELECT CAST(range AS INTEGER) AS cls, {STREAM_BANK_M} AS m, {STREAM_BANK_K} AS k FROM range(1, 11)",

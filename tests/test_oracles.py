@@ -49,6 +49,10 @@ CASES = [
     (snapshot.daily_update_banks, snapshot.DAILY_FILTER_FILL_SQL),
     (snapshot.add_keys, snapshot.DELIVERED_BANK_WITH_FEED_SQL),
     (stream_jobs.stream_build_filters, stream_jobs.FIXED_FEED_BANK_WORDS_SQL),
+    (exports.fp_count_report, exports.COUNT_JOB_REPORT_SQL),
+    (exports.probe_stored_filters, exports.STORED_BANK_FP_SQL),
+    (exports.build_and_store_filters, exports.COUNT_JOB_WORDS_SQL),
+    (snapshot.positions_murmur2, snapshot.MURMUR2_POSITIONS_SQL),
     (snapshot.rating_class, snapshot.RATED_SNAPSHOT_ROWS_SQL),
     (snapshot.class_counts, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
     (snapshot.write_class_counts_tsv, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
