@@ -702,3 +702,22 @@ all_bits AS (
 MURMUR2_POSITIONS_SQL = "WITH RECURSIVE chain_keys AS (SELECT title_id AS key FROM titles),\n" + murmur2_chain(3) + """
 SELECT key AS title_id, i, CAST(h AS INTEGER) AS h, abs(h % 1907139) AS position FROM chain
 """
+
+SNAPSHOT_AND_FEED_WORDS_SQL = own_bits_sql(_SNAPSHOT_PARAMS.strip()[len("WITH "):] + """,
+rows AS (
+    SELECT title_id AS key, cls FROM valid
+    UNION ALL
+    SELECT title_id, CAST(round(average_rating) AS INTEGER) FROM rating_updates
+    WHERE title_id IS NOT NULL AND average_rating IS NOT NULL AND round(average_rating) BETWEEN 1 AND 10
+)""", "SELECT cls, m, k FROM params", 7) + WORDS_OF_BITS.replace("{bits}", "own_bits")
+
+REFRESHED_BANK_FILL_SQL = bank_ctes(LATEST_TITLE_RATINGS_SQL.strip()[len("WITH "):].split("\nSELECT title_id, average_rating, num_votes, t AS updated_at")[0] + """,
+merged AS (SELECT title_id, average_rating FROM ranked WHERE rn = 1),
+rows AS (
+    SELECT row_number() OVER () AS rid, title_id AS key, CAST(round(average_rating) AS INTEGER) AS cls FROM merged
+    WHERE average_rating IS NOT NULL AND NOT isnan(average_rating) AND round(average_rating) BETWEEN 1 AND 10
+),
+classes AS (SELECT CAST(range AS INTEGER) AS cls FROM range(1, 11))""", P, 7) + """
+SELECT p.cls, p.n, p.m, p.k, CAST(coalesce(f.bits_set, 0) AS BIGINT) AS bits_set
+FROM params p LEFT JOIN (SELECT cls, count(*) AS bits_set FROM bits GROUP BY cls) f USING (cls)
+"""

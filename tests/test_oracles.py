@@ -53,6 +53,9 @@ CASES = [
     (exports.probe_stored_filters, exports.STORED_BANK_FP_SQL),
     (exports.build_and_store_filters, exports.COUNT_JOB_WORDS_SQL),
     (snapshot.positions_murmur2, snapshot.MURMUR2_POSITIONS_SQL),
+    (snapshot.save_filters_job, snapshot.SNAPSHOT_FILTER_SIZES_SQL),
+    (snapshot.merge_filters, snapshot.SNAPSHOT_AND_FEED_WORDS_SQL),
+    (snapshot.refresh_rating_bank, snapshot.REFRESHED_BANK_FILL_SQL),
     (snapshot.rating_class, snapshot.RATED_SNAPSHOT_ROWS_SQL),
     (snapshot.class_counts, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
     (snapshot.write_class_counts_tsv, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
