@@ -721,3 +721,13 @@ classes AS (SELECT CAST(range AS INTEGER) AS cls FROM range(1, 11))""", P, 7) +
 SELECT p.cls, p.n, p.m, p.k, CAST(coalesce(f.bits_set, 0) AS BIGINT) AS bits_set
 FROM params p LEFT JOIN (SELECT cls, count(*) AS bits_set FROM bits GROUP BY cls) f USING (cls)
 """
+
+DELIVERED_BANK_CHANGES_SQL = f"""
+WITH a AS ({DELIVERED_WORDS_CLEARED_SQL}), b AS ({DELIVERED_BANK_WITH_FEED_SQL}),
+diff AS (
+    SELECT coalesce(a.cls, b.cls) AS cls FROM a FULL OUTER JOIN b ON a.cls = b.cls AND a.word_idx = b.word_idx
+    WHERE coalesce(a.word, 0) <> coalesce(b.word, 0)
+)
+SELECT p.cls, count(d.cls) = 0 AS same, CAST(count(d.cls) AS BIGINT) AS changed_words
+FROM bank_params p LEFT JOIN diff d USING (cls) GROUP BY p.cls
+"""

@@ -56,6 +56,7 @@ CASES = [
     (snapshot.save_filters_job, snapshot.SNAPSHOT_FILTER_SIZES_SQL),
     (snapshot.merge_filters, snapshot.SNAPSHOT_AND_FEED_WORDS_SQL),
     (snapshot.refresh_rating_bank, snapshot.REFRESHED_BANK_FILL_SQL),
+    (snapshot.compare_filters, snapshot.DELIVERED_BANK_CHANGES_SQL),
     (snapshot.rating_class, snapshot.RATED_SNAPSHOT_ROWS_SQL),
     (snapshot.class_counts, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
     (snapshot.write_class_counts_tsv, snapshot.SNAPSHOT_CLASS_COUNTS_SQL),
