@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sieveworks.llm import bpe, token_store
+from sieveworks.llm import bpe, quality, site_lines, token_store
 from sieveworks.llm.storage import new_folder
 
 
@@ -27,3 +27,14 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "tokens")
     token_store.write_tokens(docs, path, word_tokenizer(), end_id=2)
     return token_store.document_checksums(token_store.read_segments(spark, path))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for quality, learning from the labelled ones."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return quality.quality_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def remove_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that their site repeats on many pages."""
+    return site_lines.drop_boilerplate(spark.read.parquet(f"{folder}/documents.parquet"))
