@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sieveworks.llm import bpe, quality, site_lines, token_store
+from sieveworks.llm import bpe, mixing, quality, site_lines, token_store
 from sieveworks.llm.storage import new_folder
 
 
@@ -38,3 +38,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def remove_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that their site repeats on many pages."""
     return site_lines.drop_boilerplate(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to the weighted word targets of their sources."""
+    return mixing.mix_report(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sieveworks.llm.storage import stored
+from sieveworks.llm.storage import free_name, stored
 
 # A line goes when more than this share of its site's pages has it, and so many pages at least.
 BOILERPLATE_RATIO = 0.07
@@ -51,12 +51,13 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = BOILE
     without a site form one site; a null text stays null.
     """
     found = stored(boilerplate_lines(docs, site, ratio, least_pages), "boilerplate")
-    found = found.select(F.struct("site", "boilerplate").alias("_found"))
-    joined = docs.join(found, F.col(site).eqNullSafe(F.col("_found.site")), "left")
-    drop = F.coalesce(F.col("_found.boilerplate"), F.array().cast(found.schema["_found"].dataType["boilerplate"].dataType))
+    none = F.array().cast(found.schema["boilerplate"].dataType)
+    name = free_name(docs, "_site")
+    found = found.select(F.struct("site", "boilerplate").alias(name))
+    joined = docs.join(found, F.col(site).eqNullSafe(F.col(name)["site"]), "left")
+    drop = F.coalesce(F.col(name)["boilerplate"], none)
     kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains(drop, _digest(line)))
-    text = F.when(F.size(drop) == 0, F.col("text")).otherwise(F.array_join(kept, "\n"))
-    cleaned = joined.withColumn("text", text)
+    cleaned = joined.withColumn("text", F.when(F.size(drop) == 0, F.col("text")).otherwise(F.array_join(kept, "\n")))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
