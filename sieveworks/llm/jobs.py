@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sieveworks.llm import bpe, mixing, quality, site_lines, token_store
+from sieveworks.llm import bpe, mixing, near_duplicates, near_vectors, quality, site_lines, token_store
 from sieveworks.llm.storage import new_folder
 
 
@@ -43,3 +43,13 @@ def remove_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents to the weighted word targets of their sources."""
     return mixing.mix_report(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of copies and near copies that each document belongs to."""
+    return near_duplicates.duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near duplicates of each embedding among those of its label."""
+    return near_vectors.linked_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
