@@ -49,6 +49,22 @@ def byte_symbols() -> dict[str, str]:
     return {chr(b): chr(b) for b in printable} | {chr(256 + i): chr(b) for i, b in enumerate(others)}
 
 
+def token_symbols(vocab: dict[str, int], suffix: str) -> dict[str, int]:
+    """Tokens as strings of symbols, one for each byte; a word's last byte is a symbol of its own."""
+    as_bytes = str.maketrans(byte_symbols())
+    out = {}
+    for token, i in vocab.items():
+        ends_word = token.endswith(suffix) and token != suffix
+        symbols = (token[: -len(suffix)] if ends_word else token).translate(as_bytes)
+        out[symbols[:-1] + chr(ord(symbols[-1]) + WORD_END) if ends_word else symbols] = i
+    return out
+
+
+def word_symbols(word: bytes) -> str:
+    symbols = word.decode("latin-1")
+    return symbols[:-1] + chr(ord(symbols[-1]) + WORD_END)
+
+
 class BacktrackingEncoder:
     """Encodes single words of a byte-pair vocabulary with a word-end suffix."""
 
@@ -62,12 +78,9 @@ class BacktrackingEncoder:
             self.formed[whole], self.parts[whole] = rank, pair
         self.length = [0] * (max(vocab.values()) + 1)
         self.matches = ahocorasick.Automaton()
-        as_bytes = str.maketrans(byte_symbols())
-        for token, i in vocab.items():
-            ends_word = token.endswith(suffix) and token != suffix
-            symbols = (token[: -len(suffix)] if ends_word else token).translate(as_bytes)
+        for symbols, i in token_symbols(vocab, suffix).items():
             self.length[i] = len(symbols)
-            self.matches.add_word(symbols[:-1] + chr(ord(symbols[-1]) + WORD_END) if ends_word else symbols, i)
+            self.matches.add_word(symbols, i)
         self.matches.make_automaton()
         self.compatible: dict[tuple[int, int], bool] = {}
 
@@ -95,8 +108,7 @@ class BacktrackingEncoder:
         return True
 
     def encode(self, word: str) -> list[int]:
-        symbols = word.encode().decode("latin-1")
-        symbols = symbols[:-1] + chr(ord(symbols[-1]) + WORD_END)
+        symbols = word_symbols(word.encode())
         n, length, compatible = len(symbols), self.length, self.compatible
         starting: list[list[int]] = [[] for _ in range(n + 1)]
         for end, token in self.matches.iter(symbols):

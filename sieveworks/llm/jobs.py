@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sieveworks.llm import bpe, mixing, near_duplicates, near_vectors, quality, site_lines, token_store
+from sieveworks.llm import bpe, lattice_model, mixing, near_duplicates, near_vectors, quality, site_lines, token_store
 from sieveworks.llm.storage import new_folder
 
 
@@ -53,3 +53,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The near duplicates of each embedding among those of its label."""
     return near_vectors.linked_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents under the subword lattice model."""
+    return lattice_model.score_documents(spark.read.parquet(f"{folder}/documents.parquet"), word_tokenizer(), group="lang")
