@@ -192,6 +192,22 @@ def fit_pieces(words: DataFrame, groups: int, path: str) -> np.ndarray:
     return tables
 
 
+def _least_frequent(words: DataFrame) -> int:
+    """The lowest count above which there are at most ``FREQUENT_WORDS`` words.
+
+    Counts are looked at in steps of a sixteenth of a doubling, a few hundred at most.
+    """
+    step = F.floor(16 * F.log2("n"))
+    steps = words.groupBy(step.alias("step")).agg(F.min("n").alias("least"), F.count("*").alias("words")).collect()
+    least, total = 1 << 62, 0
+    for row in sorted(steps, reverse=True):
+        total += row.words
+        if total > FREQUENT_WORDS:
+            break
+        least = row.least
+    return least
+
+
 def _numbers(column: pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long arrays as a matrix."""
     return np.array(column.to_pylist(), float).reshape(-1, width)
@@ -259,7 +275,7 @@ def score_documents(docs: DataFrame, vocabulary: str, group: str | None = None)
             yield pa.RecordBatch.from_arrays([batch["key"], batch["n"], pa.array(score.tolist(), pa.list_(pa.float64()))], ["key", "n", "score"])
 
     scored = stored(words.mapInArrow(score_words, "key binary, n long, score array<double>"), "word-scores")
-    frequent = scored.where("n > 0").orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
+    frequent = scored.where(F.col("n") >= _least_frequent(known)).toArrow()
     table = spark.sparkContext.broadcast((frequent["key"].to_pylist(), frequent["n"].to_numpy(), _numbers(frequent["score"], groups)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +285,7 @@ def score_documents(docs: DataFrame, vocabulary: str, group: str | None = None)
         base = np.log10(n + 1.0)
         row = TaskContext.get().partitionId() << 40
         types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64()),
-                 pa.list_(pa.struct([("key", pa.binary()), ("times", pa.int64())])), pa.list_(pa.binary()))
+                 pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.binary()))
         for batch in batches:
             out = []
             for text, of_line in zip(batch["text"], batch["line"].to_pylist()):
@@ -278,28 +294,28 @@ def score_documents(docs: DataFrame, vocabulary: str, group: str | None = None)
                 at = np.array([place(w, -1) for w in found], np.int64)
                 times = np.array(list(found.values()), np.int64)
                 common = at >= 0
-                rest = [{"key": w, "times": k} for (w, k), c in zip(found.items(), common.tolist()) if not c]
+                rest = [w for w, c in zip(found, common.tolist()) if not c]
                 at, some = at[common], times[common]
-                out.append((row, int(times.sum()), int(some.sum()), float(some @ base[at]), (some @ score[at]).tolist(), rest,
+                out.append((row, int(times.sum()), int(some.sum()), float(some @ base[at]), (some @ score[at]).tolist(), rest, times[~common].tolist(),
                             [] if of_line else [k for k, _ in _line_digests(data)]))
                 row += 1
             columns = list(zip(*out)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["held_out"], batch["line"], *(pa.array(c, t) for c, t in zip(columns, types))],
-                ["doc_id", "held_out", "line", "row", "words", "common", "base", "score", "rest", "lines"])
+                ["doc_id", "held_out", "line", "row", "words", "common", "base", "score", "rest", "times", "lines"])
 
     # Lines that are pieces are scored like short documents, for the sum over both readings.
     everything = texts.select("doc_id", "text", "held_out", F.lit(None).cast("binary").alias("line")).union(
         lines.select(F.lit(None).cast("long"), F.col("text").cast("string"), F.lit(False), "key"))
     summed = stored(everything.mapInArrow(
         add_up, "doc_id long, held_out boolean, line binary, row long, words long, common long, base double, score array<double>, "
-                "rest array<struct<key: binary, times: long>>, lines array<binary>"), "text-sums")
+                "rest array<binary>, times array<bigint>, lines array<binary>"), "text-sums")
     times, every = F.col("times"), range(groups)
-    rare = summed.select("row", F.inline("rest")).join(scored, "key").groupBy("row").agg(
+    rare = summed.select("row", F.inline(F.arrays_zip(F.col("rest").alias("key"), "times"))).join(scored, "key").groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, times).otherwise(0)).alias("rare"), F.sum(times * F.log10(F.col("n") + 1.0)).alias("rare_base"),
         *[F.sum(times * F.col("score")[g]).alias(f"rare_{g}") for g in every])
     some = lambda c: F.coalesce(F.col(c), F.lit(0))
-    full = stored(summed.drop("rest", "lines").join(rare, "row", "left").select(
+    full = stored(summed.drop("rest", "times", "lines").join(rare, "row", "left").select(
         "row", "doc_id", "held_out", "line", "words", (F.col("common") + some("rare")).alias("known"),
         (F.col("base") + some("rare_base")).alias("base"), *[(F.col("score")[g] + some(f"rare_{g}")).alias(f"score_{g}") for g in every]), "text-scores")
 
