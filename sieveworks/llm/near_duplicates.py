@@ -41,7 +41,10 @@ REGISTERS = BANDS * BAND_REGISTERS
 
 # Words signed at once, and distinct words a worker remembers.
 GROUP_WORDS = 400_000
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
+
+# Digests of documents to verify that are sent to every task, at most (16 bytes each); more are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -141,15 +144,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bag_elements(texts: pa.Array) -> pa.Array:
-    """Bags as sets of 64-bit numbers, the repeats of a run numbered, so that set overlap is bag overlap."""
+    """Bags as sets of 32-bit numbers, the repeats of a run numbered, so that set overlap is bag overlap."""
     out = []
     for group in _groups([t or "" for t in texts.to_pylist()]):
         text, run, count = bags(group)
         copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         text, run = np.repeat(text, count), _mixed(np.repeat(run, count) + copy.astype(np.uint64) * ODD)
         order = np.argsort(text, kind="stable")
-        out += np.split(run[order].view(np.int64), np.cumsum(np.bincount(text, minlength=len(group)))[:-1])
-    return pa.array(out, pa.list_(pa.int64()))
+        out += np.split((run[order] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.cumsum(np.bincount(text, minlength=len(group)))[:-1])
+    return pa.array(out, pa.list_(pa.int32()))
 
 
 def near_links(docs: DataFrame) -> DataFrame:
@@ -164,9 +167,11 @@ def near_links(docs: DataFrame) -> DataFrame:
     met = rows.join(buckets, "band").select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
     pairs = stored(met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "near-pairs")
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = docs.select(key, "text").join(stored(involved, "near-keys"), "key", "left_semi").dropDuplicates(["key"])
-    elements = F.arrow_udf(_bag_elements, "array<bigint>")
+    involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "near-keys")
+    if involved.count() <= BROADCAST_KEYS:
+        involved = F.broadcast(involved)
+    texts = docs.select(key, "text").join(involved, "key", "left_semi").dropDuplicates(["key"])
+    elements = F.arrow_udf(_bag_elements, "array<int>")
     bag = stored(texts.select("key", elements("text").alias("bag")), "near-bags")
     both = (pairs.join(bag.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
             .join(bag.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b"))
