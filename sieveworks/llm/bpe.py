@@ -32,8 +32,8 @@ from tokenizers import Tokenizer
 WORD_END = 0x1000
 
 # Distinct words, and pairs of tokens, that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 600_000
+REMEMBERED_PAIRS = 500_000
 
 # Tokens decoded at once, which bounds the memory of a decoding step.
 DECODED_TOKENS = 2_000_000

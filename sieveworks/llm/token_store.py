@@ -34,7 +34,7 @@ BLOCK_BITS = 512
 SEGMENT_TOKENS = 1 << 18
 
 # Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 SEGMENT_SCHEMA = (
     "part int, segment int, start_in_part long, n_tokens long, "
