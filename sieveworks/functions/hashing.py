@@ -24,10 +24,6 @@ from sieveworks.functions import murmur
 
 FAMILIES = ("murmur3", "murmur2", "md5")
 
-# Largest filter a 32-bit Murmur family can address: its positions are
-# derived from signed 32-bit values.
-MURMUR_MAX_M = 2**31 - 1
-
 
 def check_family(family: str) -> str:
     if family not in FAMILIES:
@@ -62,7 +58,11 @@ def digest(key, family: str, k: int) -> Column:
 
 
 def position(dig, i, m, family: str) -> Column:
-    """Bit position ``i`` (0-based, a Column or int) of a digest in a filter of ``m`` bits."""
+    """Bit position ``i`` (0-based, a Column or int) of a digest in a filter of ``m`` bits.
+
+    Murmur values have 32 bits, so filters past 2^32 bits are used in part only
+    and their false-positive rate rises; md5 positions reach further.
+    """
     dig, m = _col(dig), _col(m) if not isinstance(m, int) else F.lit(m).cast("bigint")
     i = F.lit(i) if isinstance(i, int) else _col(i)
     if family == "md5":

@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from sieveworks.functions.hashing import (MURMUR_MAX_M, bit_mask, check_family, digest, position,
-                                          word_index)
+from sieveworks.functions.hashing import bit_mask, check_family, digest, position, word_index
 from sieveworks.operators.bank import Bank, Profile, normalise_words, or_words, profile
 from sieveworks.session import SMALL_TABLE_ROWS
 
@@ -31,12 +30,6 @@ def with_digest(df: DataFrame, family: str, k_max: int, key: str = "key") -> Dat
     return df.withColumn(DIGEST, digest(key, family, k_max))
 
 
-def check_murmur_size(prof: Profile) -> None:
-    if prof.family in ("murmur3", "murmur2") and prof.m_max > MURMUR_MAX_M:
-        raise ValueError(f"a {prof.family} filter cannot address m = {prof.m_max} bits; "
-                         "use hash_family='md5' for filters of 2^31 bits or more")
-
-
 def params_side(params: DataFrame, prof: Profile, cols) -> DataFrame:
     """The params table as a join side: one row per filter, broadcast up to SMALL_TABLE_ROWS filters."""
     side = params.select(*cols)
@@ -50,7 +43,6 @@ def build_words(digested: DataFrame, params: DataFrame, prof: Profile, keys=("cl
     ``keys``); each row is inserted into every filter of its class.
     """
     family = prof.family
-    check_murmur_size(prof)
     side = params_side(params, prof, [*keys, "m", "k"])
     joined = digested.select("cls", DIGEST).join(side, "cls")
     ex = joined.select(*keys, "m", DIGEST,
@@ -81,13 +73,10 @@ def merge_words(*word_tables: DataFrame, keys=("cls",)) -> DataFrame:
     return or_words(union, keys)
 
 
-def check_same_shape(a: DataFrame, b: DataFrame) -> None:
-    """Fail unless filters of a class present in both banks agree on m, k and hash family."""
-    pa_, pb = a.alias("a"), b.alias("b")
-    bad = (pa_.join(pb, F.col("a.cls") == F.col("b.cls"))
-           .where((F.col("a.m") != F.col("b.m")) | (F.col("a.k") != F.col("b.k"))
-                  | (F.col("a.hash_family") != F.col("b.hash_family")))
-           .select(F.col("a.cls").alias("cls")).limit(5).collect())
+def check_same_shape(params: DataFrame) -> None:
+    """Fail unless all rows of a class agree on m, k and hash family."""
+    shapes = params.select("cls", "m", "k", "hash_family").distinct()
+    bad = shapes.groupBy("cls").count().where("count > 1").limit(5).collect()
     if bad:
         raise ValueError(f"cannot merge filters of different shapes for classes {[r.cls for r in bad]}")
 
@@ -100,11 +89,10 @@ def merge_filters(*banks: Bank) -> Bank:
     """
     if not banks:
         raise ValueError("nothing to merge")
-    for other in banks[1:]:
-        check_same_shape(banks[0].params, other.params)
     params = banks[0].params
     for other in banks[1:]:
         params = params.unionByName(other.params)
+    check_same_shape(params)
     params = params.groupBy("cls").agg(
         F.sum("n").cast("bigint").alias("n"), F.first("p").alias("p"), F.first("m").alias("m"),
         F.first("k").alias("k"), F.first("hash_family").alias("hash_family"))

@@ -17,7 +17,7 @@ def filter_bits(bank: Bank) -> DataFrame:
     words = bank.words
     bits = set_bits(words)
     shape = F.broadcast(bank.params.select("cls", "m"))
-    return bits.join(shape, "cls").where(F.col("bit") < F.col("m")).select("cls", "bit")
+    return bits.join(shape, "cls").where((F.col("bit") >= 0) & (F.col("bit") < F.col("m"))).select("cls", "bit")
 
 
 def _highest_bit(word) -> F.Column:
@@ -30,9 +30,9 @@ def describe_filters(params: DataFrame, words: DataFrame) -> DataFrame:
 
     ``used_length`` is the highest set position below m plus one (0 when no
     bit is set), the length a bit set reports.  Repeated stored words are
-    OR-ed first.
+    OR-ed first; words at negative indexes belong to no position.
     """
-    merged = or_words(words)
+    merged = or_words(words.where("word_idx >= 0"))
     shape = F.broadcast(params.select("cls", "m"))
     w = merged.join(shape, "cls").select(
         "cls", "word_idx",

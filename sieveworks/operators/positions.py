@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from sieveworks.functions.hashing import MURMUR_MAX_M, check_family, digest, position
+from sieveworks.functions.hashing import check_family, digest, position
 
 
 def chain_positions(df: DataFrame, key: str, family: str, m: int, k: int) -> DataFrame:
@@ -17,8 +17,6 @@ def chain_positions(df: DataFrame, key: str, family: str, m: int, k: int) -> Dat
     check_family(family)
     if m < 1 or k < 1:
         raise ValueError("m and k must be at least 1")
-    if family != "md5" and m > MURMUR_MAX_M:
-        raise ValueError(f"a {family} filter cannot address m = {m} bits")
     rows = df.select(F.col(key).cast("string").alias(key)).where(F.col(key).isNotNull())
     if family == "md5":
         d = rows.select(key, digest(key, "md5", k).alias("d"))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from sieveworks.functions.hashing import accepts, position, word_index, bit_offset
 from sieveworks.operators.bank import DEFAULT_BROADCAST_BYTES, Bank, Profile, pack, profile
-from sieveworks.operators.build import DIGEST, check_murmur_size, params_side, with_digest
+from sieveworks.operators.build import DIGEST, params_side, with_digest
 
 STRATEGIES = ("auto", "broadcast", "shuffle")
 
@@ -62,7 +62,6 @@ def accepted_pairs(digested: DataFrame, bank: Bank, prof: Profile, keys=("cls",)
     test -- e.g. ``cls != f_cls`` for foreign filters.  Repeated rows give
     repeated pairs.
     """
-    check_murmur_size(prof)
     how = choose(prof, strategy, limit)
     row_cols = [c for c in digested.columns if c != DIGEST]
     if how == "broadcast":
@@ -103,8 +102,11 @@ def _shuffle_pairs(digested, bank, prof, keys, where, row_cols):
                  .join(words, [*fkeys, "_w"])
                  .where(F.getbit(F.col("_word"), F.col("_b")) == 1)
                  .select(*cols))
-    return alive.select(*row_cols, *fkeys,
-                        F.explode(F.array_repeat(F.lit(1), F.col("_mult").cast("int"))).alias("_one")).drop("_one")
+    # repeats come back in two steps, so that a very frequent key is never one long array
+    first = F.explode(F.sequence(F.lit(0), F.shiftright(F.col("_mult") - 1, 12)))
+    steps = alive.select(*row_cols, *fkeys, "_mult", first.alias("_step")).repartition(*row_cols, *fkeys, "_step")
+    left = F.least(F.col("_mult") - F.shiftleft(F.col("_step"), 12), F.lit(4096)).cast("int")
+    return steps.select(*row_cols, *fkeys, F.explode(F.array_repeat(F.lit(1), left)).alias("_one")).drop("_one")
 
 
 def foreign_pairs(digested: DataFrame, bank: Bank, prof: Profile, keys=("cls",), strategy: str = "auto",
@@ -124,7 +126,6 @@ def might_contain(df: DataFrame, bank: Bank, key: str = "key", cls: str = "cls",
     are kept, repeats included.
     """
     prof = prof or profile(bank.params)
-    check_murmur_size(prof)
     how = choose(prof, strategy, limit)
     keyed = df.withColumn("_key", F.col(key).cast("string"))
     dig = with_digest(keyed, prof.family, prof.k_max, "_key")

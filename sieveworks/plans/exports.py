@@ -231,7 +231,6 @@ def estimated_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
 
 CALIBRATION_TARGET = 0.01
 CALIBRATION_ROUNDS = 10
-CALIBRATION_GROWTH = 1.1
 
 
 def calibrate_filter_size(spark: SparkSession, base: str) -> DataFrame:
@@ -245,9 +244,9 @@ def calibrate_filter_size(spark: SparkSession, base: str) -> DataFrame:
     rows = keyed_rows(rl.well_formed(_lines(spark, base)), "key", "cls")
     counts = materialize_small(class_counts(rows, "cls", RATING_DOMAIN))
     first = size_filters(counts, CALIBRATION_TARGET, "murmur3").where(F.col("n") >= 1)
-    sizes = F.aggregate(F.sequence(F.lit(2), F.lit(CALIBRATION_ROUNDS)), F.array(F.col("m")),
-                        lambda acc, _: F.concat(acc, F.array(
-                            F.ceil(F.lit(CALIBRATION_GROWTH) * F.element_at(acc, -1)).cast("bigint"))))
+    # whole numbers only: ceil(1.1 m) = (11 m + 9) div 10
+    sizes = F.expr(f"aggregate(sequence(2, {CALIBRATION_ROUNDS}), array(m), (acc, _r) -> "
+                   "concat(acc, array((11 * element_at(acc, -1) + 9) div 10)))")
     params = first.select("cls", "n", "p", "k", "hash_family",
                           F.posexplode(sizes).alias("r0", "m")).withColumn("round", F.col("r0") + 1).drop("r0")
     params = materialize_small(params)

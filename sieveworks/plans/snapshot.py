@@ -348,22 +348,15 @@ def bloom_semijoin_updates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bloom_prefilter_join(spark: SparkSession, base: str) -> DataFrame:
-    """Feed rows joined to the catalogue by title key, pruned first by a filter over catalogue keys.
+    """Feed rows joined to the catalogue by title key.
 
-    The filter drops feed rows of unknown titles before the shuffle; the
-    join that follows is exact, so no row is lost or added.  The filter is
-    used only when it can be broadcast: probed by joins it would cost more
-    than it saves.  A hot title is split by adaptive execution's skew-join
-    handling.
+    Nearly all of the feed has a catalogue title, so a filter built by hand would
+    cost more than it prunes; Spark adds its own runtime filter where one pays.
+    A hot title is split by adaptive execution's skew-join handling.
     """
     t = titles(spark, base).select("title_id", "title_type", "start_year")
     u = feed(spark, base).where(F.col("title_id").isNotNull()).select(
         "update_id", "title_id", "average_rating", "event_time")
-    bank, prof, _ = bank_from_rows(t.select("title_id", F.lit(1).alias("cls")), P, "murmur3", None,
-                                   key="title_id", cls="cls")
-    if prof.broadcastable():
-        flagged = _might_contain(u.withColumn("cls", F.lit(1)), bank, key="title_id", cls="cls", prof=prof)
-        u = flagged.where("hit").drop("hit", "cls")
     return u.join(t, "title_id").select("update_id", "title_id", "average_rating", "event_time",
                                         "title_type", "start_year")
 
@@ -604,7 +597,7 @@ FROM bits GROUP BY cls, bit // 64
 
 ORDERS_RATE_REPORT_SQL = report_sql("""
 rated AS (
-    SELECT 'tt' || lpad(CAST(o_orderkey AS VARCHAR), 7, '0') AS key,
+    SELECT 'tt' || lpad(CAST(o_orderkey AS VARCHAR), greatest(7, length(CAST(o_orderkey AS VARCHAR)))::INT, '0') AS key,
            CAST((10 + CAST(floor(o_totalprice) AS BIGINT) % 91) / 10.0 AS DECIMAL(3,1)) AS rating
     FROM orders
 ),

@@ -26,7 +26,7 @@ def save_filters(bank: Bank, path: str, mode: str = "overwrite") -> None:
     # ranges of (cls, word_idx) per task: each task writes one stretch of one or two
     # classes, instead of every task writing a small file into every class folder
     words = bank.words.select("word_idx", "word", "cls").repartitionByRange("cls", "word_idx")
-    words.write.mode(mode).partitionBy("cls").parquet(f"{base}/words")
+    words.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("cls").parquet(f"{base}/words")
 
 
 def load_filters(spark: SparkSession, path: str, classes=None, cls_type: str = "int") -> Bank:

@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 RATING_TYPE = "decimal(38,18)"
-# Wider scale used only to decide the class, so that a value such as
-# 7.4999999999999999999 is not rounded up to 7.5 before it is classed.
+# Only to decide the class: digits past the 28th decimal place are cut, not rounded,
+# so that 7.4999... of any length stays below 7.5.
 _CLASS_TYPE = "decimal(38,30)"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_LONG_FRACTION = r"(\.[0-9]{28})[0-9]+"
+HEADER = "title_id\trating\tvotes"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 REASONS = ("blank", "no_rating", "bad_rating", "out_of_range")
 
 
@@ -48,7 +50,7 @@ def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
 
 def trim_control(c: Column) -> Column:
     """Remove characters up to U+0020 from both ends (Java's String.trim)."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def classify(lines: DataFrame, line: str = "line", domain=(1, 10)) -> DataFrame:
@@ -63,10 +65,10 @@ def classify(lines: DataFrame, line: str = "line", domain=(1, 10)) -> DataFrame:
     parts = F.split(raw, "\t", 3)
     s1 = lines.select("*", F.get(parts, 0).alias("_f0"), F.get(parts, 1).alias("_f1"))
     s2 = s1.select("*", trim_control(F.col("_f1")).alias("_t"),
-                   F.coalesce(raw.rlike(r"^[\x00-\x20]*$"), F.lit(True)).alias("_blank"))
+                   F.coalesce(raw.rlike(r"^[\x00-\x20]*\z"), F.lit(True)).alias("_blank"))
+    cut = F.regexp_replace("_t", _LONG_FRACTION, "$1")
     s3 = s2.select("*", F.col("_t").rlike(DECIMAL_PATTERN).alias("_num"),
-                   F.coalesce(F.round(F.col("_t").try_cast(_CLASS_TYPE), 0),
-                              F.round(F.col("_t").try_cast(RATING_TYPE), 0)).alias("_r"))
+                   F.coalesce(F.round(cut.try_cast(_CLASS_TYPE), 0), F.round(cut.try_cast(RATING_TYPE), 0)).alias("_r"))
     in_range = F.col("_r").isNotNull() & (F.col("_r") >= lo) & (F.col("_r") <= hi)
     reason = (F.when(F.col("_blank"), F.lit("blank"))
               .when(F.col("_f1").isNull(), F.lit("no_rating"))
@@ -96,12 +98,12 @@ def parse_rating_lines(lines: DataFrame, on_malformed: str = "fail", header: boo
     By default the job fails at the first malformed line, so that bad
     input is never silently dropped; ``on_malformed='drop'`` leaves malformed lines out (see
     :func:`quarantine` for what was left out).  ``header=True`` skips line 1 of
-    every file.
+    every file and, where lines have no number, those that read like the header.
     """
     if on_malformed not in ("fail", "drop"):
         raise ValueError("on_malformed must be 'fail' or 'drop'")
     if header:
-        lines = lines.where(F.col("line_no") != 1)
+        lines = lines.where(F.when(F.col("line_no").isNull(), F.rtrim("line") != HEADER).otherwise(F.col("line_no") != 1))
     c = classify(lines)
     cols = ("file_name", "line_no", "key", "rating", "cls")
     if on_malformed == "drop":

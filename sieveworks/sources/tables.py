@@ -34,11 +34,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def orders_as_ratings(orders: DataFrame) -> DataFrame:
-    """Read orders as rated titles: key 'tt' + 7-digit order key, rating 1.0..10.0.
+    """Read orders as rated titles: key 'tt' + order key padded to 7 digits, rating 1.0..10.0.
 
     rating = (10 + floor(o_totalprice) mod 91) / 10 with one decimal, so keys
     are unique and ratings include .5 ties.
     """
     rating = ((F.lit(10) + F.pmod(F.floor("o_totalprice").cast("bigint"), F.lit(91))) / 10.0).cast("decimal(3,1)")
-    return orders.select(F.concat(F.lit("tt"), F.lpad(F.col("o_orderkey").cast("string"), 7, "0")).alias("key"),
+    number = F.col("o_orderkey").cast("string")
+    padded = F.when(F.length(number) < 7, F.lpad(number, 7, "0")).otherwise(number)  # lpad alone would cut longer keys
+    return orders.select(F.concat(F.lit("tt"), padded).alias("key"),
                          rating.alias("rating"))

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sieveworks.functions.hashing import bit_mask, digest, position, word_index
 from sieveworks.operators.bank import Bank, DEFAULT_BROADCAST_BYTES, profile
 from sieveworks.operators.probe import _filter_side, _hit, choose, might_contain
-from sieveworks.operators.build import DIGEST, check_murmur_size, with_digest
+from sieveworks.operators.build import DIGEST, with_digest
 from sieveworks.operators.sizing import RATING_DOMAIN, rating_class
 from sieveworks.sources.tables import SCHEMAS
 
@@ -146,7 +146,6 @@ def probe_changes_stream(stream: DataFrame, bank: Bank) -> DataFrame:
 def fp_monitor_stream(stream: DataFrame, bank: Bank, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Per bank filter: distinct changes of other classes probed, and how many it accepted."""
     prof = profile(bank.params)
-    check_murmur_size(prof)
     if choose(prof, "auto", limit) != "broadcast":
         raise ValueError("the monitored bank is too large to broadcast to the stream")
     s = rated_changes(distinct_changes(stream).where(F.col("title_id").isNotNull()))

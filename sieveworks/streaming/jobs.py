@@ -7,7 +7,7 @@ resumes from its checkpoint instead of starting over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sieveworks.plans.common import delivered_bank, out_dir
 from sieveworks.sources.bank_store import save_filters
@@ -65,8 +65,13 @@ def stream_probe_updates(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_fp_monitor(spark: SparkSession, base: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_fp_monitor", base)
-    agg = fs.fp_monitor_stream(fs.read_feed(spark, feed_source(base)), delivered_bank(spark, base))
-    return fs.publish_complete(agg, table, ckpt)
+    bank = delivered_bank(spark, base)
+    agg = fs.fp_monitor_stream(fs.read_feed(spark, feed_source(base)), bank)
+    seen = fs.publish_complete(agg, table, ckpt)
+    # a filter that no change has probed yet has a row too
+    return bank.params.select("cls").join(seen, "cls", "left").select(
+        "cls", F.coalesce("probes", F.lit(0)).cast("bigint").alias("probes"),
+        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"), "rate")
 
 
 def stream_watermarked_counts(spark: SparkSession, base: str) -> DataFrame:
