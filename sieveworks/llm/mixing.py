@@ -157,6 +157,7 @@ def mix(docs: DataFrame) -> DataFrame:
     """The mixed documents: each as many times as planned, with its own columns."""
     name = free_name(docs, "_plan")
     plan = plan_mix(docs).where("copies > 0").select(F.struct("source", "doc_id", "copies").alias(name))
-    planned = docs.join(plan, docs["doc_id"].eqNullSafe(F.col(name)["doc_id"]) & docs["source"].eqNullSafe(F.col(name)["source"]))
+    # Hashing the short side of the plan spares a sort of all texts.
+    planned = docs.join(plan.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(F.col(name)["doc_id"]) & docs["source"].eqNullSafe(F.col(name)["source"]))
     copies = F.explode(F.sequence(F.lit(1), F.col(name)["copies"])).alias(name)
     return planned.select(*docs.columns, copies).drop(name)
