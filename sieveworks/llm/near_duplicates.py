@@ -198,4 +198,5 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 def keep_first(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id."""
     dropped = duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+    # Hashing the short side of ids spares a sort of all texts.
+    return docs.join(dropped.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
