@@ -22,8 +22,12 @@ from sieveworks.session import small_table
 
 
 def false_positive_counts(pairs: DataFrame, params: DataFrame, keys=("cls",)) -> DataFrame:
-    """Accepted foreign rows per filter, with 0 for filters that accept none."""
-    fp = pairs.groupBy(*[f"f_{c}" for c in keys]).agg(F.count(F.lit(1)).alias("false_positives"))
+    """Accepted foreign rows per filter, with 0 for filters that accept none.
+
+    Weighted pairs count as many times as their ``_mult`` says.
+    """
+    rows = F.sum("_mult") if "_mult" in pairs.columns else F.count(F.lit(1))
+    fp = pairs.groupBy(*[f"f_{c}" for c in keys]).agg(rows.alias("false_positives"))
     fp = fp.select(*[F.col(f"f_{c}").alias(c) for c in keys], "false_positives")
     return (params.select(*keys).join(F.broadcast(fp), list(keys), "left")
             .select(*keys, F.coalesce("false_positives", F.lit(0)).cast("bigint").alias("false_positives")))
@@ -44,9 +48,9 @@ def prepare_bank(rows: DataFrame, p: float, family: str, domain=None, counts: Da
         counts = class_counts(rows, "cls", domain)
     got, params = small_table(size_filters(counts, p, family))
     if got is not None:
-        prof = dataclasses.replace(profile_of_rows(got), rows_total=total_of_rows(got))
+        prof = dataclasses.replace(profile_of_rows(got), rows_total=total_of_rows(got), family=family)
     else:
-        prof = dataclasses.replace(profile(params), rows_total=total_rows(params))
+        prof = dataclasses.replace(profile(params), rows_total=total_rows(params), family=family)
     return params, prof
 
 
@@ -66,7 +70,7 @@ def fp_report(rows: DataFrame, p: float = 0.01, family: str = "murmur3", domain=
     total = prof.rows_total
     dig = with_digest(kr, prof.family, prof.k_max).select("cls", "_digest")
     words = build_words(dig, params, prof)
-    pairs = foreign_pairs(dig, Bank(params, words), prof, strategy=strategy)
+    pairs = foreign_pairs(dig, Bank(params, words), prof, strategy=strategy, weighted=True)
     fp = false_positive_counts(pairs, params)
     return (params.join(F.broadcast(fp), "cls")
             .select("cls", "n", "m", "k", "false_positives",

@@ -14,7 +14,8 @@ Two strategies, which give the same answers:
     multiplicity (a map-side partial aggregate, so a hot key costs one row per
     task), each probe's positions are exploded and joined to the ``words``
     table on (filter, word_idx), and a probe is accepted when all k of its
-    positions hit.  Accepted probes are expanded back to their multiplicity.
+    positions hit.  Counts add up the multiplicities; only pairs are expanded
+    back to them.
 
 Evaluating every row against every foreign filter costs rows x filters
 either way; it suits tens of filters, not millions.
@@ -52,7 +53,8 @@ def _hit(prof: Profile, prefix: str = "f_"):
 
 
 def accepted_pairs(digested: DataFrame, bank: Bank, prof: Profile, keys=("cls",),
-                   where=None, strategy: str = "auto", limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                   where=None, strategy: str = "auto", limit: int = DEFAULT_BROADCAST_BYTES,
+                   weighted: bool = False) -> DataFrame:
     """Pairs of (row, filter) where the filter accepts the row's key.
 
     ``digested`` carries a digest column made with this bank's family and
@@ -60,7 +62,8 @@ def accepted_pairs(digested: DataFrame, bank: Bank, prof: Profile, keys=("cls",)
     the filter's key columns prefixed ``f_``.  ``where(row_cols, filter_cols)``
     is an optional extra pairing condition written first, before any bit
     test -- e.g. ``cls != f_cls`` for foreign filters.  Repeated rows give
-    repeated pairs.
+    repeated pairs, or with ``weighted`` pairs that say in ``_mult`` how many
+    rows they stand for, which is all that counting needs.
     """
     how = choose(prof, strategy, limit)
     row_cols = [c for c in digested.columns if c != DIGEST]
@@ -69,8 +72,10 @@ def accepted_pairs(digested: DataFrame, bank: Bank, prof: Profile, keys=("cls",)
         cond = _hit(prof)
         if where is not None:
             cond = where & cond
-        return digested.join(side, cond).select(*row_cols, *[f"f_{c}" for c in keys])
-    return _shuffle_pairs(digested, bank, prof, keys, where, row_cols)
+        weight = [F.lit(1).cast("bigint").alias("_mult")] if weighted else []
+        return digested.join(side, cond).select(*row_cols, *[f"f_{c}" for c in keys], *weight)
+    found = _shuffle_pairs(digested, bank, prof, keys, where, row_cols)
+    return found if weighted else _repeated(found, [*row_cols, *[f"f_{c}" for c in keys]])
 
 
 def _shuffle_pairs(digested, bank, prof, keys, where, row_cols):
@@ -102,18 +107,22 @@ def _shuffle_pairs(digested, bank, prof, keys, where, row_cols):
                  .join(words, [*fkeys, "_w"])
                  .where(F.getbit(F.col("_word"), F.col("_b")) == 1)
                  .select(*cols))
-    # repeats come back in two steps, so that a very frequent key is never one long array
+    return alive.select(*row_cols, *fkeys, "_mult")
+
+
+def _repeated(pairs: DataFrame, cols) -> DataFrame:
+    """Each pair ``_mult`` times, in two steps, so that a very frequent key is never one long array."""
     first = F.explode(F.sequence(F.lit(0), F.shiftright(F.col("_mult") - 1, 12)))
-    steps = alive.select(*row_cols, *fkeys, "_mult", first.alias("_step")).repartition(*row_cols, *fkeys, "_step")
+    steps = pairs.select(*cols, "_mult", first.alias("_step")).repartition(*cols, "_step")
     left = F.least(F.col("_mult") - F.shiftleft(F.col("_step"), 12), F.lit(4096)).cast("int")
-    return steps.select(*row_cols, *fkeys, F.explode(F.array_repeat(F.lit(1), left)).alias("_one")).drop("_one")
+    return steps.select(*cols, F.explode(F.array_repeat(F.lit(1), left)).alias("_one")).drop("_one")
 
 
 def foreign_pairs(digested: DataFrame, bank: Bank, prof: Profile, keys=("cls",), strategy: str = "auto",
-                  limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                  limit: int = DEFAULT_BROADCAST_BYTES, weighted: bool = False) -> DataFrame:
     """Accepted pairs of a row and a filter of another class (``cls != f_cls``)."""
     return accepted_pairs(digested, bank, prof, keys, where=F.col("cls") != F.col("f_cls"),
-                          strategy=strategy, limit=limit)
+                          strategy=strategy, limit=limit, weighted=weighted)
 
 
 def might_contain(df: DataFrame, bank: Bank, key: str = "key", cls: str = "cls",

@@ -286,7 +286,7 @@ def probe_stage(rows: DataFrame, filters_path: str, results_path: str, strategy:
     bank = load_filters(spark, filters_path)
     prof = profile(bank.params)
     dig = with_digest(keyed_rows(rows, "key", "cls"), prof.family, prof.k_max).select("cls", "_digest")
-    fp = false_positive_counts(foreign_pairs(dig, bank, prof, strategy=strategy), bank.params)
+    fp = false_positive_counts(foreign_pairs(dig, bank, prof, strategy=strategy, weighted=True), bank.params)
     write_tsv(fp.orderBy("cls"), results_path)
     return read_counts_tsv(spark, results_path, value="false_positives", domain=RATING_DOMAIN)
 
