@@ -314,6 +314,12 @@ def count_job(lines: DataFrame, counts_path: str, filters_path: str, results_pat
     return bank.params.join(fp, "cls").select("cls", "n", "m", "k", "false_positives")
 
 
+def count_job_over_files(spark: SparkSession, input_path: str, counts_path: str, filters_path: str,
+                         results_path: str) -> DataFrame:
+    """The count job over a folder of tab-separated export files, read as text; see :func:`count_job`."""
+    return count_job(rl.read_rating_text(spark, input_path), counts_path, filters_path, results_path)
+
+
 def count_job_paths(spark: SparkSession, job: str, base: str) -> dict:
     d = out_dir(spark, job, base)
     return {"counts_path": f"{d}/counts", "filters_path": f"{d}/filters", "results_path": f"{d}/results",

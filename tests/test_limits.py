@@ -8,6 +8,7 @@ from sieveworks.operators.bank import Bank
 from sieveworks.operators.build import merge_filters
 from sieveworks.operators.inspect import describe_filters, filter_bits
 from sieveworks.operators.positions import chain_positions
+from sieveworks.plans import exports
 from sieveworks.sources.rating_lines import HEADER, classify, parse_rating_lines
 from sieveworks.sources.tables import orders_as_ratings
 
@@ -50,3 +51,11 @@ def test_negative_words_hold_no_bits(spark):
     words = bank.words.union(spark.createDataFrame([(1, -1, 1)], "cls int, word_idx long, word long"))
     assert [r.bit for r in filter_bits(Bank(bank.params, words)).collect()] == [0]
     assert describe_filters(bank.params, words).first().bits_set == 1
+
+
+def test_count_job_reads_a_folder_of_export_files(spark, scratch):
+    lines = ["title_id\trating\tvotes", *(f"tt{i}\t{1 + i % 9}.2\t5" for i in range(60)), "tt1\tn/a"]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(scratch + "/exports")
+    report = exports.count_job_over_files(spark, scratch + "/exports", *(f"{scratch}/{d}" for d in ("counts", "filters", "results")))
+    assert {r.cls: r.n for r in report.collect()} == {c: sum(1 + i % 9 == c for i in range(60)) for c in range(1, 11)}
+    assert spark.read.parquet(scratch + "/results_quarantine").count() == 2
