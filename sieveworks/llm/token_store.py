@@ -16,13 +16,13 @@ documents in order: their ids and ends, and one coded block (``codes``):
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,14 +33,16 @@ BLOCK_BITS = 512
 # A segment ends with the document that takes it to this many tokens.
 SEGMENT_TOKENS = 1 << 18
 
-# Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+# Bytes of distinct words (about 14 each) a worker remembers before it starts afresh.
+REMEMBERED_BYTES = 32 << 20
+
+# New words that the library encodes in one call.
+JOINED_WORDS = 200
 
 SEGMENT_SCHEMA = (
     "part int, segment int, start_in_part long, n_tokens long, "
     "doc_ids array<bigint>, doc_ends array<bigint>, codes binary"
 )
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 # ------------------------------------------------------------------ the code
@@ -101,23 +103,52 @@ class Codes:
 
 # ------------------------------------------------------------------ writing
 
-class _Words(dict):
-    """Packed ids of texts, each distinct word of which the library encodes once per worker."""
+class _Words:
+    """Encodes texts; each distinct word goes to the library once and is then remembered.
+
+    The ids of word ``i`` of ``known`` lie in ``ids`` from ``starts[i]`` to ``starts[i + 1]``.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        rows = [WORDS.findall(t or "") for t in texts]
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        new = list(set().union(*rows).difference(self))
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[word] = np.array(code.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, row)) for row in rows]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.string())
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _rows(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words in ``known``, after encoding those that are new."""
+        found = pc.index_in(words, self.known)
+        new = words.filter(found.is_null())
+        if self.known.nbytes + new.nbytes > REMEMBERED_BYTES:
+            self._forget()
+            found, new = pa.nulls(len(words), pa.int32()), words
+        rows = found.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        rows[rows < 0] = len(self.known) + np.arange(len(new))
+        ids, counts = [self.ids], [np.diff(self.starts)]
+        for at in range(0, len(new), JOINED_WORDS):
+            some = new.slice(at, JOINED_WORDS).to_pylist()
+            code = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            begins = np.cumsum([0] + [len(w) + 1 for w in some[:-1]])
+            of_word = np.searchsorted(begins, [begin for begin, _ in code.offsets], "right") - 1
+            ids.append(np.array(code.ids, np.uint32))
+            counts.append(np.bincount(of_word, minlength=len(some)))
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids, self.starts = np.concatenate(ids), np.cumsum(np.concatenate([[0], *counts]))
+        return rows
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; null is empty."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        row = self._rows(words.dictionary)[words.indices.to_numpy()]
+        starts, counts = self.starts[row], self.starts[row + 1] - self.starts[row]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        ids = self.ids[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum(pc.list_value_length(split).to_numpy())])[:-1]
 
 
 @lru_cache(2)
@@ -125,52 +156,47 @@ def _words(path: str) -> _Words:
     return _Words(path)
 
 
-# Texts encoded together.
-GROUP_TEXTS = 500
-
-
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode documents and write their ids to a new store in ascending ``doc_id`` order.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null
     text is empty, and every document ends with ``end_id``.  Null ids come
-    first; rows that share an id are ordered by text.  The vocabulary must
+    first; rows that share an id are ordered by a hash of their text, then the text.  The vocabulary must
     drop white space, so that words can be encoded one by one, and its file
     must be readable on every executor.
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        end = np.uint32(end_id).tobytes()
+        end = np.array([end_id], np.uint32)
         words = _words(tokenizer)
         segment = start = size = 0
         doc_ids: list[int | None] = []
-        ids: list[bytes] = []
+        ids: list[np.ndarray] = []
 
         def row() -> pa.RecordBatch:
-            ends = np.cumsum([len(b) // 4 for b in ids]).tolist()
-            codes = pack(np.frombuffer(b"".join(ids), "<u4"))
+            ends = np.cumsum([len(some) + 1 for some in ids]).tolist()
+            codes = pack(np.concatenate([part for some in ids for part in (some, end)]))
             values = (part, segment, start, size, doc_ids, ends, codes)
             types = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             names = ("part", "segment", "start_in_part", "n_tokens", "doc_ids", "doc_ends", "codes")
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names)
 
         for batch in batches:
-            for at in range(0, len(batch), GROUP_TEXTS):
-                some = batch.slice(at, GROUP_TEXTS)
-                for doc_id, packed in zip(some["doc_id"].to_pylist(), words.encode(some["text"].to_pylist())):
-                    doc_ids.append(doc_id)
-                    ids.append(packed + end)
-                    size += len(packed) // 4 + 1
-                    if size >= SEGMENT_TOKENS:
-                        yield row()
-                        segment, start, size, doc_ids, ids = segment + 1, start + size, 0, [], []
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"])):
+                doc_ids.append(doc_id)
+                ids.append(found)
+                size += len(found) + 1
+                if size >= SEGMENT_TOKENS:
+                    yield row()
+                    segment, start, size, doc_ids, ids = segment + 1, start + size, 0, [], []
         if ids:
             yield row()
 
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-     .repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path))
+    # Ranges are cut by the hash, so that no whole texts are sampled to find their borders.
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"), "text")
+     .repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash", "text")
+     .select("doc_id", "text").mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path))
 
 
 # ------------------------------------------------------------------ reading
@@ -178,13 +204,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
     """Segments of a store with ``start``: the number of ids before each.
 
-    The running total is taken over one row per written part, not per document.
+    The running total is taken over one row per written part, not per document;
+    there are as many parts as the writing job had tasks, so they are broadcast
+    and the coded blocks stay where they are read.
     """
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
-    return segments.join(parts, "part").withColumn("start", F.col("part_start") + F.col("start_in_part"))
+    return segments.join(F.broadcast(parts), "part").withColumn("start", F.col("part_start") + F.col("start_in_part"))
 
 
 def document_checksums(segments: DataFrame) -> DataFrame:
@@ -217,9 +245,12 @@ def tokens_at(segments: DataFrame, positions: DataFrame) -> DataFrame:
         opened = (Codes(b.as_py()) for b in blocks)
         return pa.array([[codes[i] for i in w.as_py()] for codes, w in zip(opened, wanted)], pa.list_(pa.int64()))
 
-    spans = segments.select("part", "segment", "start", (F.col("start") + F.col("n_tokens")).alias("end"))
-    asked = (positions.select("position").distinct()
-             .join(F.broadcast(spans), (F.col("position") >= F.col("start")) & (F.col("position") < F.col("end")))
+    # Both sides meet on stretches of the length of a segment.
+    end = F.col("start") + F.col("n_tokens")
+    stretches = F.sequence(F.expr(f"start div {SEGMENT_TOKENS}"), F.expr(f"(start + n_tokens - 1) div {SEGMENT_TOKENS}"))
+    spans = segments.select("part", "segment", "start", end.alias("end"), F.explode(stretches).alias("stretch"))
+    asked = (positions.select("position", F.expr(f"position div {SEGMENT_TOKENS}").alias("stretch")).distinct()
+             .join(spans, "stretch").where((F.col("position") >= F.col("start")) & (F.col("position") < F.col("end")))
              .groupBy("part", "segment").agg(F.collect_list("position").alias("positions")))
     found = asked.join(segments.select("part", "segment", "start", "codes"), ["part", "segment"])
     inner = F.transform("positions", lambda p: p - F.col("start"))
