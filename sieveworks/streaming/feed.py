@@ -17,13 +17,16 @@ a bit twice changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sieveworks.functions.hashing import bit_mask, digest, position, word_index
 from sieveworks.operators.bank import Bank, DEFAULT_BROADCAST_BYTES, profile
-from sieveworks.operators.probe import _filter_side, _hit, choose, might_contain
 from sieveworks.operators.build import DIGEST, with_digest
+from sieveworks.operators.evaluate import false_positive_counts
+from sieveworks.operators.probe import foreign_pairs, might_contain
 from sieveworks.operators.sizing import RATING_DOMAIN, rating_class
 from sieveworks.sources.tables import SCHEMAS
 
@@ -133,30 +136,43 @@ def fixed_bank_words_stream(stream: DataFrame, m: int, k: int, family: str = "mu
             .groupBy("cls", "word_idx").agg(F.bit_or("mask").alias("word")))
 
 
-def probe_changes_stream(stream: DataFrame, bank: Bank) -> DataFrame:
-    """Each distinct change with a title and a rating, flagged when the filter of its class may hold the title."""
+def probe_changes(stream: DataFrame, bank: Bank, table: str, checkpoint: str,
+                  limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Flag each distinct change with a title and a rating when the filter of its class may hold the title.
+
+    Batches are probed like tables, so the bank may be of any size: above
+    ``limit`` bytes it is joined instead of broadcast.  Flags are appended to
+    ``table``, each change once.
+    """
     prof = profile(bank.params)
-    if choose(prof, "auto") != "broadcast":
-        raise ValueError("the bank is too large to broadcast to the stream")
     s = distinct_changes(stream).where(F.col("title_id").isNotNull() & F.col("average_rating").isNotNull())
     s = s.select("update_id", "title_id", rating_class("average_rating").alias("cls"))
-    return might_contain(s, bank, key="title_id", cls="cls", strategy="broadcast", prof=prof)
+    log_batches(s, table, checkpoint, lambda batch: might_contain(batch, bank, key="title_id", prof=prof, limit=limit))
+    return stream.sparkSession.read.parquet(table).drop("batch_id")
 
 
-def fp_monitor_stream(stream: DataFrame, bank: Bank, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Per bank filter: distinct changes of other classes probed, and how many it accepted."""
+def monitor_false_positives(stream: DataFrame, bank: Bank, table: str, checkpoint: str,
+                            limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Per bank filter: distinct changes of other classes probed, how many it accepted, and their share.
+
+    ``table`` gets one row per filter and batch; the result adds them up.  A
+    filter that no change has probed has a row with zeros and a NULL rate.
+    """
     prof = profile(bank.params)
-    if choose(prof, "auto", limit) != "broadcast":
-        raise ValueError("the monitored bank is too large to broadcast to the stream")
-    s = rated_changes(distinct_changes(stream).where(F.col("title_id").isNotNull()))
-    dig = with_digest(s.select("title_id", "cls"), prof.family, prof.k_max, "title_id")
-    side = F.broadcast(_filter_side(bank, ("cls",)))
-    pairs = dig.join(side, F.col("cls") != F.col("f_cls"))
-    return (pairs.select("f_cls", _hit(prof).alias("hit")).groupBy("f_cls")
-            .agg(F.count(F.lit(1)).alias("probes"), F.sum(F.when(F.col("hit"), 1).otherwise(0)).alias("accepted"))
-            .select(F.col("f_cls").alias("cls"), F.col("probes").cast("bigint").alias("probes"),
-                    F.col("accepted").cast("bigint").alias("accepted"),
-                    F.try_divide(F.col("accepted").cast("double"), F.col("probes").cast("double")).alias("rate")))
+
+    def count(batch: DataFrame) -> DataFrame:
+        dig = with_digest(batch, prof.family, prof.k_max, "title_id").select("cls", DIGEST)
+        accepted = false_positive_counts(foreign_pairs(dig, bank, prof, limit=limit, weighted=True), bank.params)
+        own = batch.groupBy("cls").agg(F.count(F.lit(1)).alias("own"))
+        return accepted.join(own, "cls", "left").select(
+            "cls", (F.lit(batch.count()) - F.coalesce("own", F.lit(0))).cast("bigint").alias("probes"),
+            F.col("false_positives").alias("accepted"))
+
+    changes = rated_changes(distinct_changes(stream).where(F.col("title_id").isNotNull())).select("title_id", "cls")
+    log_batches(changes, table, checkpoint, count)
+    return (stream.sparkSession.read.parquet(table).groupBy("cls")
+            .agg(F.sum("probes").alias("probes"), F.sum("accepted").alias("accepted"))
+            .select("*", F.try_divide(F.col("accepted").cast("double"), F.col("probes").cast("double")).alias("rate")))
 
 
 # ---------------------------------------------------------------- sinks
@@ -173,20 +189,68 @@ def append_exactly_once(rows: DataFrame, table: str, checkpoint: str) -> DataFra
     return rows.sparkSession.read.parquet(table)
 
 
-def publish_updates(agg: DataFrame, table: str, checkpoint: str, keys) -> DataFrame:
-    """Run an update-mode aggregate whose batches log their changed rows under ``table``.
+def log_batches(rows: DataFrame, table: str, checkpoint: str, step: Callable[[DataFrame], DataFrame] | None = None,
+                mode: str = "append") -> None:
+    """Write each batch, or what ``step`` makes of it, to its own ``batch_id`` folder under ``table``.
 
-    Each batch writes its changed rows to its own ``batch_id`` folder
-    (rewritten if the batch is replayed), and the table reads as the newest
-    row per key, so only changed keys are written per batch.
+    A replayed batch rewrites its folder, so every row lands once across
+    restarts.  A batch is kept while ``step`` reads it more than once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        if step:
+            batch.persist()
+        (step(batch) if step else batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        if step:
+            batch.unpersist()
+
+    run_available(rows.writeStream.outputMode(mode).foreachBatch(write), checkpoint)
+
 
-    run_available(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+def publish_updates(agg: DataFrame, table: str, checkpoint: str, keys) -> DataFrame:
+    """Run an update-mode aggregate whose batches log their changed rows under ``table``.
+
+    The table reads as the newest row per key, so only changed keys are
+    written per batch.
+    """
+    log_batches(agg, table, checkpoint, mode="update")
     return latest_rows(agg.sparkSession, table, keys)
 
 
+UPSERT_BUCKETS = 64
+
+
+def upsert(agg: DataFrame, table: str, checkpoint: str, key: str, buckets: int = UPSERT_BUCKETS) -> DataFrame:
+    """Merge the changed rows of an aggregate into ``table`` by ``key`` after each batch.
+
+    Keys are hashed to buckets.  A batch rewrites only the buckets it touches,
+    as new versions under its own ``batch_id``, and the table reads as the
+    newest version of each bucket: no key is ever seen twice, and a batch that
+    stops midway harms no earlier version.
+    """
+    spark = agg.sparkSession
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in agg.schema) + ", batch_id bigint, bucket int"
+
+    def current(session: SparkSession, before: int | None = None) -> DataFrame:
+        versions = session.read.schema(schema).parquet(table)
+        if before is not None:
+            versions = versions.where(F.col("batch_id") < before)
+        newest = versions.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+        return versions.join(F.broadcast(newest), ["bucket", "batch_id"]).select(*agg.columns, "bucket")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
+        merged = new
+        if batch_id:
+            touched = F.broadcast(new.select("bucket").distinct())
+            kept = current(batch.sparkSession, batch_id).join(touched, "bucket", "left_semi").join(new, key, "left_anti")
+            merged = new.unionByName(kept)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/batch_id={batch_id}")
+        new.unpersist()
+
+    run_available(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    return current(spark).drop("bucket")
+
+
 def latest_rows(spark: SparkSession, table: str, keys) -> DataFrame:
     log = spark.read.parquet(table)
     cols = [c for c in log.columns if c not in (*keys, "batch_id")]

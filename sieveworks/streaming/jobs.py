@@ -49,7 +49,7 @@ def stream_late_update_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_latest_rating_upsert(spark: SparkSession, base: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_latest_rating_upsert", base)
-    return fs.publish_complete(fs.latest_rating_stream(fs.read_feed(spark, feed_source(base))), table, ckpt)
+    return fs.upsert(fs.latest_rating_stream(fs.read_feed(spark, feed_source(base))), table, ckpt, "title_id")
 
 
 def stream_dedup_updates(spark: SparkSession, base: str) -> DataFrame:
@@ -59,19 +59,12 @@ def stream_dedup_updates(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_probe_updates(spark: SparkSession, base: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_probe_updates", base)
-    rows = fs.probe_changes_stream(fs.read_feed(spark, feed_source(base)), delivered_bank(spark, base))
-    return fs.append_exactly_once(rows, table, ckpt)
+    return fs.probe_changes(fs.read_feed(spark, feed_source(base)), delivered_bank(spark, base), table, ckpt)
 
 
 def stream_fp_monitor(spark: SparkSession, base: str) -> DataFrame:
     table, ckpt = _paths(spark, "stream_fp_monitor", base)
-    bank = delivered_bank(spark, base)
-    agg = fs.fp_monitor_stream(fs.read_feed(spark, feed_source(base)), bank)
-    seen = fs.publish_complete(agg, table, ckpt)
-    # a filter that no change has probed yet has a row too
-    return bank.params.select("cls").join(seen, "cls", "left").select(
-        "cls", F.coalesce("probes", F.lit(0)).cast("bigint").alias("probes"),
-        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"), "rate")
+    return fs.monitor_false_positives(fs.read_feed(spark, feed_source(base)), delivered_bank(spark, base), table, ckpt)
 
 
 def stream_watermarked_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
-from sieveworks.operators.bank import Bank
+from sieveworks.operators.bank import Bank, DEFAULT_BROADCAST_BYTES
 from sieveworks.operators.build import build_words, keyed_rows, with_digest
 from sieveworks.operators.bank import profile
 from sieveworks.operators.probe import might_contain
 from sieveworks.operators.snapshot import feed_class_rows
-from sieveworks.operators.sizing import class_counts, size_filters
+from sieveworks.operators.sizing import class_counts, rating_class, size_filters
 from sieveworks.sources.tables import SCHEMAS
 from sieveworks.streaming import feed as fs
 
@@ -68,7 +69,6 @@ def test_class_counts_resume_after_restart(spark, scratch):
 
 
 def feed_rows_with_class(df):
-    from sieveworks.operators.sizing import rating_class
     return (df.where(F.col("average_rating").isNotNull()).withColumn("cls", rating_class("average_rating"))
             .where(F.col("cls").between(1, 10)))
 
@@ -86,10 +86,10 @@ def test_dedup_appends_each_update_once(spark, scratch):
 
 def test_latest_rating_and_late_counts_match_batch(spark, scratch):
     land = os.path.join(scratch, "feed")
-    _land(spark, land, 0)
-    _land(spark, land, 1)
-    latest = fs.publish_complete(fs.latest_rating_stream(fs.read_feed(spark, land + "/*", 1)),
-                                 os.path.join(scratch, "latest"), os.path.join(scratch, "c1"))
+    for i in range(2):  # the second run resumes from the first one's checkpoint
+        _land(spark, land, i)
+        latest = fs.upsert(fs.latest_rating_stream(fs.read_feed(spark, land + "/*", 1)),
+                           os.path.join(scratch, "latest"), os.path.join(scratch, "c1"), "title_id", buckets=4)
     rows = _all(spark, 2).collect()
     want = {}
     for r in rows:
@@ -98,6 +98,7 @@ def test_latest_rating_and_late_counts_match_batch(spark, scratch):
             if cur is None or (r.event_time, r.update_id) > (cur.event_time, cur.update_id):
                 want[r.title_id] = r
     got = {r.title_id: r.update_id for r in latest.collect()}
+    assert latest.count() == len(got)
     assert got == {t: r.update_id for t, r in want.items()}
     late = fs.publish_complete(fs.late_update_counts_stream(fs.read_feed(spark, land + "/*", 1)),
                                os.path.join(scratch, "late"), os.path.join(scratch, "c2"))
@@ -122,22 +123,32 @@ def test_stream_built_filters_equal_batch_build(spark, scratch):
     assert sorted(out.collect()) == sorted(batch.collect())
 
 
-def test_probe_stream_matches_batch_probe(spark, scratch):
+@pytest.mark.parametrize("limit", [0, DEFAULT_BROADCAST_BYTES])
+def test_probe_streams_match_batch_probe(spark, scratch, limit):
+    """Banks above and below the broadcast limit give the same flags and counts, over two runs."""
     land = os.path.join(scratch, "feed")
-    _land(spark, land, 0)
-    rows = feed_class_rows(_all(spark, 1))
+    rows = feed_class_rows(_all(spark, 1)).where("cls < 9")
     params = size_filters(class_counts(rows, "cls"), 0.2)
     bank = Bank(params, build_words(with_digest(keyed_rows(rows, "key", "cls"), "murmur3", 7), params,
                                     profile(params)))
-    out = fs.append_exactly_once(fs.probe_changes_stream(fs.read_feed(spark, land + "/*"), bank),
-                                 os.path.join(scratch, "probe"), os.path.join(scratch, "ckpt"))
-    got = sorted((r.update_id, r.hit) for r in out.collect())
-    feed = _all(spark, 1).dropDuplicates(["update_id"]).where("title_id is not null and average_rating is not null")
-    from sieveworks.operators.sizing import rating_class
-    want = might_contain(feed.select("update_id", "title_id", rating_class("average_rating").alias("cls")),
-                         bank, key="title_id")
-    assert got == sorted((r.update_id, r.hit) for r in want.collect())
-    assert all(h for _, h in got if h is not None)
+    for i in range(2):
+        _land(spark, land, i)
+        out = fs.probe_changes(fs.read_feed(spark, land + "/*", 1), bank, os.path.join(scratch, "probe"),
+                               os.path.join(scratch, "c1"), limit)
+        seen = fs.monitor_false_positives(fs.read_feed(spark, land + "/*", 1), bank, os.path.join(scratch, "monitor"),
+                                          os.path.join(scratch, "c2"), limit)
+    feed = _all(spark, 2).dropDuplicates(["update_id"]).where("title_id is not null and average_rating is not null")
+    feed = feed.select("update_id", "title_id", rating_class("average_rating").alias("cls")).cache()
+    want = might_contain(feed, bank, key="title_id")
+    assert sorted((r.update_id, r.hit) for r in out.collect()) == sorted((r.update_id, r.hit) for r in want.collect())
+
+    classes = [r.cls for r in params.select("cls").collect()]
+    pairs = feed.where("cls between 1 and 10").select("title_id", F.col("cls").alias("own"),
+                                                      F.explode(F.array(*map(F.lit, classes))).alias("cls"))
+    hits = might_contain(pairs.where("own != cls"), bank, key="title_id").collect()
+    want = {c: (sum(r.cls == c for r in hits), sum(r.cls == c and r.hit for r in hits)) for c in classes}
+    assert {r.cls: (r.probes, r.accepted) for r in seen.collect()} == want
+    assert all(r.rate == r.accepted / r.probes for r in seen.collect())
 
 
 def test_watermark_drops_changes_far_behind(spark, scratch):
