@@ -189,8 +189,9 @@ def expected_vs_measured_fp(spark: SparkSession, base: str) -> DataFrame:
     """Each class filter's predicted rate from its fill, (bits_set / m)^k, beside its measured rate."""
     rows = rl.well_formed(_lines(spark, base))
     bank, prof, kr = bank_from_rows(rows, FLAGSHIP_P, "murmur3", RATING_DOMAIN)
-    words = materialize_small(bank.words)
-    bank = Bank(bank.params, words)
+    path = f"{out_dir(spark, 'expected_vs_measured_fp', base)}/bank"
+    save_filters(bank, path)
+    bank = load_filters(spark, path)
     total = total_rows(bank.params)
     dig = with_digest(kr, prof.family, prof.k_max).select("cls", "_digest")
     fp = false_positive_counts(foreign_pairs(dig, bank, prof), bank.params)

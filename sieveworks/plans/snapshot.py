@@ -110,8 +110,13 @@ def save_filters_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_filters_job(spark: SparkSession, base: str) -> DataFrame:
-    """The delivered bank's canonical words: repeats OR-ed, stray bits cleared."""
-    return delivered_bank(spark, base).words
+    """The delivered bank's canonical words: repeats OR-ed, stray bits cleared.
+
+    How many stray bits each class had is written to the job's ``cleared_bits`` table.
+    """
+    bank = delivered_bank(spark, base)
+    bank.cleared.write.mode("overwrite").parquet(f"{out_dir(spark, 'load_filters', base)}/cleared_bits")
+    return bank.words
 
 
 def filter_bits(spark: SparkSession, base: str) -> DataFrame:
