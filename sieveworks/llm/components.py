@@ -4,12 +4,27 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sieveworks.llm.storage import stored
 
 
+def local_roots(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """Smallest member of each node's component, for links between nodes 0 to n - 1."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[left], root[right])
+        new = root.copy()
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
 def components(links: DataFrame) -> DataFrame:
     """Component of every node of ``links`` (``a``, ``b``): ``node`` and ``component``, one of its nodes.
 

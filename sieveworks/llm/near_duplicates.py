@@ -13,9 +13,12 @@ equal to the weighted similarity.  Points are made in order of time, and only as
 long as they can still come first somewhere, so long texts cost little more than
 one point for each run.
 
-Signatures are cut into bands.  Documents that agree in a band are compared with
-the two extreme documents of their bucket, never with each other, and each such
-pair is verified on the full bags.
+Signatures are cut into bands, and documents that agree in a band share a bucket.
+Each is first compared with the two members of its bucket that have the most and
+the fewest companions over all bands: an original stands out among its edited
+copies in this way.  Then all members of a bucket that are not yet in one group are
+compared, block against block.  Every link is verified on the full bags; only pairs
+whose link could not change a group are left out.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sieveworks.llm.components import components
+from sieveworks.llm.components import components, local_roots
 from sieveworks.llm.storage import stored
 
 RUN_WORDS = 5
@@ -46,6 +49,11 @@ REMEMBERED_WORDS = 300_000
 # Digests of documents to verify that are sent to every task, at most (16 bytes each); more are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 
+# Size of a block of bucket members: run numbers in their bags, and so many more for each member.
+BLOCK_COST = 2_000_000
+MEMBER_COST = 1000
+OVERLAP_COLUMNS = 4096
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -155,16 +163,84 @@ def _bag_elements(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int32()))
 
 
+def overlaps(bags: pa.Array, is_left: np.ndarray) -> np.ndarray:
+    """Number of shared elements of each left bag (row) and each other bag (column)."""
+    sizes = bags.value_lengths().to_numpy()
+    place = np.where(is_left, np.cumsum(is_left), np.cumsum(~is_left)) - 1
+    place, on_left = np.repeat(place, sizes), np.repeat(is_left, sizes)
+    _, element = np.unique(bags.flatten().to_numpy(), return_inverse=True)
+    n = element.max(initial=-1) + 1
+    common = (np.bincount(element[on_left], minlength=n) > 0) & (np.bincount(element[~on_left], minlength=n) > 0)
+    column = (np.cumsum(common) - 1)[element]
+    sides = []
+    for side in (on_left, ~on_left):
+        at = np.flatnonzero(side & common[element])
+        at = at[np.argsort(column[at], kind="stable")]
+        sides.append((column[at], place[at]))
+    counts = [int(is_left.sum()), int((~is_left).sum())]
+    shared = np.zeros(counts, np.float32)
+    for start in range(0, int(common.sum()), OVERLAP_COLUMNS):
+        width = min(OVERLAP_COLUMNS, int(common.sum()) - start)
+        has = []
+        for (columns, places), count in zip(sides, counts):
+            low, high = np.searchsorted(columns, [start, start + width])
+            has.append(np.zeros((count, width), np.float32))
+            has[-1][places[low:high], columns[low:high] - start] = 1
+        shared += has[0] @ has[1].T
+    return shared
+
+
+def _meet(meeting: pa.Table) -> pa.Table:
+    """Compares the two sides of a meeting; one link per linked member, which keeps its group together."""
+    is_left = meeting["is_left"].to_numpy()
+    bags = pa.concat_arrays(meeting["bag"].chunks)
+    sizes, keys = bags.value_lengths().to_numpy(), meeting["key"].to_pylist()
+    shared = overlaps(bags, is_left)
+    linked = shared >= SIMILARITY * (sizes[is_left][:, None] + sizes[~is_left] - shared)
+    row, column = np.nonzero(linked)
+    root = local_roots(np.flatnonzero(is_left)[row], np.flatnonzero(~is_left)[column], len(keys))
+    found = [(keys[i], keys[r]) for i, r in enumerate(root) if keys[i] != keys[r]]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+
+def _links_between_groups(members: DataFrame, bag: DataFrame, links: DataFrame) -> DataFrame:
+    """Links that are missing from ``links``, among the ``members`` (``band``, ``key``) of each bucket.
+
+    The largest group of a bucket need not be compared with itself.  All other
+    members of the bucket are compared with every member.
+    """
+    of = components(links)
+    costs = bag.select("key", (F.size("bag") + MEMBER_COST).cast("long").alias("cost"))
+    placed = stored(members.join(costs, "key").join(of, F.col("key") == F.col("node"), "left")
+                    .select("band", "key", "cost", F.coalesce("component", "key").alias("component")), "near-placed")
+    parts = placed.groupBy("band", "component").agg(F.sum("cost").alias("cost"))
+    buckets = (parts.groupBy("band").agg(F.sum("cost").alias("all"), F.max(F.struct("cost", "component")).alias("main"))
+               .where(F.col("all") > F.col("main.cost"))
+               .select("band", F.col("main.component").alias("main"), F.ceil(F.col("all") / BLOCK_COST).alias("blocks"),
+                       F.ceil((F.col("all") - F.col("main.cost")) / BLOCK_COST).alias("left_blocks")))
+    block = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
+    meeting = lambda left, right, is_left: F.struct(left.alias("left"), right.alias("right"), F.lit(is_left).alias("is_left"))
+    as_right = F.transform(F.sequence(F.lit(0).cast("long"), F.col("left_blocks") - 1), lambda i: meeting(i, block("blocks"), False))
+    as_left = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: meeting(block("left_blocks"), i, True))
+    sides = F.when(F.col("component") == F.col("main"), as_right).otherwise(F.concat(as_right, as_left))
+    met = placed.join(buckets, "band").select("band", "key", F.inline(sides)).join(bag, "key")
+    return met.groupBy("band", "left", "right").applyInArrow(_meet, "a binary, b binary")
+
+
 def near_links(docs: DataFrame) -> DataFrame:
-    """Verified pairs of different texts that are near copies: digests ``a`` and ``b``.
+    """Links between different texts, digests ``a`` and ``b``, that join all near copies to groups.
 
     Texts are named by their MD5 digests; copies of a text count once.
     """
     key = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key")
     signed = docs.select("text").mapInArrow(_sign, "key binary, bands array<bigint>").dropDuplicates(["key"])
     rows = stored(signed.select("key", F.explode("bands").alias("band")), "bands")
-    buckets = rows.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    met = rows.join(buckets, "band").select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
+    sizes = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = stored(rows.join(sizes, "band"), "bucket-members")
+    companions = members.groupBy("key").agg(F.sum("members").alias("companions"))
+    rank = F.struct("companions", "key")
+    buckets = members.join(companions, "key").groupBy("band").agg(F.min(rank)["key"].alias("low"), F.max(rank)["key"].alias("high"))
+    met = members.join(buckets, "band").select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
     pairs = stored(met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "near-pairs")
 
     involved = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "near-keys")
@@ -176,7 +252,9 @@ def near_links(docs: DataFrame) -> DataFrame:
     both = (pairs.join(bag.select(F.col("key").alias("a"), F.col("bag").alias("bag_a")), "a")
             .join(bag.select(F.col("key").alias("b"), F.col("bag").alias("bag_b")), "b"))
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
-    return both.where(shared >= SIMILARITY * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b")
+    links = stored(both.where(shared >= SIMILARITY * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b"), "near-links")
+    # In a bucket of two or three, all pairs have been compared.
+    return links.union(_links_between_groups(members.where("members > 3").select("band", "key"), bag, links))
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:

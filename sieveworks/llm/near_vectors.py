@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sieveworks.llm.components import components
+from sieveworks.llm.components import components, local_roots
 from sieveworks.llm.storage import stored
 
 COSINE = 0.93
@@ -50,20 +50,6 @@ def unit_vectors(batch: pa.RecordBatch) -> Iterator[tuple[int | None, str, np.nd
             yield vec_id, f"{label}|{len(vector)}", vector / np.sqrt(vector @ vector)
 
 
-def _local_roots(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
-    """Smallest member of each node's component, for links between nodes 0 to n - 1."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[left], root[right])
-        new = root.copy()
-        np.minimum.at(new, left, low)
-        np.minimum.at(new, right, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link counts and one neighbour for the vectors of two blocks of a list."""
     for batch in batches:
@@ -88,7 +74,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 links, names = np.concatenate([linked @ other_copies, copies @ linked]), keys + other_keys
                 left, right = np.nonzero(linked)
                 right = right + len(keys)
-            root = _local_roots(left, right, len(names))
+            root = local_roots(left, right, len(names))
             some = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([names[i] for i in some], pa.binary()), pa.array(links[some].astype(np.int64)),

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -88,6 +89,36 @@ def test_near_duplicates_form_one_group(docs):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_find_their_original(spark):
+    """Made-up texts: copies that are near their original but not each other, and a text that is edited on and on."""
+    draw = random.Random(6)
+    original = words(5, 304)
+
+    def edited(text, n):
+        at = set(draw.sample(range(len(text)), n))
+        return [f"new{draw.random()}" if i in at else w for i, w in enumerate(text)]
+
+    versions = [words(6, 304)]
+    for _ in range(60):
+        versions.append(edited(versions[-1], 3))
+    texts = [original] + [edited(original, 5) for _ in range(400)] + versions
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    groups = Counter(r.group_id for r in near_duplicates.duplicate_groups(docs).collect())
+    assert groups == {0: 401, 401: 61}
+
+
+def test_members_of_a_bucket_are_all_compared(spark):
+    """Pairs of near copies in one bucket, none of them linked before."""
+    texts = [" ".join(words(i // 2, 100)) + " end" * (i % 2) for i in range(40)]
+    keys = [bytes([i]) for i in range(40)]
+    bags = near_duplicates._bag_elements(pa.array(texts)).to_pylist()
+    bag = spark.createDataFrame(list(zip(keys, bags)), "key binary, bag array<int>")
+    members = spark.createDataFrame([(7, k) for k in keys], "band long, key binary")
+    none = spark.createDataFrame([], "a binary, b binary")
+    found = near_duplicates._links_between_groups(members, bag, none).collect()
+    assert {frozenset((bytes(r.a), bytes(r.b))) for r in found} == {frozenset(keys[i : i + 2]) for i in range(0, 40, 2)}
+
+
 def test_signatures_estimate_weighted_similarity():
     base = words(3, 400)
     texts = [" ".join(base + base[:150]), " ".join(base[:350] + base[:50])]
