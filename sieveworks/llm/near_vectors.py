@@ -25,7 +25,9 @@ from sieveworks.llm.components import components, local_roots
 from sieveworks.llm.storage import stored
 
 COSINE = 0.93
-PIVOTS = 128        # a sample of the vectors; the index covers all of them
+PIVOTS = 128        # vectors from a sample; the index covers all vectors
+SAMPLED = 2048
+APART = 0.7         # pivots have a lower cosine than this to each other
 NEAREST = 8         # pivots that describe a vector
 SHARED = 2          # pivots a pair must have in common
 BLOCK_VECTORS = 1000
@@ -85,15 +87,17 @@ def index(vectors: DataFrame) -> DataFrame:
     """The comparable rows of ``vectors`` with their unit vectors and nearest pivots.
 
     Pivots are drawn by a hash of the vector, up to ``PIVOTS`` for the vectors of
-    one length.  Rarer lengths may get few or one, and are then compared in full.
+    one length.  They lie apart: many pivots in one dense cluster would be about
+    equally near to each member, and linked members would pick different ones.
+    Lengths with few pivots or one are compared in full.
     """
     comparable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
-    sample = comparable.where("label is not null").orderBy(F.xxhash64("embedding"), "vec_id").limit(4 * PIVOTS)
+    sample = comparable.where("label is not null").orderBy(F.xxhash64("embedding"), "vec_id").limit(SAMPLED)
     pivots: dict[int, list[np.ndarray]] = {}
     for batch in sample.toArrow().to_batches():
         for _, _, vector in unit_vectors(batch):
             some = pivots.setdefault(len(vector), [])
-            if len(some) < PIVOTS and not any((vector == p).all() for p in some):
+            if len(some) < PIVOTS and all(vector @ p < APART for p in some):
                 some.append(vector)
     tables = {n: np.array(p) for n, p in pivots.items()}
 

@@ -150,6 +150,18 @@ def test_vectors_against_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (60, 61, 62, 63, 65))
 
 
+def test_vectors_of_a_dense_cluster_find_each_other(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(3000, 64))
+    x[:1500] = x[0] / np.linalg.norm(x[0]) + 0.0325 * draw.normal(size=(1500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= near_vectors.COSINE).sum(1) - 1
+    table = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(x)], "vec_id long, label int, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors.linked_vectors(table).collect()}
+    assert links.sum() > 100_000
+    assert sum(found.values()) >= 0.99 * links.sum()
+
+
 def test_quality_learns_and_scores_empty_texts(spark):
     rows = [(i, " ".join(words(i, 50)) if i % 2 else "BUY!! NOW!! " * 25, i % 2) for i in range(300)] + [(300, None, None), (301, "", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
