@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from sieveworks.llm.storage import free_name, stored
 
 # A line goes when more than this share of its site's pages has it, and so many pages at least.
-BOILERPLATE_RATIO = 0.07
+# The share is small, as a site's headers and footers differ by language and section.
+BOILERPLATE_RATIO = 0.01
 LEAST_PAGES = 3
 
+# On small sites a few pages are a large share, so a line on fewer pages than these must have the larger share.
+MANY_PAGES = 10
+FEW_PAGES_RATIO = 0.07
+
 
 def _digest(text: Column) -> Column:
     """128 bits that stand for a text in counting and joining."""
@@ -40,6 +45,7 @@ def boilerplate_lines(docs: DataFrame, site: str, ratio: float = BOILERPLATE_RAT
               .where(F.col("with_line") >= least_pages))
     return (shared.join(totals, shared["site"].eqNullSafe(totals["site"]))
             .where(F.col("with_line") > ratio * F.col("pages"))
+            .where((F.col("with_line") >= MANY_PAGES) | (F.col("with_line") > FEW_PAGES_RATIO * F.col("pages")))
             .groupBy(shared["site"]).agg(F.collect_set("line").alias("boilerplate")))
 
 

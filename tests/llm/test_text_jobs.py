@@ -136,6 +136,14 @@ def test_site_lines(spark):
     assert cleaned[9] is None and cleaned[10] == "menu home about"
 
 
+def test_lines_of_a_small_section_are_boilerplate(spark):
+    """Made-up pages: a footer on 3% of a site's pages goes, a line that five pages share stays."""
+    rows = [(i, f"own line {i}" + "\nTous droits" * (i < 12) + "\nby chance" * (i >= 395), "a") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = {r.doc_id: r.text for r in site_lines.drop_boilerplate(docs).collect()}
+    assert cleaned == {i: f"own line {i}" + "\nby chance" * (i >= 395) for i in range(400)}
+
+
 def test_vectors_against_brute_force(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(60, 16))
