@@ -30,11 +30,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sieveworks.llm.components import components, local_roots
-from sieveworks.llm.storage import stored
+from sieveworks.llm.storage import free_name, stored
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
@@ -232,7 +232,7 @@ def near_links(docs: DataFrame) -> DataFrame:
 
     Texts are named by their MD5 digests; copies of a text count once.
     """
-    key = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key")
+    key = _text_key(F.col("text")).alias("key")
     signed = docs.select("text").mapInArrow(_sign, "key binary, bands array<bigint>").dropDuplicates(["key"])
     rows = stored(signed.select("key", F.explode("bands").alias("band")), "bands")
     sizes = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
@@ -257,6 +257,18 @@ def near_links(docs: DataFrame) -> DataFrame:
     return links.union(_links_between_groups(members.where("members > 3").select("band", "key"), bag, links))
 
 
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
+def _members(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` its ``doc_id``, the digest ``key`` of its text and its ``component``."""
+    of = components(near_links(docs))
+    named = docs.select("doc_id", _text_key(F.col("text")).alias("key"))
+    placed = named.join(of, named["key"] == of["node"], "left")
+    return stored(placed.select("doc_id", "key", F.coalesce("component", "key").alias("component")), "near-members")
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per document the group of copies and near copies it belongs to.
 
@@ -266,15 +278,30 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     that share an id are one document.  Similar documents need not be linked
     directly: a chain of near copies is one group.
     """
-    of = components(near_links(docs))
-    named = docs.select("doc_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("key"))
-    placed = stored(named.join(of, named["key"] == of["node"], "left").select("doc_id", F.coalesce("component", "key").alias("component")), "near-members")
+    placed = _members(docs)
     groups = placed.groupBy("component").agg(F.min("doc_id").alias("group_id"))
     return placed.join(groups, "component").select("doc_id", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id."""
-    dropped = duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    """``docs`` with one row of each group: the one with the smallest id, rows without an id last.
+
+    Rows are told apart by id and text together, so ids may be null or shared.
+    Of rows that repeat both, one stays.
+    """
+    placed = _members(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    first = placed.groupBy("component").agg(F.min(rank).alias("first"))
+    name = free_name(docs, "_row")
+    row = F.struct("doc_id", "key").alias(name)
+    dropped = placed.join(first, "component").where(~rank.eqNullSafe(F.col("first"))).select(row).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col(name)["doc_id"]) & (_text_key(docs["text"]) == F.col(name)["key"])
     # Hashing the short side of ids spares a sort of all texts.
-    return docs.join(dropped.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(F.col("_dropped")), "left_anti")
+    kept = docs.join(dropped.hint("shuffle_hash"), same, "left_anti")
+    first_rows = placed.join(first, "component").where(rank.eqNullSafe(F.col("first")))
+    repeated = stored(first_rows.groupBy("doc_id", "key").count().where("count > 1").select(row), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    one_each = (docs.join(repeated.hint("shuffle_hash"), same, "left_semi").withColumn(name, _text_key(F.col("text")))
+                .dropDuplicates(["doc_id", name]).drop(name))
+    return kept.join(repeated.hint("shuffle_hash"), same, "left_anti").union(one_each)

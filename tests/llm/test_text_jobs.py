@@ -89,6 +89,14 @@ def test_near_duplicates_form_one_group(docs):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Null, shared and repeated ids."""
+    a, b, c, d = (" ".join(words(i, 30)) for i in range(40, 44))
+    rows = [(None, a), (None, b), (5, b), (7, c), (7, b), (8, d), (8, d), (9, d)]
+    kept = near_duplicates.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, a), (5, b), (7, c), (8, d)])
+
+
 def test_edited_copies_find_their_original(spark):
     """Made-up texts: copies that are near their original but not each other, and a text that is edited on and on."""
     draw = random.Random(6)
