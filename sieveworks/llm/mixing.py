@@ -39,6 +39,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _unit(docs: DataFrame) -> Column:
+    """Tells documents without an id apart, by their text; 0 for those with one."""
+    return F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"])).otherwise(F.lit(0).cast("long"))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BUDGET,
                    cap: float = MOST_COPIES) -> DataFrame:
     """Target words per source: ``source``, ``source_size``, ``documents``, ``target``.
@@ -67,7 +72,7 @@ def settle(block: pd.DataFrame) -> pd.DataFrame:
 
     A block marked ``last`` also lands what is open.
     """
-    block = block.sort_values(["size", "doc_id"], ascending=[False, True], na_position="last").reset_index(drop=True)
+    block = block.sort_values(["size", "doc_id", "unit"], ascending=[False, True, True], na_position="last").reset_index(drop=True)
     size, share = block["size"].astype(float).tolist(), block["open"].tolist()
     n, close = len(block), 1e-9
     wanted = np.array([sum(s * p for s, p in zip(size, share)), sum(share)])
@@ -109,26 +114,27 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float
              cap: int = MOST_COPIES) -> DataFrame:
     """How often each document enters the mix.
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``.  Returns a row per pair of
-    source and id: ``copies``, and its source's ``source_size`` and ``target``
-    in words.  Rows that share source and id are taken or left together.
+    ``docs`` has ``doc_id``, ``source`` and ``text``.  Returns a row per
+    source, id and ``unit``: ``copies``, and its source's ``source_size`` and
+    ``target`` in words.  Rows that share source and id are taken or left together,
+    and rows without an id if they share source and text.
     """
-    sizes = stored(docs.select("source", "doc_id", word_count(F.col("text")).alias("size")), "document-sizes")
+    sizes = stored(docs.select("source", "doc_id", _unit(docs).alias("unit"), word_count(F.col("text")).alias("size")), "document-sizes")
     targets = stored(source_targets(sizes, weights, budget, cap), "source-targets")
-    units = sizes.groupBy("source", "doc_id").agg(F.sum("size").alias("size"))
+    units = sizes.groupBy("source", "doc_id", "unit").agg(F.sum("size").alias("size"))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     t = targets.withColumnRenamed("source", "of")
     units = units.join(t, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("ratio", ratio)
     units = units.withColumn("whole", F.floor("ratio").cast("int")).withColumn("open", F.col("ratio") - F.col("whole"))
 
-    schema = "source string, doc_id long, size long, open double, block long, last boolean"
+    schema = "source string, doc_id long, unit long, size long, open double, block long, last boolean"
     largest = targets.agg(F.max("documents")).first()[0] or 0
     blocks_of = F.ceil(F.col("documents") / BLOCK_DOCUMENTS)
     settled, level, rows = None, 0, units
     while largest:
-        rows = rows.withColumn("block", F.pmod(F.xxhash64(F.lit(level), "doc_id"), F.greatest(blocks_of, F.lit(1))))
+        rows = rows.withColumn("block", F.pmod(F.xxhash64(F.lit(level), "doc_id", "unit"), F.greatest(blocks_of, F.lit(1))))
         rows = rows.withColumn("last", blocks_of <= 1)
-        done = stored(rows.select("source", "doc_id", "size", "open", "block", "last")
+        done = stored(rows.select("source", "doc_id", "unit", "size", "open", "block", "last")
                       .groupBy("source", "block").applyInPandas(settle, schema), f"settled-{level}")
         is_open = (F.col("open") > 0) & (F.col("open") < 1)
         settled = done.where(~is_open) if settled is None else settled.union(done.where(~is_open))
@@ -140,24 +146,26 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float
         rows = left.join(counts, F.col("source").eqNullSafe(F.col("of"))).drop("of")
         level += 1
     if settled is None:
-        return units.select("source", "doc_id", F.lit(0).alias("copies"), "source_size", "target")
+        return units.select("source", "doc_id", "unit", F.lit(0).alias("copies"), "source_size", "target")
     return (settled.join(t, F.col("source").eqNullSafe(F.col("of"))).withColumn("ratio", ratio)
-            .select("source", "doc_id", (F.floor("ratio") + F.col("open")).cast("int").alias("copies"), "source_size", "target"))
+            .select("source", "doc_id", "unit", (F.floor("ratio") + F.col("open")).cast("int").alias("copies"), "source_size", "target"))
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
     """Per document, its size and the words that the mix takes of it."""
     plan = plan_mix(docs).withColumnsRenamed({"source": "of", "doc_id": "id"})
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return (sized.join(plan, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")))
+    sized = docs.select("doc_id", "source", _unit(docs).alias("of_unit"), word_count(F.col("text")).alias("size"))
+    return (sized.join(plan, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of"))
+                       & (F.col("of_unit") == F.col("unit")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """The mixed documents: each as many times as planned, with its own columns."""
     name = free_name(docs, "_plan")
-    plan = plan_mix(docs).where("copies > 0").select(F.struct("source", "doc_id", "copies").alias(name))
+    plan = plan_mix(docs).where("copies > 0").select(F.struct("source", "doc_id", "unit", "copies").alias(name))
     # Hashing the short side of the plan spares a sort of all texts.
-    planned = docs.join(plan.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(F.col(name)["doc_id"]) & docs["source"].eqNullSafe(F.col(name)["source"]))
+    planned = docs.join(plan.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(F.col(name)["doc_id"])
+                        & docs["source"].eqNullSafe(F.col(name)["source"]) & (_unit(docs) == F.col(name)["unit"]))
     copies = F.explode(F.sequence(F.lit(1), F.col(name)["copies"])).alias(name)
     return planned.select(*docs.columns, copies).drop(name)

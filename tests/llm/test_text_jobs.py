@@ -70,9 +70,15 @@ def test_mix_reaches_targets_and_keeps_columns(docs):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_documents_without_id_one_by_one(spark):
+    rows = [(None, f"text {i} of ten words a b c d e f", s) for s in "ab" for i in range(200)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.source: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 400, "b": 200}
+
+
 def test_cube_keeps_totals():
     draw = random.Random(5)
-    block = pd.DataFrame({"source": "a", "doc_id": range(1500), "size": [draw.randint(0, 900) for _ in range(1500)],
+    block = pd.DataFrame({"source": "a", "doc_id": range(1500), "unit": 0, "size": [draw.randint(0, 900) for _ in range(1500)],
                           "open": 0.3, "block": 0, "last": True})
     done = mixing.settle(block)
     assert set(done["open"]) == {0.0, 1.0}
