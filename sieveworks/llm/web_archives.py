@@ -19,6 +19,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -36,38 +37,93 @@ ARC_FIELDS = {
     "2": ("ip", "date", "mime", "status", "checksum", "location", "offset", "file", "length"),
 }
 
+# What a header line must look like to be found after damage.
+ARC_HEADERS = {
+    "1": re.compile(rb"(?m)^[a-zA-Z][\w+.-]*:[^\n]* [\da-fA-F.:]+ \d{8,14} \S+ \d+\r?\n"),
+    "2": re.compile(rb"(?m)^[a-zA-Z][\w+.-]*:[^\n]* [\da-fA-F.:]+ \d{8,14} \S+ \S+ \S+ \S+ \S+ \S+ \d+\r?\n"),
+}
+
+GZIP_START = b"\x1f\x8b\x08"
+GZIP_CHUNK = 1 << 16
+
 RECORDS_PER_FILE = 5000
 
 CONVERTED = ("serial long, record_id string, url string, date string, ip string, type string, mime string, "
              "digest string, payload_bytes long, head binary, payload binary")
 
 
-def read_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def unzipped(content: bytes) -> tuple[bytes, int]:
+    """An archive without its compression, if any, and the size of its damaged gzip members."""
+    if not content.startswith(GZIP_START):
+        return content, 0
+    parts, damaged, at = [], 0, 0
+    while 0 <= at < len(content):
+        member, fed = zlib.decompressobj(31), at
+        try:
+            while not member.eof and fed < len(content):
+                parts.append(member.decompress(content[fed : fed + GZIP_CHUNK]))
+                fed += GZIP_CHUNK
+            intact = member.eof
+        except zlib.error:
+            intact = False
+        end = min(fed, len(content)) - len(member.unused_data) if intact else at + 1
+        following = content.find(GZIP_START, end)
+        if not intact:
+            parts.append(b"\n")
+            damaged += (following if following >= 0 else len(content)) - at
+        at = following
+    return b"".join(parts), damaged
+
+
+def _arc_header(content: bytes, at: int, version: str) -> tuple[dict[str, str], int] | None:
+    """Fields of the header line at ``at`` and the start of its block, if it is one."""
+    end = content.find(b"\n", at)
+    fields = ARC_FIELDS[version]
+    values = content[at : max(end, at)].decode("utf-8", "replace").rstrip("\r").rsplit(" ", len(fields))
+    starts_line = at == 0 or content[at - 1 : at] in (b"\n", b"\r")
+    if not starts_line or len(values) != len(fields) + 1 or ":" not in values[0] or not values[-1].isdecimal():
+        return None
+    return dict(zip(("url", *fields), values)), end + 1
+
+
+def _after_breaks(content: bytes, at: int) -> int:
+    while content[at : at + 1] in (b"\n", b"\r"):
+        at += 1
+    return at
+
+
+def read_arc(content: bytes) -> Iterator[tuple[int, dict[str, str] | None, bytes]]:
     """Offset, header fields and block of each record after the version block.
 
-    Reading ends where a header line does not fit the version or its length;
-    what a truncated last record still has is returned.
+    Where no header line follows a record, reading goes on at the next line that
+    is one.  If that lies within the record, its length was wrong and it ends
+    there.  Skipped bytes come as a block without header fields.  What a truncated
+    last record still has is returned.
     """
-    at, version = 0, None
+    at = _after_breaks(content, 0)
+    first = _arc_header(content, at, "1")
+    version = content[first[1] : first[1] + 1].decode("ascii", "replace") if first else ""
+    described = version in ARC_FIELDS
+    if not described:
+        version = "2" if ARC_HEADERS["2"].search(content) else "1"
     while at < len(content):
-        if content[at : at + 1] in (b"\n", b"\r"):
-            at += 1
-            continue
-        end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)].decode("utf-8", "replace").rstrip("\r")
-        fields = ARC_FIELDS[version or "1"]
-        values = line.rsplit(" ", len(fields))
-        if end < 0 or len(values) != len(fields) + 1 or not values[-1].isdecimal():
-            return
-        header = dict(zip(("url", *fields), values))
-        block = content[end + 1 : end + 1 + int(header["length"])]
-        if version is None:
-            version = block[:1].decode("ascii", "replace")
-            if version not in ARC_FIELDS:
-                return
-        else:
-            yield at, header, block
-        at = end + 1 + int(header["length"])
+        found = _arc_header(content, at, "1" if described else version)
+        start, end = at, at
+        if found:
+            header, start = found
+            end = start + int(header["length"])
+        following = _after_breaks(content, end)
+        if not found or end > len(content) or following < len(content) and not _arc_header(content, following, version):
+            later = ARC_HEADERS[version].search(content, start)
+            following = later.start() if later else max(len(content), end)
+            end = min(end, following)
+        if found and not described:
+            yield at, header, content[start:end]
+        described = False
+        skipped = _after_breaks(content, end)
+        if skipped < following:
+            yield skipped, None, content[skipped:following]
+        at = following
 
 
 def iso_date(date: str) -> str:
@@ -106,7 +162,9 @@ def arc_records(archives: DataFrame, serial_header: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 rows, held = [], 0
-                for at, header, block in read_arc(content.as_py() or b""):
+                for at, header, block in read_arc(unzipped(content.as_py() or b"")[0]):
+                    if header is None:
+                        continue
                     head, payload = split_http(block)
                     number = serial.search(head)
                     rows.append({
@@ -125,6 +183,18 @@ def arc_records(archives: DataFrame, serial_header: str) -> DataFrame:
     return archives.select("path", "content").mapInArrow(parse, CONVERTED)
 
 
+def skipped_bytes(archives: DataFrame) -> DataFrame:
+    """Per ARC file (``path``) the bytes that belong to no readable record; damaged gzip members count as stored."""
+    def count(contents: pa.Array) -> pa.Array:
+        sizes = []
+        for content in contents:
+            plain, damaged = unzipped(content.as_py() or b"")
+            sizes.append(damaged + sum(len(block) for _, header, block in read_arc(plain) if header is None))
+        return pa.array(sizes, pa.int64())
+
+    return archives.select("path", F.arrow_udf(count, "long")("content").alias("skipped_bytes"))
+
+
 def convert_arc(archives: DataFrame, path: str, serial_header: str, least_bytes: int = 0) -> None:
     """Write ARC files as gzipped WARC files into the new folder ``path``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import os
 import random
@@ -233,3 +234,28 @@ def test_arc_versions_become_warc(spark):
     assert {n: (r.record_type, r.payload_bytes, r.refers_to) for n, r in pages.items()} == {
         3: ("response", 14, None), 4: ("response", 4, None), 5: ("revisit", 4, 4), 9: ("response", 0, None)}
     assert list(web_archives.read_warc(io.BytesIO(b""))) == []
+
+
+def test_arc_reading_goes_on_after_damage(spark):
+    """Made-up archives, damaged on purpose: a broken header line, lengths too large and too small, a broken gzip member."""
+    def record(i, length=6):
+        return f"http://a/{i} 192.0.2.1 20080430204826 text/html {length}\nbody {i}\n".encode()
+
+    start = b"filedesc://t.arc 0.0.0.0 20080430204825 text/plain 9\n1 0 test\n\n"
+
+    def read(content):
+        return [(h["url"][-1], b) for _, h, b in web_archives.read_arc(web_archives.unzipped(content)[0]) if h]
+
+    whole = [(str(i), f"body {i}".encode()) for i in range(4)]
+    parts = [start, *map(record, range(4))]
+    assert read(b"".join(parts)) == read(b"".join(map(gzip.compress, parts))) == whole
+    broken = b"".join([start, record(0), b"http://a/1 broken\nbody 1\n", record(2), record(3)])
+    assert read(broken) == [whole[0], *whole[2:]]
+    assert [u for u, _ in read(b"".join([start, record(0, 70), record(1), record(2, 3), record(3)]))] == list("0123")
+    member = bytearray(gzip.compress(record(1)))
+    member[12:20] = b"\xff" * 8
+    zipped = b"".join([*map(gzip.compress, parts[:2]), bytes(member), *map(gzip.compress, parts[3:])])
+    assert [r for r in read(zipped) if r[0] != "1"] == [whole[0], *whole[2:]]
+    files = spark.createDataFrame([("a", b"".join(parts)), ("b", broken), ("c", zipped)], "path string, content binary")
+    skipped = {r.path: r.skipped_bytes for r in web_archives.skipped_bytes(files).collect()}
+    assert skipped == {"a": 0, "b": 25, "c": len(member)}
