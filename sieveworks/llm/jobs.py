@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sieveworks.llm import bpe, lattice_model, mixing, near_duplicates, near_vectors, quality, site_lines, token_store
+from sieveworks.llm import (bpe, lattice_model, lexical_search, mixing, near_duplicates, near_vectors, pieces, quality, site_lines,
+                            token_store)
 from sieveworks.llm.storage import new_folder
 
 
@@ -15,6 +16,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_model() -> str:
+    """The piece model in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents and decode them again; digests of both."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -58,3 +64,14 @@ def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probabilities of all documents under the subword lattice model."""
     return lattice_model.score_documents(spark.read.parquet(f"{folder}/documents.parquet"), word_tokenizer(), group="lang")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut all documents into pieces with their spans and decode them again; digests of all three."""
+    return pieces.round_trip_digests(spark.read.parquet(f"{folder}/documents.parquet"), piece_model())
+
+
+def find_benchmark_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item, among all documents."""
+    index = lexical_search.build_index(spark.read.parquet(f"{folder}/documents.parquet"))
+    return lexical_search.search(index, spark.read.parquet(f"{folder}/benchmark.parquet"))
