@@ -12,10 +12,11 @@ Two strategies, which give the same answers:
 ``shuffle``
     For banks of any size.  Rows are first reduced to distinct probes with a
     multiplicity (a map-side partial aggregate, so a hot key costs one row per
-    task), each probe's positions are exploded and joined to the ``words``
-    table on (filter, word_idx), and a probe is accepted when all k of its
-    positions hit.  Counts add up the multiplicities; only pairs are expanded
-    back to them.
+    task).  Each (probe, filter) pair meets the ``words`` table on (filter,
+    word_idx) with one position at a time until few pairs are left, then with
+    all its other positions in one join.  The plan has the same few joins
+    however many hashes the filters use.  Counts add up the multiplicities;
+    only pairs are expanded back to them.
 
 Evaluating every row against every foreign filter costs rows x filters
 either way; it suits tens of filters, not millions.
@@ -31,6 +32,9 @@ from sieveworks.operators.build import DIGEST, params_side, with_digest
 
 STRATEGIES = ("auto", "broadcast", "shuffle")
 
+# Hash positions that a join probe tests one at a time before it tests all others together.
+SINGLE_ROUNDS = 4
+
 
 def choose(prof: Profile, strategy: str, limit: int = DEFAULT_BROADCAST_BYTES) -> str:
     if strategy not in STRATEGIES:
@@ -81,12 +85,11 @@ def accepted_pairs(digested: DataFrame, bank: Bank, prof: Profile, keys=("cls",)
 def _shuffle_pairs(digested, bank, prof, keys, where, row_cols):
     """Join probe: the bank is never gathered, so it may be of any size.
 
-    Rows are first reduced to distinct probes with a multiplicity.  Each
-    (probe, filter) pair then meets the ``words`` table once per hash
-    position, in rounds: round i joins only the pairs that survived rounds
-    0..i-1 on their i-th word.  With filters about half full, each round
-    drops about half the pairs that are not members, so the rows shuffled
-    total about twice the pairs instead of k times.
+    Rows are first reduced to distinct probes with a multiplicity.  The first
+    :data:`SINGLE_ROUNDS` positions are tested one after the other, each on the
+    pairs that passed the one before.  With filters about half full each round
+    drops half the pairs that are not members, so that the last join, with a row
+    for every other position of a pair, is about as large as the first.
     """
     family = prof.family
     fkeys = [f"f_{c}" for c in keys]
@@ -94,20 +97,30 @@ def _shuffle_pairs(digested, bank, prof, keys, where, row_cols):
     filters = params_side(bank.params, prof, [F.col(c).alias(f"f_{c}") for c in keys]
                           + [F.col("m").alias("f_m"), F.col("k").alias("f_k")])
     alive = probes.join(filters, where) if where is not None else probes.join(filters)
-    # partitioned once on the join keys: every round's join reuses this exchange
+    # partitioned once on the join keys: every join reuses this exchange
     words = (bank.words.select(*[F.col(c).alias(f"f_{c}") for c in keys], F.col("word_idx").alias("_w"),
                                F.col("word").alias("_word"))
              .repartition(*fkeys, "_w"))
-    cols = alive.columns
-    for i in range(prof.k_max):
+
+    def hits(pairs, i, cols):
         # a filter with fewer than i + 1 hashes re-checks its position 0, which the pair passed
         pos = F.when(F.col("f_k") > i, position(DIGEST, i, "f_m", family)).otherwise(
             position(DIGEST, 0, "f_m", family))
-        alive = (alive.withColumn("_w", word_index(pos)).withColumn("_b", bit_offset(pos))
-                 .join(words, [*fkeys, "_w"])
-                 .where(F.getbit(F.col("_word"), F.col("_b")) == 1)
-                 .select(*cols))
-    return alive.select(*row_cols, *fkeys, "_mult")
+        return (pairs.select(*cols, word_index(pos).alias("_w"), bit_offset(pos).alias("_b")).join(words, [*fkeys, "_w"])
+                .where(F.getbit(F.col("_word"), F.col("_b")) == 1).select(*cols))
+
+    for i in range(min(prof.k_max, SINGLE_ROUNDS)):
+        alive = hits(alive, i, alive.columns)
+    out = [*row_cols, *fkeys, "_mult"]
+    if prof.k_max <= SINGLE_ROUNDS:
+        return alive.select(*out)
+    # Two hashes name a digest, which is long, in the rows of its positions.
+    left = F.greatest(F.col("f_k") - SINGLE_ROUNDS, F.lit(1))
+    named = alive.select("*", F.xxhash64(DIGEST).alias("_id"), F.xxhash64(DIGEST, F.lit(1)).alias("_id2"), left.alias("_left"))
+    each = named.select("*", F.explode(F.sequence(F.lit(SINGLE_ROUNDS), F.col("_left") + SINGLE_ROUNDS - 1)).alias("_i"))
+    pair = [*out, "_id", "_id2", "_left"]
+    return (hits(each, F.col("_i"), pair).groupBy(*pair).agg(F.count(F.lit(1)).alias("_hits"))
+            .where(F.col("_hits") == F.col("_left")).select(*out))
 
 
 def _repeated(pairs: DataFrame, cols) -> DataFrame:

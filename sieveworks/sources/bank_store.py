@@ -1,8 +1,10 @@
 """Storing and loading filter banks as Parquet tables.
 
 A bank saved under ``path`` is two tables: ``path/params`` and
-``path/words``.  Words are partitioned by class, so loading a subset of
-classes prunes whole folders.  Saving replaces a bank already there.
+``path/words``.  Words are stored in the order of (cls, word_idx), so loading a
+subset of classes skips the files and row groups of the others.  Classes
+are no folders: joins on a folder column would prune it at run time, with a
+copy of the plan below each join.  Saving replaces a bank already there.
 Loading fails on a missing or unreadable bank, and on filters that cannot be
 probed (m < 1, k < 1, unknown hash family); it ORs repeated words and clears
 stray bits at or past m.
@@ -23,14 +25,12 @@ def save_filters(bank: Bank, path: str, mode: str = "overwrite") -> None:
     base = path.rstrip("/")
     bank.params.select("cls", "n", "p", "m", "k", "hash_family").coalesce(1) \
         .write.mode(mode).parquet(f"{base}/params")
-    # ranges of (cls, word_idx) per task: each task writes one stretch of one or two
-    # classes, instead of every task writing a small file into every class folder
-    words = bank.words.select("word_idx", "word", "cls").repartitionByRange("cls", "word_idx")
-    words.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("cls").parquet(f"{base}/words")
+    (bank.words.select("cls", "word_idx", "word").repartitionByRange("cls", "word_idx").sortWithinPartitions("cls", "word_idx")
+     .write.mode(mode).option("partitionOverwriteMode", "static").parquet(f"{base}/words"))
 
 
 def load_filters(spark: SparkSession, path: str, classes=None, cls_type: str = "int") -> Bank:
-    """Load a saved bank; ``classes`` restricts it to some filters (partition pruning).
+    """Load a saved bank; ``classes`` restricts it to some filters.
 
     The returned bank's words are canonical.  ``bank.cleared`` reports the
     stray bits cleared per class.

@@ -104,13 +104,14 @@ def test_purge_days_hold_every_change_of_withdrawn_titles(updates, rows):
     assert withdrawn and got == expected
 
 
-def test_large_bank_counts_every_repeat_of_a_hot_title(updates, rows, scratch):
+@pytest.mark.parametrize("p", [0.3, 1e-3, 1e-6])
+def test_large_bank_counts_every_repeat_of_a_hot_title(updates, rows, scratch, p):
     keyed = [(r[1], _class(r[2])) for r in rows if r[1] is not None and _class(r[2])]
-    bank = model_bank(keyed, 1e-3, "murmur3", RATING_DOMAIN)
+    bank = model_bank(keyed, p, "murmur3", RATING_DOMAIN)
     expected = {c: (*bank[c][:3], len(bank[c][3]) if bank[c][0] else 0,
                     sum(d != c and model_accepts(bank[c], t, "murmur3") for t, d in keyed)) for c in RATING_DOMAIN}
     source = valid_rating_rows(updates).select(F.col("title_id").alias("key"), "cls")
-    got = {r.cls: tuple(r)[1:] for r in history.large_bank_report(source, scratch + "/bank", p=1e-3).collect()}
+    got = {r.cls: tuple(r)[1:] for r in history.large_bank_report(source, scratch + "/bank", p=p).collect()}
     assert got == expected
 
 
