@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from sieveworks.operators.bank import Bank, low_mask, or_words, set_bits
+from sieveworks.operators.bank import Bank, bits_set, low_mask, or_words, set_bits
 from sieveworks.operators.sizing import sized_k, sized_m
 
 
@@ -108,3 +108,30 @@ def validate_stored_bank(params: DataFrame, words: DataFrame) -> DataFrame:
                     F.coalesce("words_past_end", z).cast("bigint").alias("words_past_end"),
                     F.coalesce("stray_bits", z).cast("bigint").alias("stray_bits"),
                     F.coalesce(sized, F.lit(False)).alias("sized_ok")))
+
+
+def class_overlap(bank: Bank) -> DataFrame:
+    """Estimated distinct keys that each two filters share and hold together, from their bits alone.
+
+    A filter with x of m bits set by k hashes holds about -(m / k) ln(1 - x / m) keys (Swamidass and
+    Baldi, 2007), and two filters of one shape united hold the keys of either.  Returns cls_a <
+    cls_b, shared and total for every two filters.  Fails if filters differ in m, k or hash family.
+    """
+    shapes = bank.params.select("m", "k", "hash_family").distinct().limit(2).collect()
+    if len(shapes) > 1:
+        raise ValueError("overlaps need filters of one size, number of hashes and hash family")
+    m, k = (shapes[0]["m"], shapes[0]["k"]) if shapes else (1, 1)
+
+    def keys(x) -> F.Column:
+        return -F.log(1 - F.least(x, F.lit(m - 1)) / F.lit(m)) * (m / k)
+
+    side = {s: bank.words.select(F.col("cls").alias(f"cls_{s}"), "word_idx", F.col("word").alias(f"word_{s}")) for s in "ab"}
+    common = (side["a"].join(side["b"], "word_idx").where("cls_a < cls_b").groupBy("cls_a", "cls_b")
+              .agg(F.sum(F.bit_count(F.col("word_a").bitwiseAND(F.col("word_b")))).alias("common")))
+    filled = bank.params.select("cls").join(bits_set(bank.words), "cls", "left").fillna(0, ["bits_set"])
+    of = {s: filled.select(F.col("cls").alias(f"cls_{s}"), F.col("bits_set").alias(s)) for s in "ab"}
+    pairs = of["a"].join(of["b"], F.col("cls_a") < F.col("cls_b")).join(common, ["cls_a", "cls_b"], "left")
+    total = keys(F.col("a") + F.col("b") - F.coalesce("common", F.lit(0)))
+    shared = F.greatest(keys(F.col("a")) + keys(F.col("b")) - total, F.lit(0.0))
+    return pairs.select("cls_a", "cls_b", F.round(F.least(shared, total)).cast("bigint").alias("shared"),
+                        F.round(total).cast("bigint").alias("total"))

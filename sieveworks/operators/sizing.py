@@ -120,3 +120,31 @@ def attach_params(df: DataFrame, params: DataFrame, cls: str = "cls") -> DataFra
     """
     small = params.select(F.col("cls").alias(cls), "m", "k")
     return df.join(F.broadcast(small), cls)
+
+
+def share_bits(sizes: list[int], budget: int) -> list[tuple[int, int]]:
+    """(m, k) of filters for ``sizes`` keys (each at least 1) that share ``budget`` bits with the fewest expected errors.
+
+    A filter of m bits for n keys is probed by the keys of all others and errs with a
+    probability of about exp(-m ln(2)^2 / n).  The total is least where one more bit would save
+    equally much in every filter; that common saving is found by bisection.
+    """
+    total, square = sum(sizes), math.log(2) ** 2
+
+    def bits(log_saving: float) -> list[int]:
+        gains = [math.log(max(total - n, 1e-9) * square / n) - log_saving for n in sizes]
+        return [max(1, math.floor(n * g / square)) for n, g in zip(sizes, gains)]
+
+    low, high = -100.0, 100.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (low, middle) if sum(bits(middle)) <= budget else (middle, high)
+
+    def errors(m: int, n: int, k: int) -> float:
+        return k * math.log(-math.expm1(-k * n / m))
+
+    best = []
+    for m, n in zip(bits(high), sizes):
+        k = max(1, math.floor(m * math.log(2) / n))
+        best.append((m, min((k, k + 1), key=lambda k: errors(m, n, k))))
+    return best

@@ -110,3 +110,42 @@ def feed_class_rows(updates: DataFrame) -> DataFrame:
     u = updates.where(F.col("title_id").isNotNull() & F.col("average_rating").isNotNull())
     return (u.withColumn("cls", rating_class("average_rating")).where(F.col("cls").isin(list(RATING_DOMAIN)))
             .select(F.col("title_id").alias("key"), "cls"))
+
+
+ASCII_CAPITALS, ASCII_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def stray_keys(titles: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Keys that miss the catalogue, with the title each fits: raw_key, title_id, reason, row_count.
+
+    A key fits a title if both agree once characters up to U+0020 are trimmed and A-Z are
+    read as a-z.  Keys that fit none or several titles have no title_id but a reason.
+    """
+    def plain(key: str) -> F.Column:
+        return F.translate(trim_control(F.col(key)), ASCII_CAPITALS, ASCII_LETTERS)
+
+    counts = [t.where(F.col("title_id").isNotNull()).groupBy("title_id").agg(F.count(F.lit(1)).alias("n")) for t in tables]
+    used = counts[0]
+    for other in counts[1:]:
+        used = used.unionByName(other)
+    known = titles.select("title_id").distinct()
+    stray = used.groupBy("title_id").agg(F.sum("n").alias("row_count")).join(known, "title_id", "left_anti")
+    fits = known.groupBy(plain("title_id").alias("plain")).agg(F.count(F.lit(1)).alias("fits"), F.min("title_id").alias("fit"))
+    return (stray.withColumn("plain", plain("title_id")).join(fits, "plain", "left")
+            .select(F.col("title_id").alias("raw_key"), F.when(F.col("fits") == 1, F.col("fit")).alias("title_id"),
+                    F.when(F.col("fits").isNull(), F.lit("no_title")).when(F.col("fits") > 1, F.lit("several_titles")).alias("reason"),
+                    "row_count"))
+
+
+def repair_keys(table: DataFrame, strays: DataFrame, repaired_path: str, quarantine_path: str) -> None:
+    """Write ``table`` with the keys that ``strays`` (see :func:`stray_keys`) repairs.
+
+    Rows without a key, or whose key fits no single title, go to the quarantine with their reason.
+    """
+    found = strays.select("raw_key", F.col("title_id").alias("_fit"), F.col("reason").alias("_reason"))
+    joined = table.join(found, F.col("title_id") == F.col("raw_key"), "left")
+    reason = F.when(F.col("title_id").isNull(), F.lit("no_key")).otherwise(F.col("_reason"))
+    rest = [c for c in table.columns if c != "title_id"]
+    (joined.where(reason.isNull()).select(F.coalesce("_fit", "title_id").alias("title_id"), *rest).select(*table.columns)
+     .write.mode("overwrite").parquet(repaired_path))
+    joined.where(reason.isNotNull()).select(*table.columns, reason.alias("reason")).write.mode("overwrite").parquet(quarantine_path)

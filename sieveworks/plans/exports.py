@@ -24,7 +24,7 @@ from sieveworks.plans.common import lines as _lines, out_dir
 from sieveworks.plans.murmur_sql import WORDS_OF_BITS, bank_ctes, report_sql
 from sieveworks.session import materialize_small
 from sieveworks.sources import rating_lines as rl
-from sieveworks.sources.bank_store import load_filters, save_filters
+from sieveworks.sources.bank_store import PARAMS_SCHEMA, WORDS_SCHEMA, load_filters, save_filters
 from sieveworks.sources.tsv import read_counts_tsv, read_rates_tsv, write_rates_tsv, write_tsv
 
 FLAGSHIP_P = 0.01
@@ -286,12 +286,27 @@ def probe_stage(rows: DataFrame, filters_path: str, results_path: str, strategy:
     spark = rows.sparkSession
     bank = load_filters(spark, filters_path)
     prof = profile(bank.params)
+    if not prof.filters:
+        raise ValueError(f"no filters under {filters_path}: the run that was to build them has stopped")
     dig = with_digest(keyed_rows(rows, "key", "cls"), prof.family, prof.k_max).select("cls", "_digest")
     fp = false_positive_counts(foreign_pairs(dig, bank, prof, strategy=strategy, weighted=True), bank.params)
     write_tsv(fp.orderBy("cls"), results_path)
     return read_counts_tsv(spark, results_path, value="false_positives", domain=RATING_DOMAIN)
 
 
+def clear_outputs(spark: SparkSession, counts_path: str, filters_path: str, results_path: str, quarantine_path: str) -> None:
+    """Replace the outputs of an earlier run of the count job with empty ones.
+
+    Results, counts and filters found together then always come from one run,
+    even if the next run stops midway.
+    """
+    none = [spark.createDataFrame([], schema).coalesce(1) for schema in (PARAMS_SCHEMA, WORDS_SCHEMA, "cls int, n bigint")]
+    write_tsv(none[2], results_path)
+    write_tsv(none[2], counts_path)
+    save_filters(Bank(*none[:2]), filters_path)
+    spark.createDataFrame([], ", ".join(f"{c} string" for c in rl.QUARANTINE_COLUMNS)).coalesce(1).write.mode("overwrite").parquet(quarantine_path)
+
+
 def count_job(lines: DataFrame, counts_path: str, filters_path: str, results_path: str,
               quarantine_path: str | None = None, p: float = COUNT_JOB_P, family: str = "murmur2") -> DataFrame:
     """The three-stage count job: class counts, a stored bank and per-class false-positive counts.
@@ -299,13 +314,14 @@ def count_job(lines: DataFrame, counts_path: str, filters_path: str, results_pat
     Each stage writes its own folder and the next reads it back, so a stage
     can be rerun alone.  The class counts of stage 1 are observed while the
     quarantine is written, so the input is read once for them and the
-    quarantine together.  Every output replaces the earlier run's folder, so a
-    rerun over the paths of a stopped run leaves none of its files.
+    quarantine together.  All outputs of an earlier run are cleared before
+    anything is written (see :func:`clear_outputs`).
     Malformed lines go to ``quarantine_path`` (default: beside the results).
     Returns cls, n, m, k, false_positives.
     """
     c = rl.classify(lines)
     qpath = quarantine_path or results_path.rstrip("/") + "_quarantine"
+    clear_outputs(lines.sparkSession, counts_path, filters_path, results_path, qpath)
     counted, counts = observed_class_counts(c, RATING_DOMAIN)
     rl.quarantine(lines, counted).write.mode("overwrite").parquet(qpath)
     rows = rl.well_formed(lines, c)

@@ -194,6 +194,23 @@ def test_count_job_and_rerun_over_stopped_run(spark, scratch):
     assert len(results) == 10
 
 
+def test_stopped_rerun_leaves_no_old_results(spark, scratch, monkeypatch):
+    lines = _lines(spark)
+    paths = {k: os.path.join(scratch, k) for k in ("counts_path", "filters_path", "results_path", "quarantine_path")}
+    exports.count_job(lines, **paths)
+
+    def stop(*_):
+        raise RuntimeError("stopped after the counts")
+
+    monkeypatch.setattr(exports, "build_stage", stop)
+    with pytest.raises(RuntimeError):
+        exports.count_job(lines, **paths)
+    assert read_counts_tsv(spark, paths["counts_path"], domain=None).count() > 0
+    assert read_counts_tsv(spark, paths["results_path"], domain=None).count() == 0
+    with pytest.raises(ValueError, match="no filters"):
+        exports.probe_stage(exports.rl.well_formed(lines), paths["filters_path"], paths["results_path"])
+
+
 def test_snapshot_report_matches_model_on_odd_tables(spark, data_dir):
     """The murmur3 snapshot report over the small tables with nulls and repeats, against the model."""
     odd = os.path.join(data_dir, "odd")
