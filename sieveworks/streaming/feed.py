@@ -29,6 +29,7 @@ from sieveworks.operators.evaluate import false_positive_counts
 from sieveworks.operators.probe import foreign_pairs, might_contain
 from sieveworks.operators.sizing import RATING_DOMAIN, rating_class
 from sieveworks.sources.tables import SCHEMAS
+from sieveworks.streaming.buckets import BUCKETS, BucketTable
 
 FEED_SCHEMA = SCHEMAS["rating_updates"]
 HOUR = "1 hour"
@@ -216,39 +217,18 @@ def publish_updates(agg: DataFrame, table: str, checkpoint: str, keys) -> DataFr
     return latest_rows(agg.sparkSession, table, keys)
 
 
-UPSERT_BUCKETS = 64
-
-
-def upsert(agg: DataFrame, table: str, checkpoint: str, key: str, buckets: int = UPSERT_BUCKETS) -> DataFrame:
-    """Merge the changed rows of an aggregate into ``table`` by ``key`` after each batch.
-
-    Keys are hashed to buckets.  A batch rewrites only the buckets it touches,
-    as new versions under its own ``batch_id``, and the table reads as the
-    newest version of each bucket: no key is ever seen twice, and a batch that
-    stops midway harms no earlier version.
-    """
-    spark = agg.sparkSession
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in agg.schema) + ", batch_id bigint, bucket int"
-
-    def current(session: SparkSession, before: int | None = None) -> DataFrame:
-        versions = session.read.schema(schema).parquet(table)
-        if before is not None:
-            versions = versions.where(F.col("batch_id") < before)
-        newest = versions.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-        return versions.join(F.broadcast(newest), ["bucket", "batch_id"]).select(*agg.columns, "bucket")
+def upsert(agg: DataFrame, table: str, checkpoint: str, key: str, buckets: int = BUCKETS) -> DataFrame:
+    """Merge the changed rows of an aggregate into ``table`` by ``key`` after each batch, bucket by bucket."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in agg.schema)
+    kept = BucketTable(table, schema, [key], buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
-        merged = new
-        if batch_id:
-            touched = F.broadcast(new.select("bucket").distinct())
-            kept = current(batch.sparkSession, batch_id).join(touched, "bucket", "left_semi").join(new, key, "left_anti")
-            merged = new.unionByName(kept)
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/batch_id={batch_id}")
+        new = kept.placed(batch).persist()
+        kept.write(new.unionByName(kept.touched(new, batch_id).join(new, key, "left_anti")), batch_id)
         new.unpersist()
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return current(spark).drop("bucket")
+    return kept.read(agg.sparkSession).select(*agg.columns)
 
 
 def latest_rows(spark: SparkSession, table: str, keys) -> DataFrame:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sieveworks.plans.common import delivered_bank, out_dir
+from sieveworks.operators.snapshot import feed_class_rows
+from sieveworks.plans.common import delivered_bank, feed, out_dir, titles
 from sieveworks.sources.bank_store import save_filters
 from sieveworks.operators.bank import Bank
-from sieveworks.streaming import feed as fs
+from sieveworks.streaming import banks, feed as fs
 from sieveworks.plans.murmur_sql import WORDS_OF_BITS, own_bits_sql
 
 # Fixed-capacity class filters grown from the feed: sized for 1,000,000 keys at p = 0.01.
@@ -89,6 +90,18 @@ def stream_build_filters(spark: SparkSession, base: str) -> DataFrame:
         .select("cls", "word_idx", "word")
 
 
+def stream_current_bank(spark: SparkSession, base: str) -> DataFrame:
+    """Words of class filters that hold exactly the titles now in each class, as the feed has it."""
+    return banks.keep_current_bank(fs.read_feed(spark, feed_source(base)), out_dir(spark, "stream_current_bank", base),
+                                   STREAM_BANK_N, STREAM_BANK_P, STREAM_BANK_M, STREAM_BANK_K).select("cls", "word_idx", "word")
+
+
+def stream_growing_bank(spark: SparkSession, base: str) -> DataFrame:
+    """Class filters grown from the feed without counting it first, and what they get wrong on the catalogue."""
+    bank = banks.grow_bank(fs.read_feed(spark, feed_source(base)), out_dir(spark, "stream_growing_bank", base))
+    return banks.growth_report(bank, feed_class_rows(feed(spark, base)), titles(spark, base).select(F.col("title_id").alias("key")))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements over the whole feed stating the final result each stream
