@@ -43,8 +43,8 @@ BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
 
 # Words signed at once, and distinct words a worker remembers.
-GROUP_WORDS = 400_000
-REMEMBERED_WORDS = 300_000
+GROUP_WORDS = 100_000
+REMEMBERED_WORDS = 100_000
 
 # Digests of documents to verify that are sent to every task, at most (16 bytes each); more are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
@@ -124,12 +124,12 @@ def signatures(n_texts: int, text: np.ndarray, run: np.ndarray, count: np.ndarra
     return first.reshape(n_texts, REGISTERS)
 
 
-def _groups(texts: list[str]) -> Iterator[list[str]]:
-    """Texts in order, in groups of about ``GROUP_WORDS`` words."""
+def _groups(texts: pa.Array) -> Iterator[list[str]]:
+    """Texts in order, null as empty, in groups of about ``GROUP_WORDS`` words."""
     group, size = [], 0
     for t in texts:
-        group.append(t)
-        size += len(t) // 5 + 1
+        group.append(t.as_py() or "")
+        size += len(group[-1]) // 5 + 1
         if size >= GROUP_WORDS:
             yield group
             group, size = [], 0
@@ -139,7 +139,7 @@ def _groups(texts: list[str]) -> Iterator[list[str]]:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in _groups([t or "" for t in batch["text"].to_pylist()]):
+        for texts in _groups(batch["text"]):
             first = signatures(len(texts), *bags(texts))
             bands = first.view(np.uint64).reshape(len(texts), BANDS, BAND_REGISTERS)
             value = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -153,14 +153,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bag_elements(texts: pa.Array) -> pa.Array:
     """Bags as sets of 32-bit numbers, the repeats of a run numbered, so that set overlap is bag overlap."""
-    out = []
-    for group in _groups([t or "" for t in texts.to_pylist()]):
+    out, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for group in _groups(texts):
         text, run, count = bags(group)
         copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         text, run = np.repeat(text, count), _mixed(np.repeat(run, count) + copy.astype(np.uint64) * ODD)
         order = np.argsort(text, kind="stable")
-        out += np.split((run[order] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.cumsum(np.bincount(text, minlength=len(group)))[:-1])
-    return pa.array(out, pa.list_(pa.int32()))
+        out.append((run[order] >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        sizes.append(np.bincount(text, minlength=len(group)))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(out)))
 
 
 def overlaps(bags: pa.Array, is_left: np.ndarray) -> np.ndarray:
