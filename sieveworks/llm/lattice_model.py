@@ -29,6 +29,7 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -49,38 +50,56 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-class Lattice:
-    """All ways to spell words with the pieces of a vocabulary."""
+class Vocabulary:
+    """The pieces of a subword vocabulary, and where they occur in words."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             model = json.load(f)["model"]
-        self.pieces = 1 + max(model["vocab"].values())
-        self.length = np.zeros(self.pieces, np.int64)
+        self.length = np.zeros(1 + max(model["vocab"].values()), np.int64)
         self.matches = ahocorasick.Automaton()
         for symbols, i in token_symbols(model["vocab"], model["end_of_word_suffix"]).items():
             self.length[i] = len(symbols)
             self.matches.add_word(symbols, i)
         self.matches.make_automaton()
 
-    def groups(self, words: list[bytes]) -> Iterator[list[bytes]]:
-        group, size = [], 0
-        for w in words:
-            group.append(w)
-            size += len(w)
-            if size >= LATTICE_BYTES:
-                yield group
-                group, size = [], 0
-        if group:
-            yield group
-
-    def arcs(self, words: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Nodes (one before, between and after all bytes) and arcs (source, target, piece, end position)."""
-        found = [list(self.matches.iter(word_symbols(w))) for w in words]
-        flat = np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int64).reshape(-1, 2)
-        first = np.cumsum([0] + [len(w) + 1 for w in words])
-        target = np.repeat(first[:-1], [len(row) for row in found]) + flat[:, 0] + 1
-        return first, target - self.length[flat[:, 1]], target, flat[:, 1], flat[:, 0]
+    def occurrences(self, words: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+        """For each word the pieces found in it, and the position of the last byte of each."""
+        found = [list(self.matches.iter(word_symbols(w.as_py()))) for w in words]
+        flat = np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int32).reshape(-1, 2)
+        offsets = pa.array(np.cumsum([0] + [len(row) for row in found]), pa.int32())
+        return tuple(pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(flat[:, c]))) for c in (1, 0))
+
+
+@lru_cache(1)
+def _vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of a batch in slices of about ``LATTICE_BYTES`` of words (``key``); a longer word is a slice of its own."""
+    until = np.cumsum(pc.binary_length(batch["key"]).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(batch):
+        end = max(start + 1, int(np.searchsorted(until, (until[start - 1] if start else 0) + LATTICE_BYTES, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+class Lattice:
+    """All ways to spell some words with pieces.
+
+    ``words`` has ``key``, ``pieces`` and ``ends`` (see :meth:`Vocabulary.occurrences`).  There is a node before,
+    between and after all bytes of a word, and an arc for each piece found in it.
+    """
+
+    def __init__(self, words: pa.RecordBatch, length: np.ndarray):
+        self.first = np.concatenate([[0], np.cumsum(pc.binary_length(words["key"]).to_numpy(zero_copy_only=False).astype(np.int64) + 1)])
+        self.word = np.repeat(np.arange(len(words)), words["pieces"].value_lengths().to_numpy())
+        self.piece, self.end = (words[c].flatten().to_numpy().astype(np.int64) for c in ("pieces", "ends"))
+        self.length = length
+        self.target = self.first[self.word] + self.end + 1
+        self.source = self.target - length[self.piece]
 
     @staticmethod
     def _sweep(reached: np.ndarray, source: np.ndarray, target: np.ndarray, score: np.ndarray, step: np.ndarray) -> None:
@@ -93,40 +112,29 @@ class Lattice:
             starts = np.flatnonzero(np.diff(to, prepend=-1))
             reached[to[starts]] = np.logaddexp.reduceat(reached[source[a:b]] + score[a:b], starts)
 
-    def log_probability(self, words: list[bytes], tables: np.ndarray) -> np.ndarray:
+    def log_probability(self, tables: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability over all its spellings, a column for each row of piece scores."""
-        out = [np.zeros((0, len(tables)))]
-        for group in self.groups(words):
-            first, source, target, piece, end = self.arcs(group)
-            columns = []
-            for scores in tables:
-                reached = np.full(first[-1], -np.inf)
-                reached[first[:-1]] = 0
-                self._sweep(reached, source, target, scores[piece], end)
-                columns.append(reached[first[1:] - 1])
-            out.append(np.column_stack(columns))
-        return np.concatenate(out)
-
-    def expected_pieces(self, words: list[bytes], scores: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the spellings of the words."""
-        total = np.zeros(self.pieces)
-        for group in self.groups(words):
-            first, source, target, piece, end = self.arcs(group)
-            score = scores[piece]
-            ahead, behind = np.full(first[-1], -np.inf), np.full(first[-1], -np.inf)
-            ahead[first[:-1]] = 0
-            behind[first[1:] - 1] = 0
-            self._sweep(ahead, source, target, score, end)
-            start = end + 1 - self.length[piece]
-            self._sweep(behind, target, source, score, start.max(initial=0) - start)
-            whole = np.repeat(ahead[first[1:] - 1], np.diff(first))[source]
-            total += np.bincount(piece, np.exp(ahead[source] + score + behind[target] - whole), self.pieces)
-        return total
-
-
-@lru_cache(1)
-def _lattice(path: str) -> Lattice:
-    return Lattice(path)
+        columns = []
+        for scores in tables:
+            reached = np.full(self.first[-1], -np.inf)
+            reached[self.first[:-1]] = 0
+            self._sweep(reached, self.source, self.target, scores[self.piece], self.end)
+            columns.append(reached[self.first[1:] - 1])
+        return np.column_stack(columns)
+
+    def expected_pieces(self, scores: np.ndarray, some: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the spellings of ``some`` of the words."""
+        arcs = np.flatnonzero(some[self.word])
+        word, piece, end, source, target = (x[arcs] for x in (self.word, self.piece, self.end, self.source, self.target))
+        score = scores[piece]
+        ahead, behind = np.full(self.first[-1], -np.inf), np.full(self.first[-1], -np.inf)
+        ahead[self.first[:-1]] = 0
+        behind[self.first[1:] - 1] = 0
+        self._sweep(ahead, source, target, score, end)
+        start = end + 1 - self.length[piece]
+        self._sweep(behind, target, source, score, start.max(initial=0) - start)
+        whole = ahead[self.first[1:] - 1][word]
+        return np.bincount(piece, np.exp(ahead[source] + score + behind[target] - whole), len(self.length))
 
 
 def _line_digests(data: bytes) -> Iterator[tuple[bytes, bytes]]:
@@ -164,29 +172,44 @@ def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "text", "trained"])
 
 
-def fit_pieces(words: DataFrame, groups: int, path: str) -> np.ndarray:
+def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
+    """A column of equally long arrays as a matrix."""
+    return column.flatten().to_numpy().reshape(-1, width)
+
+
+def with_pieces(words: DataFrame, path: str) -> DataFrame:
+    """``words`` (``key``, ``trained``, ``n``) with the pieces found in each, for all later rounds."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (s for batch in batches for s in slices(batch)):
+            yield pa.RecordBatch.from_arrays([*some.columns, *_vocabulary(path).occurrences(some["key"])], [*some.schema.names, "pieces", "ends"])
+
+    return words.select("key", "trained", "n").mapInArrow(find, "key binary, trained array<long>, n long, pieces array<int>, ends array<int>")
+
+
+def fit_pieces(words: DataFrame, groups: int, length: np.ndarray) -> np.ndarray:
     """Log probabilities of the vocabulary's pieces, a row for each group, fitted to its distinct words.
 
-    ``words`` has ``key`` and ``trained``, an array of the word's count in each group.
+    ``words`` are those of :func:`with_pieces`, with the word's count in each group in ``trained``, and
+    ``length`` is that of each piece.
     """
-    pieces = Lattice(path).pieces
-    tables = np.tile(-np.log(np.arange(pieces) + 2.0), (groups, 1))
+    tables = np.tile(-np.log(np.arange(len(length)) + 2.0), (groups, 1))
     for _ in range(FITTING_ROUNDS):
         tables -= np.log(np.exp(tables).sum(1, keepdims=True))
 
         def expect(batches: Iterator[pa.RecordBatch], tables: np.ndarray = tables) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((groups, pieces))
-            for batch in batches:
-                keys, trained = batch["key"].to_pylist(), batch["trained"].to_pylist()
+            total = np.zeros(tables.shape)
+            for some in (s for batch in batches for s in slices(batch)):
+                lattice, trained = Lattice(some, length), _matrix(some["trained"], groups)
                 for g in range(groups):
-                    total[g] += _lattice(path).expected_pieces([k for k, n in zip(keys, trained) if n[g]], tables[g])
+                    total[g] += lattice.expected_pieces(tables[g], trained[:, g] > 0)
             group, piece = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(piece), pa.array(total[group, piece])], ["group", "piece", "n"])
 
         # At most one row for each group and piece.
-        fitted = (words.select("key", "trained").mapInArrow(expect, "group long, piece long, n double")
+        fitted = (words.select("key", "trained", "pieces", "ends").mapInArrow(expect, "group long, piece long, n double")
                   .groupBy("group", "piece").agg(F.sum("n").alias("n")).toArrow())
-        total = np.full((groups, pieces), 0.01)
+        total = np.full(tables.shape, 0.01)
         total[fitted["group"].to_numpy(), fitted["piece"].to_numpy()] += fitted["n"].to_numpy()
         tables = np.log(total / total.sum(1, keepdims=True))
     return tables
@@ -208,11 +231,6 @@ def _least_frequent(words: DataFrame) -> int:
     return least
 
 
-def _numbers(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of equally long arrays as a matrix."""
-    return np.array(column.to_pylist(), float).reshape(-1, width)
-
-
 def score_documents(docs: DataFrame, vocabulary: str, group: str | None = None) -> DataFrame:
     """Log10 probabilities of documents under the lattice model and under plain word counts.
 
@@ -241,8 +259,9 @@ def score_documents(docs: DataFrame, vocabulary: str, group: str | None = None)
     # Scoring a word takes far more time than bytes, so the table is spread by count.
     spread = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_group = F.array(*[F.coalesce(F.sum(F.when(F.col("group") == g, F.col("trained"))), F.lit(0)) for g in range(groups)])
-    words = stored(texts.select("text", "group").mapInArrow(_count_words, "key binary, group int, trained long")
-                   .groupBy("key").agg(in_group.alias("trained"), F.sum("trained").alias("n")).repartition(spread), "word-counts")
+    counted = (texts.select("text", "group").mapInArrow(_count_words, "key binary, group int, trained long")
+               .groupBy("key").agg(in_group.alias("trained"), F.sum("trained").alias("n")).repartition(spread))
+    words = stored(with_pieces(counted, vocabulary), "word-counts")
     lines = stored(texts.where("not held_out").select("text").mapInArrow(_count_lines, "key binary, text binary, trained long")
                    .groupBy("key").agg(F.min("text").alias("text"), F.sum("trained").alias("trained"))
                    .where("trained >= 2"), "line-counts")
@@ -264,19 +283,20 @@ def score_documents(docs: DataFrame, vocabulary: str, group: str | None = None)
     new_word = (discount * group_types + 0.5) / events
     end_score = np.log10((np.array(sizes) + 0.5) / events)
     prior = np.log10((np.array(sizes) + 0.5) / (ends + 0.5 * groups))
-    tables = fit_pieces(known, groups, vocabulary)
+    length = Vocabulary(vocabulary).length
+    tables = fit_pieces(known, groups, length)
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spelled = np.log(new_word) + _lattice(vocabulary).log_probability(batch["key"].to_pylist(), tables)
+        for some in (s for batch in batches for s in slices(batch)):
+            spelled = np.log(new_word) + Lattice(some, length).log_probability(tables)
             with np.errstate(divide="ignore"):
-                whole = np.log(np.maximum(_numbers(batch["trained"], groups) - discount, 0) / events)
+                whole = np.log(np.maximum(_matrix(some["trained"], groups) - discount, 0) / events)
             score = np.logaddexp(spelled, whole) / np.log(10)
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["n"], pa.array(score.tolist(), pa.list_(pa.float64()))], ["key", "n", "score"])
+            yield pa.RecordBatch.from_arrays([some["key"], some["n"], pa.array(score.tolist(), pa.list_(pa.float64()))], ["key", "n", "score"])
 
     scored = stored(words.mapInArrow(score_words, "key binary, n long, score array<double>"), "word-scores")
     frequent = scored.where(F.col("n") >= _least_frequent(known)).toArrow()
-    table = spark.sparkContext.broadcast((frequent["key"].to_pylist(), frequent["n"].to_numpy(), _numbers(frequent["score"], groups)))
+    table = spark.sparkContext.broadcast((frequent["key"].to_pylist(), frequent["n"].to_numpy(), _matrix(frequent["score"].combine_chunks(), groups)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over the frequent words of each text, its other words, and its lines."""

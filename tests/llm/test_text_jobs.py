@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import gzip
 import io
+import math
 import os
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -196,15 +199,31 @@ def test_quality_learns_and_scores_empty_texts(spark):
 
 
 def test_lattice_sums_over_all_spellings(docs):
-    lattice = lattice_model.Lattice(VOCABULARY)
-    scores = np.full(lattice.pieces, -5.0)
+    vocabulary = lattice_model.Vocabulary(VOCABULARY)
+    scores = np.full(len(vocabulary.length), -5.0)
     symbols = bpe.word_symbols(b"thing")
     ways = [1.0] + [0.0] * len(symbols)
     for end in range(1, len(symbols) + 1):
-        ways[end] = sum(ways[a] * np.exp(-5.0) for a in range(end) if lattice.matches.exists(symbols[a:end]))
-    assert lattice.log_probability([b"thing"], scores[None])[0, 0] == pytest.approx(np.log(ways[-1]))
+        ways[end] = sum(ways[a] * np.exp(-5.0) for a in range(end) if vocabulary.matches.exists(symbols[a:end]))
+    keys = pa.array([b"a", b"thing"])
+    words = pa.RecordBatch.from_arrays([keys, *vocabulary.occurrences(keys)], ["key", "pieces", "ends"])
+    lattice = lattice_model.Lattice(words, vocabulary.length)
+    assert lattice.log_probability(scores[None])[1, 0] == pytest.approx(np.log(ways[-1]))
+    assert not lattice.expected_pieces(scores, np.array([False, False])).any()
+
+
+def test_document_scores_rest_on_counts_of_the_training_texts(docs):
+    """Counts and base scores equal a direct model; a text made of known words is likelier than one of new words."""
+    texts = [(r.doc_id, re.sub("[A-Z]", lambda c: c.group().lower(), r.text or "")) for r in docs.collect()]
+    token_lists = [re.findall(r"[^\x20\x09-\x0D]+", t) + [None] for _, t in texts]
+    held = [i is not None and zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in texts]
+    seen = Counter(w for row, h in zip(token_lists, held) if not h for w in row)
+    total = seen.total() + len(seen) + 1
+    expected = sorted((str(i), h, len(row), sum(w in seen for w in row), seen.total(), round(sum(math.log10((seen[w] + 1) / total) for w in row), 5))
+                      for (i, _), h, row in zip(texts, held, token_lists))
     rows = lattice_model.score_documents(docs, VOCABULARY, group="lang").collect()
-    assert len(rows) == docs.count() and all(np.isfinite(r.score) and r.score < 0 for r in rows)
+    assert sorted((str(r.doc_id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 5)) for r in rows) == expected
+    assert any(held) and all(np.isfinite(r.score) and r.score < 0 for r in rows)
 
 
 def test_winnowing(spark):
