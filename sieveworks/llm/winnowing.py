@@ -52,7 +52,8 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
         found, reach = hashes(units), 1
         while reach < window:
             apart = min(reach, window - reach)
-            found = _let(found, lambda h, apart=apart: _smaller_of_pairs(h, apart))
+            # One parameter only: a second one would receive the place in the array.
+            found = _let(found, lambda h: _smaller_of_pairs(h, apart))
             reach += apart
         return F.when(F.size(units) == 0, F.array().cast("array<bigint>")).otherwise(F.array_distinct(found))
 
