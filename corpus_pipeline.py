@@ -36,7 +36,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the token ids of each text (little-endian unsigned 32-bit integers) and their number."""
+    """Add ``token_ids`` of each text (little-endian unsigned 32-bit integers) and their number, ``n_tokens``.
+
+    Columns of these names that ``docs`` has already are replaced.
+    """
     coded = docs.withColumn("token_ids", bpe.encode(F.col("text"), word_tokenizer()))
     return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 

@@ -58,8 +58,11 @@ def conflicting_class_keys(rows: DataFrame) -> DataFrame:
 
 
 def normal_key(key) -> F.Column:
-    """Trimmed of characters up to U+0020 and lower-cased."""
-    return F.lower(trim_control(F.col(key) if isinstance(key, str) else key))
+    """Trimmed of characters up to U+0020 and lower-cased letter by letter.
+
+    ``lower`` alone writes a dotted capital I as two letters, and a capital sigma by its place in the word.
+    """
+    return F.lower(F.translate(trim_control(F.col(key) if isinstance(key, str) else key), "İΣ", "iσ"))
 
 
 def key_variants(*raw_keys: DataFrame) -> DataFrame:

@@ -65,10 +65,9 @@ def ingest(lines: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame
     loaded = spark.read.parquet(typed_path).groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded"))
     quarantined = spark.read.parquet(quarantine_path).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("quarantined"))
-    total = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    return (total.join(loaded, "file_name", "left").join(quarantined, "file_name", "left")
-            .select("file_name", "lines", F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-                    F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined")))
+    # Every line is in one of the two tables, so their counts add up to the file's lines.
+    return (loaded.join(quarantined, "file_name", "full").fillna(0, ["loaded", "quarantined"])
+            .select("file_name", (F.col("loaded") + F.col("quarantined")).alias("lines"), "loaded", "quarantined"))
 
 
 def ingest_rating_lines(spark: SparkSession, base: str) -> DataFrame:

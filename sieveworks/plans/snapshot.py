@@ -211,7 +211,9 @@ def true_negative_fp_rate(spark: SparkSession, base: str) -> DataFrame:
     """The snapshot filters' rate on catalogue titles rated nowhere: true non-members."""
     bank, prof, _ = _snapshot_bank(spark, base)
     rated = snapshot(spark, base).select("title_id").distinct()
-    strangers = titles(spark, base).select("title_id").join(rated, "title_id", "left_anti")
+    path = f"{out_dir(spark, 'true_negative_fp_rate', base)}/unrated"
+    titles(spark, base).select("title_id").join(rated, "title_id", "left_anti").write.mode("overwrite").parquet(path)
+    strangers = spark.read.parquet(path)
     probes = strangers.count()
     dig = with_digest(strangers, prof.family, prof.k_max, "title_id")
     acc = accepted_pairs(dig, bank, prof).groupBy("f_cls").agg(F.count(F.lit(1)).alias("accepted"))
