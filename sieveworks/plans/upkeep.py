@@ -102,3 +102,20 @@ def budget_report(rows: DataFrame, path: str, budget: int | None = None) -> Data
 def fixed_budget_bank(spark: SparkSession, base: str) -> DataFrame:
     """The snapshot's class filters with their bits shared out for the fewest false positives."""
     return budget_report(snap.snapshot_class_rows(snapshot(spark, base)), f"{out_dir(spark, 'fixed_budget_bank', base)}/bank")
+
+
+# DuckDB statement over the input tables that states what the key repair returns; the test suite compares them.
+STRAY_KEYS_SQL = r"""
+WITH used AS (
+    SELECT title_id AS raw_key, CAST(count(*) AS BIGINT) AS row_count
+    FROM (SELECT title_id FROM title_ratings UNION ALL SELECT title_id FROM rating_updates)
+    WHERE title_id IS NOT NULL AND title_id NOT IN (SELECT title_id FROM titles) GROUP BY 1
+), catalogue AS (
+    SELECT translate(regexp_replace(title_id, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                     'abcdefghijklmnopqrstuvwxyz') AS plain, min(title_id) AS title_id, count(DISTINCT title_id) AS fits
+    FROM titles GROUP BY 1
+)
+SELECT raw_key, CASE WHEN fits = 1 THEN title_id END AS title_id, row_count
+FROM used LEFT JOIN catalogue ON plain = translate(regexp_replace(raw_key, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                                                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+"""

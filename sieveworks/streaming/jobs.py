@@ -144,3 +144,11 @@ rows AS (SELECT title_id AS key, CAST(round(average_rating) AS INTEGER) AS cls F
          WHERE title_id IS NOT NULL AND average_rating IS NOT NULL AND round(average_rating) BETWEEN 1 AND 10)""",
     f"SELECT CAST(range AS INTEGER) AS cls, {STREAM_BANK_M} AS m, {STREAM_BANK_K} AS k FROM range(1, 11)",
     STREAM_BANK_K) + WORDS_OF_BITS.replace("{bits}", "own_bits")
+
+CURRENT_FEED_BANK_WORDS_SQL = own_bits_sql("""
+latest AS (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY event_time DESC, update_id DESC) AS rn
+           FROM rating_updates WHERE title_id IS NOT NULL),
+rows AS (SELECT title_id AS key, CAST(round(average_rating) AS INTEGER) AS cls FROM latest
+         WHERE rn = 1 AND average_rating IS NOT NULL AND round(average_rating) BETWEEN 1 AND 10)""",
+    f"SELECT CAST(range AS INTEGER) AS cls, {STREAM_BANK_M} AS m, {STREAM_BANK_K} AS k FROM range(1, 11)",
+    STREAM_BANK_K) + WORDS_OF_BITS.replace("{bits}", "own_bits")

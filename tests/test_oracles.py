@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from sieveworks.plans import catalogue, exports, snapshot
+from sieveworks.plans import catalogue, exports, snapshot, upkeep
 from sieveworks.streaming import jobs as stream_jobs
 
 TABLES = ("titles", "rating_lines", "title_ratings", "rating_updates", "bank_params", "bank_words", "orders",
@@ -79,6 +79,8 @@ CASES = [
     (stream_jobs.stream_dedup_updates, stream_jobs.FEED_WITHOUT_COPIES_SQL),
     (stream_jobs.stream_late_update_counts, stream_jobs.FEED_LATENESS_PER_DAY_SQL),
     (stream_jobs.stream_latest_rating_upsert, stream_jobs.FEED_LATEST_PER_TITLE_SQL),
+    (stream_jobs.stream_current_bank, stream_jobs.CURRENT_FEED_BANK_WORDS_SQL),
+    (upkeep.repair_title_keys, upkeep.STRAY_KEYS_SQL),
 ]
 
 
