@@ -277,6 +277,8 @@ def warc_records(spark: SparkSession, path: str, serial_header: str) -> DataFram
 
 def archived_pages(records: DataFrame) -> DataFrame:
     """WARC records with ``refers_to``: the serial number of the record that a revisit refers to."""
-    stored_ones = records.where("record_type <> 'revisit'").select(F.col("record_id").alias("refers_to_id"), F.col("serial").alias("refers_to"))
-    return records.join(stored_ones, "refers_to_id", "left").select(
-        "serial", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    stored_ones = records.where("record_type <> 'revisit'").select(F.col("record_id").alias("stored_id"), F.col("serial").alias("of"))
+    # A stored record meets itself: without a key of its own it would meet all others in one task.
+    met = records.join(stored_ones, F.coalesce("refers_to_id", "record_id") == F.col("stored_id"), "left")
+    return met.select("serial", "payload_bytes", "payload_digest", "record_type",
+                      F.when(F.col("refers_to_id").isNotNull(), F.col("of")).alias("refers_to"))
