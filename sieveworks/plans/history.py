@@ -13,7 +13,9 @@ from sieveworks.operators.build import DIGEST, with_digest
 from sieveworks.operators.evaluate import bank_from_rows, false_positive_counts
 from sieveworks.operators.probe import accepted_pairs, foreign_pairs
 from sieveworks.operators.sizing import RATING_DOMAIN, rating_class, valid_rating_rows
-from sieveworks.plans.common import feed, out_dir
+from sieveworks.operators.slices import build_slices, look_up, save_slices
+from sieveworks.plans.common import feed, out_dir, titles
+from sieveworks.plans.murmur_sql import own_bits_sql
 from sieveworks.sources.bank_store import load_filters, save_filters
 
 
@@ -134,6 +136,28 @@ def purge_day_index(spark: SparkSession, base: str) -> DataFrame:
     return withdrawn_title_days(feed(spark, base))
 
 
+# ---------------------------------------------------------------- finding a title's days
+
+def days_of_titles(updates: DataFrame, catalogue: DataFrame, path: str, p: float = 0.01) -> DataFrame:
+    """Days of the feed that may hold changes of each title of ``catalogue``: title_id, days (ascending).
+
+    The filters of all days are one sliced bank, stored under ``path``, so the
+    work for a title hardly grows with the number of days.  No day with a change
+    of the title is missing; a title without any has an empty list.
+    """
+    changes = updates.select(F.col("title_id").alias("key"), utc_day("event_time").alias("cls"))
+    bank = save_slices(build_slices(changes, p), path)
+    found = look_up(catalogue.select(F.col("title_id").alias("key")), bank)
+    listed = found.groupBy(F.col("key").alias("title_id")).agg(F.sort_array(F.collect_list("cls")).alias("days"))
+    return (catalogue.select("title_id").join(listed, "title_id", "left")
+            .select("title_id", F.coalesce("days", F.array().cast("array<date>")).alias("days")))
+
+
+def title_day_index(spark: SparkSession, base: str) -> DataFrame:
+    """For every catalogue title, the days of the feed to read for its rating history."""
+    return days_of_titles(feed(spark, base), titles(spark, base), f"{out_dir(spark, 'title_day_index', base)}/bank")
+
+
 # ---------------------------------------------------------------- a very large bank
 
 def large_bank_report(rows: DataFrame, path: str, p: float = 1e-6, family: str = "murmur3") -> DataFrame:
@@ -155,3 +179,21 @@ def shuffle_probe_large_bank(spark: SparkSession, base: str) -> DataFrame:
     """False positives per class of filters for one error in a million, over the whole feed."""
     rows = valid_rating_rows(feed(spark, base)).select(F.col("title_id").alias("key"), "cls")
     return large_bank_report(rows, f"{out_dir(spark, 'shuffle_probe_large_bank', base)}/bank")
+
+
+# DuckDB statement over the input tables that states which days each title lists; the test suite compares them.
+# Titles stand among the rows without a class, so that their keys are hashed too.
+TITLE_DAYS_SQL = own_bits_sql("""
+rows AS (SELECT title_id AS key, CAST(timezone('UTC', event_time) AS DATE) AS cls FROM rating_updates
+         WHERE title_id IS NOT NULL AND event_time IS NOT NULL
+         UNION ALL SELECT title_id, NULL FROM titles),
+largest AS (SELECT max(n) AS n FROM (SELECT count(*) AS n FROM rows WHERE cls IS NOT NULL GROUP BY cls)),
+shape AS (SELECT n, CAST(greatest(1, round((-n * ln(0.01)) / (ln(2) * ln(2)))) AS BIGINT) AS m FROM largest)""",
+    "SELECT DISTINCT cls, m, CAST(greatest(1, round(m * ln(2) / n)) AS INTEGER) AS k FROM rows, shape WHERE cls IS NOT NULL",
+    7) + """,
+title_bits AS (SELECT DISTINCT ch.key, ch.i, ((ch.h % s.m) + s.m) % s.m AS bit, s.k
+               FROM chain ch, (SELECT DISTINCT m, k FROM fparams) s WHERE ch.i <= s.k),
+hits AS (SELECT t.key, b.cls FROM title_bits t JOIN own_bits b USING (bit) GROUP BY t.key, b.cls, t.k HAVING count(*) = t.k)
+SELECT t.title_id, coalesce(list_sort(list(h.cls) FILTER (WHERE h.cls IS NOT NULL)), CAST([] AS DATE[])) AS days
+FROM titles t LEFT JOIN hits h ON h.key = t.title_id GROUP BY t.title_id
+"""

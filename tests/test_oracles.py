@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from sieveworks.plans import catalogue, exports, snapshot, upkeep
+from sieveworks.plans import catalogue, exports, history, snapshot, upkeep
 from sieveworks.streaming import jobs as stream_jobs
 
 TABLES = ("titles", "rating_lines", "title_ratings", "rating_updates", "bank_params", "bank_words", "orders",
@@ -81,6 +81,7 @@ CASES = [
     (stream_jobs.stream_latest_rating_upsert, stream_jobs.FEED_LATEST_PER_TITLE_SQL),
     (stream_jobs.stream_current_bank, stream_jobs.CURRENT_FEED_BANK_WORDS_SQL),
     (upkeep.repair_title_keys, upkeep.STRAY_KEYS_SQL),
+    (history.title_day_index, history.TITLE_DAYS_SQL),
 ]
 
 
