@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sieveworks.llm.storage import stored
 
+SHARES = 64
+
 
 def local_roots(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
     """Smallest member of each node's component, for links between nodes 0 to n - 1."""
@@ -25,6 +27,17 @@ def local_roots(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
+def join_groups(members: DataFrame, facts: DataFrame, group: str) -> DataFrame:
+    """``members`` with the columns of ``facts``, which has one row per ``group``.
+
+    A group may hold most of the members, so each is dealt over up to ``SHARES``
+    tasks by a hash of its members' columns, and its facts go to the shares in use.
+    """
+    dealt = members.withColumn("_share", F.pmod(F.xxhash64(*members.columns), F.lit(SHARES)))
+    shares = dealt.select(group, "_share").distinct().join(facts, group)
+    return dealt.join(shares, [group, "_share"]).drop("_share")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Component of every node of ``links`` (``a``, ``b``): ``node`` and ``component``, one of its nodes.
 

@@ -5,6 +5,10 @@ vectors have similar neighbours, so a pair is looked at only if it shares enough
 pivots; candidates come from the inverted lists of vectors per pivot, and every
 candidate's cosine is computed in double precision.
 
+The number of pivots grows with the square root of the number of vectors, and so
+does the length of a list, unless many vectors lie close together.  Finding the
+pivots of a vector then costs about as much as comparing it with its lists.
+
 Lists are cut into blocks, and blocks of one list meet in pairs, so a long list is
 many tasks.  A pair of vectors counts in the first list that they share.  A meeting
 returns one row per vector, with its number of links and a neighbour that keeps its
@@ -14,6 +18,7 @@ component together, never the pairs themselves.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,23 +26,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sieveworks.llm.components import components, local_roots
+from sieveworks.llm.components import components, join_groups, local_roots
 from sieveworks.llm.storage import stored
 
 COSINE = 0.93
-PIVOTS = 128        # vectors from a sample; the index covers all vectors
-SAMPLED = 2048
+PIVOTS_PER_ROOT = 4     # pivots by the square root of the number of vectors
+FEWEST_PIVOTS = 128
+MOST_PIVOTS = 16384     # the pivots are the only vectors on the driver, with a sample of SAMPLED times as many
+SAMPLED = 4
 APART = 0.7         # pivots have a lower cosine than this to each other
 NEAREST = 8         # pivots that describe a vector
 SHARED = 2          # pivots a pair must have in common
 BLOCK_VECTORS = 1000
+SLICE_NUMBERS = 1 << 21     # cosines with pivots that a task holds at a time
 
 INDEXED = "vec_id long, key binary, space string, vector binary, nearest array<int>"
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Numbers of the pivots closest to each unit vector, nearest first."""
-    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
+    found = []
+    step = max(1, SLICE_NUMBERS // len(pivots))
+    for start in range(0, len(vectors), step):
+        far = -(vectors[start:start + step] @ pivots.T)
+        near = np.argpartition(far, min(NEAREST, len(pivots)) - 1, axis=1)[:, :NEAREST]
+        order = np.argsort(np.take_along_axis(far, near, axis=1), axis=1, kind="stable")
+        found.append(np.take_along_axis(near, order, axis=1))
+    return np.concatenate(found)
+
+
+def pivot_count(vectors: int) -> int:
+    return min(max(FEWEST_PIVOTS, PIVOTS_PER_ROOT * math.isqrt(vectors)), MOST_PIVOTS)
 
 
 def unit_vectors(batch: pa.RecordBatch) -> Iterator[tuple[int | None, str, np.ndarray]]:
@@ -57,12 +76,14 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             pivot, same = batch["pivot"][row].as_py(), batch["same"][row].as_py()
+            blocks = [batch[side][row].as_py() for side in ("left", "right")[: 1 if same else 2]]
+            # Only pivots near these vectors get a column.
+            used = np.unique([m["nearest"] for members in blocks for m in members])
+            pivot = np.searchsorted(used, pivot)
             sides = []
-            for side in ("left", "right")[: 1 if same else 2]:
-                members = batch[side][row].as_py()
-                nearest = np.array([m["nearest"] for m in members])
-                has = np.zeros((len(members), PIVOTS), np.float32)
-                np.put_along_axis(has, nearest, 1, axis=1)
+            for members in blocks:
+                has = np.zeros((len(members), len(used)), np.float32)
+                np.put_along_axis(has, np.searchsorted(used, [m["nearest"] for m in members]), 1, axis=1)
                 sides.append(([m["key"] for m in members], np.array([m["copies"] for m in members]),
                               np.frombuffer(b"".join(m["vector"] for m in members)).reshape(len(members), -1), has))
             (keys, copies, vectors, has), (other_keys, other_copies, others, other_has) = sides[0], sides[-1]
@@ -83,23 +104,34 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([names[root[i]] for i in some], pa.binary())], ["key", "links", "other"])
 
 
+def _by_length(batches: list[pa.RecordBatch]) -> dict[int, list[np.ndarray]]:
+    found: dict[int, list[np.ndarray]] = {}
+    for batch in batches:
+        for _, _, vector in unit_vectors(batch):
+            found.setdefault(len(vector), []).append(vector)
+    return found
+
+
 def index(vectors: DataFrame) -> DataFrame:
     """The comparable rows of ``vectors`` with their unit vectors and nearest pivots.
 
-    Pivots are drawn by a hash of the vector, up to ``PIVOTS`` for the vectors of
-    one length.  They lie apart: many pivots in one dense cluster would be about
+    Pivots are drawn by a hash of the vector, up to :func:`pivot_count` for the
+    vectors of one length.  They lie apart: many pivots in one dense cluster would be about
     equally near to each member, and linked members would pick different ones.
     Lengths with few pivots or one are compared in full.
     """
     comparable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
-    sample = comparable.where("label is not null").orderBy(F.xxhash64("embedding"), "vec_id").limit(SAMPLED)
-    pivots: dict[int, list[np.ndarray]] = {}
-    for batch in sample.toArrow().to_batches():
-        for _, _, vector in unit_vectors(batch):
-            some = pivots.setdefault(len(vector), [])
-            if len(some) < PIVOTS and all(vector @ p < APART for p in some):
-                some.append(vector)
-    tables = {n: np.array(p) for n, p in pivots.items()}
+    labelled = comparable.where("label is not null")
+    most = pivot_count(labelled.count())
+    sample = labelled.orderBy(F.xxhash64("embedding"), "vec_id").limit(SAMPLED * max(most, 4 * FEWEST_PIVOTS))
+    tables: dict[int, np.ndarray] = {}
+    for n, vectors_of_length in _by_length(sample.toArrow().to_batches()).items():
+        table, count = np.empty((most, n)), 0
+        for vector in vectors_of_length:
+            if count < most and (table[:count] @ vector < APART).all():
+                table[count] = vector
+                count += 1
+        tables[n] = table[:count].copy()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,11 +166,14 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
     sizes = stored(listed.groupBy("space", "pivot").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")), "list-sizes")
     blocks = stored(
         listed.join(sizes, ["space", "pivot"])
-        .groupBy("space", "pivot", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
+        .groupBy("space", "pivot", "blocks", F.pmod(F.xxhash64("key"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("key", "copies", "vector", "nearest")).alias("members")), "list-blocks")
-    other = blocks.select("space", "pivot", F.col("block").alias("other_block"), F.col("members").alias("right"))
-    meetings = (blocks.withColumnRenamed("members", "left").join(other, ["space", "pivot"]).where("block <= other_block")
-                .select("pivot", (F.col("block") == F.col("other_block")).alias("same"), "left", "right"))
+    within = blocks.select("pivot", F.lit(True).alias("same"), F.col("members").alias("left"), F.lit(None).alias("right"))
+    split = blocks.where("blocks > 1")
+    other = split.select("space", "pivot", F.col("block").alias("other_block"), F.col("members").alias("right"))
+    between = (split.withColumnRenamed("members", "left").join(other, ["space", "pivot"]).where("block < other_block")
+               .select("pivot", F.lit(False).alias("same"), "left", "right"))
+    meetings = within.unionByName(between)
     met = stored(meetings.mapInArrow(_meet, "key binary, links long, other binary"), "vector-links")
 
     of = components(met.select(F.col("key").alias("a"), F.col("other").alias("b")))
@@ -149,7 +184,7 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
     members = stored(members, "vector-members")
     first = members.groupBy("component").agg(F.min("id").alias("first"))
-    found = members.join(first, "component").groupBy("id").agg(F.max("links").alias("links"), F.min("first").alias("first"))
+    found = join_groups(members, first, "component").groupBy("id").agg(F.max("links").alias("links"), F.min("first").alias("first"))
     return (vectors.select("vec_id").join(found, F.col("vec_id") == F.col("id"), "left")
             .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("first", "vec_id").cast("long").alias("component_id"))

@@ -278,3 +278,20 @@ def test_arc_reading_goes_on_after_damage(spark):
     files = spark.createDataFrame([("a", b"".join(parts)), ("b", broken), ("c", zipped)], "path string, content binary")
     skipped = {r.path: r.skipped_bytes for r in web_archives.skipped_bytes(files).collect()}
     assert skipped == {"a": 0, "b": 25, "c": len(member)}
+
+
+def test_vectors_find_each_other_among_many_pivots(spark):
+    """Many lists, several blocks in the longest, near copies at all cosines above the threshold."""
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(6000, 32))
+    x[:2500] = x[0] + 0.2 * draw.normal(size=(2500, 32))
+    x[4500:] = x[3000:4500] + draw.uniform(0, 0.4, size=(1500, 1)) * draw.normal(size=(1500, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (x @ x.T >= near_vectors.COSINE) & ~np.eye(len(x), dtype=bool)
+    table = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(x)], "vec_id long, label int, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors.linked_vectors(table).collect()}
+    assert near_vectors.pivot_count(len(x)) > near_vectors.FEWEST_PIVOTS
+    for part in (slice(0, 2500), slice(2500, 6000)):
+        true = linked[part].sum(1)
+        got = np.array([found[i] for i in range(6000)[part]])
+        assert true.sum() > 1000 and (got <= true).all() and got.sum() >= 0.98 * true.sum()
