@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sieveworks.functions.hashing import digest, position
 from sieveworks.operators.sizing import class_counts, size_filters
+from sieveworks.session import small_table
 
 FILTERS = 64            # filters in a word
 GROUP_FILTERS = 48      # classes that share a hash group on average, so that few groups need a second word
@@ -63,7 +64,7 @@ def build_slices(rows: DataFrame, p: float = 0.01, family: str = "murmur3") -> S
     only.  Without any rows the bank is empty and accepts nothing.
     """
     rows = rows.where(F.col("key").isNotNull() & F.col("cls").isNotNull())
-    counts = class_counts(rows, "cls")
+    _, counts = small_table(class_counts(rows, "cls"))
     classes, largest = counts.agg(F.count("*"), F.max("n")).first()
     shape = size_filters(rows.sparkSession.createDataFrame([(0, largest or 0)], "cls int, n bigint"), p, family).first()
     filters = place_filters(counts, classes)
