@@ -158,6 +158,7 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
     ``COSINE`` or more), ``component_id`` (smallest id reachable by links) and
     ``kept`` (whether that is its own).  Without a label, or with a vector that is
     null, empty, zero or not finite throughout, a row links with nothing.
+    Rows that share an id share their answer; an empty table gives an empty result.
     """
     indexed = stored(index(vectors), "vectors")
     copies = indexed.groupBy("key").agg(F.count("*").alias("copies"))

@@ -295,3 +295,10 @@ def test_vectors_find_each_other_among_many_pivots(spark):
         true = linked[part].sum(1)
         got = np.array([found[i] for i in range(6000)[part]])
         assert true.sum() > 1000 and (got <= true).all() and got.sum() >= 0.98 * true.sum()
+
+
+def test_tables_without_comparable_vectors(spark):
+    schema = "vec_id long, label int, embedding array<float>, key string"
+    assert near_vectors.linked_vectors(spark.createDataFrame([], schema)).collect() == []
+    alone = spark.createDataFrame([(7, None, [1.0], "x"), (8, 1, [], "x")], schema)
+    assert sorted(tuple(r) for r in near_vectors.linked_vectors(alone).collect()) == [(7, 0, 7, True), (8, 0, 8, True)]
