@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sieveworks.llm.components import components, local_roots
+from sieveworks.llm.components import components, join_groups, local_roots
 from sieveworks.llm.storage import free_name, stored
 
 RUN_WORDS = 5
@@ -281,7 +281,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     placed = _members(docs)
     groups = placed.groupBy("component").agg(F.min("doc_id").alias("group_id"))
-    return placed.join(groups, "component").select("doc_id", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
+    return join_groups(placed, groups, "component").select("doc_id", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
@@ -292,15 +292,15 @@ def keep_first(docs: DataFrame) -> DataFrame:
     """
     placed = _members(docs)
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
-    first = placed.groupBy("component").agg(F.min(rank).alias("first"))
+    first = placed.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    distinct = placed.groupBy("doc_id", "key", "component").agg(F.count("*").alias("copies"))
     name = free_name(docs, "_row")
-    row = F.struct("doc_id", "key").alias(name)
-    dropped = placed.join(first, "component").where(~rank.eqNullSafe(F.col("first"))).select(row).distinct()
+    rows = stored(join_groups(distinct, first, "component").select(
+        F.struct("doc_id", "key").alias(name), rank.eqNullSafe(F.col("first")).alias("stays"), "copies"), "near-rows")
     same = docs["doc_id"].eqNullSafe(F.col(name)["doc_id"]) & (_text_key(docs["text"]) == F.col(name)["key"])
     # Hashing the short side of ids spares a sort of all texts.
-    kept = docs.join(dropped.hint("shuffle_hash"), same, "left_anti")
-    first_rows = placed.join(first, "component").where(rank.eqNullSafe(F.col("first")))
-    repeated = stored(first_rows.groupBy("doc_id", "key").count().where("count > 1").select(row), "repeated-rows")
+    kept = docs.join(rows.where("not stays").select(name).hint("shuffle_hash"), same, "left_anti")
+    repeated = rows.where("stays and copies > 1").select(name)
     if repeated.isEmpty():
         return kept
     one_each = (docs.join(repeated.hint("shuffle_hash"), same, "left_semi").withColumn(name, _text_key(F.col("text")))
