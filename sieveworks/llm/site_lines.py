@@ -22,7 +22,7 @@ FEW_PAGES_RATIO = 0.07
 
 
 def _digest(text: Column) -> Column:
-    """128 bits that stand for a text in counting and joining."""
+    """128 bits that stand for a text in counting; the first 64 tell a site's few boilerplate lines from others."""
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
@@ -32,7 +32,7 @@ def _lines(text: Column) -> Column:
 
 def boilerplate_lines(docs: DataFrame, site: str, ratio: float = BOILERPLATE_RATIO,
                       least_pages: int = LEAST_PAGES) -> DataFrame:
-    """Per site, the digests of its boilerplate lines (``site``, ``boilerplate``).
+    """Per site, the hashes of its boilerplate lines (``site``, ``boilerplate``).
 
     A site can have no more of them than the mean number of lines of its pages
     divided by ``ratio``, so each array is small.  Blank lines never count.
@@ -46,7 +46,7 @@ def boilerplate_lines(docs: DataFrame, site: str, ratio: float = BOILERPLATE_RAT
     return (shared.join(totals, shared["site"].eqNullSafe(totals["site"]))
             .where(F.col("with_line") > ratio * F.col("pages"))
             .where((F.col("with_line") >= MANY_PAGES) | (F.col("with_line") > FEW_PAGES_RATIO * F.col("pages")))
-            .groupBy(shared["site"]).agg(F.collect_set("line").alias("boilerplate")))
+            .groupBy(shared["site"]).agg(F.collect_set("line.a").alias("boilerplate")))
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = BOILERPLATE_RATIO,
@@ -57,13 +57,13 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = BOILE
     without a site form one site; a null text stays null.
     """
     found = stored(boilerplate_lines(docs, site, ratio, least_pages), "boilerplate")
-    none = F.array().cast(found.schema["boilerplate"].dataType)
     name = free_name(docs, "_site")
     found = found.select(F.struct("site", "boilerplate").alias(name))
     joined = docs.join(found, F.col(site).eqNullSafe(F.col(name)["site"]), "left")
-    drop = F.coalesce(F.col(name)["boilerplate"], none)
-    kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains(drop, _digest(line)))
-    cleaned = joined.withColumn("text", F.when(F.size(drop) == 0, F.col("text")).otherwise(F.array_join(kept, "\n")))
+    # A site may have thousands of such lines, a page has few: the page's own are found by hashing, once.
+    own = joined.withColumn(name, F.array_intersect(F.col(name)["boilerplate"], F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))))
+    kept = F.filter(_lines(F.col("text")), lambda line: ~F.array_contains(name, F.xxhash64(line)))
+    cleaned = own.withColumn("text", F.when(F.size(name) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
