@@ -10,9 +10,13 @@ exports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from functools import reduce
+from itertools import accumulate
 
-from sieveworks.operators.bank import total_rows, Bank, bits_set
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, functions as F
+
+from sieveworks.operators.bank import (DEFAULT_BROADCAST_BYTES, Bank, bits_set, profile_of_rows, total_of_rows,
+                                       total_rows)
 from sieveworks.operators.build import build_words, keyed_rows, with_digest
 from sieveworks.operators.evaluate import (bank_from_rows, expected_rates, false_negatives,
                                            false_positive_counts, false_positive_rate, fp_report)
@@ -155,18 +159,40 @@ def fp_rate_report_md5(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- filter studies
 
-def _multi_filter_rates(rows: DataFrame, params: DataFrame, keys, strategy: str = "auto") -> DataFrame:
-    """False positives and rates of several filters per class (keys beyond ``cls``)."""
-    prof = profile(params)
-    total = total_rows(params)
+def _first_fitting(filters: list[Row], limit: int) -> list[Row]:
+    """The first of ``filters`` that one broadcast of ``limit`` bytes holds together, at least one."""
+    sizes = accumulate(8 * -(-f["m"] // 64) for f in filters)
+    return filters[:max(1, sum(size <= limit for size in sizes))]
+
+
+def _rates_together(rows: DataFrame, filters: list[Row], schema, keys, total: int, limit: int,
+                    strategy: str = "auto") -> DataFrame:
+    """False positives and rates of ``filters`` (rows of a params table), measured in one plan."""
+    params = rows.sparkSession.createDataFrame(filters, schema)
+    prof = profile_of_rows(filters)
     dig = with_digest(rows, prof.family, prof.k_max).select("cls", "_digest")
-    words = build_words(dig, params, prof, keys)
-    pairs = foreign_pairs(dig, Bank(params, words), prof, keys, strategy=strategy)
-    fp = false_positive_counts(pairs, params, keys)
-    return (params.join(fp, list(keys))
+    bank = Bank(params, build_words(dig, params, prof, keys))
+    pairs = foreign_pairs(dig, bank, prof, keys, strategy, limit, weighted=True)
+    return (params.join(false_positive_counts(pairs, params, keys), list(keys))
             .withColumn("fp_rate", false_positive_rate(negatives=F.lit(total) - F.col("n"))))
 
 
+def _multi_filter_rates(rows: DataFrame, params: DataFrame, keys, strategy: str = "auto",
+                        limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """False positives and rates of several filters per class (keys beyond ``cls``).
+
+    Filters are measured in groups that can be broadcast, so that many filters
+    per class are no reason to pair all rows with them in a shuffle.
+    """
+    left, groups = params.orderBy(*keys).collect(), []
+    total = total_of_rows(left)
+    while left:
+        group = _first_fitting(left, limit)
+        groups.append(_rates_together(rows, group, params.schema, keys, total, limit, strategy))
+        left = left[len(group):]
+    return reduce(DataFrame.unionByName, groups)
+
+
 def fp_rate_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Per-class rates of the export filters for p in 0.4, 0.1, 0.05, 0.01 and 0.001.
 
@@ -233,15 +259,13 @@ CALIBRATION_TARGET = 0.01
 CALIBRATION_ROUNDS = 10
 
 
-def calibrate_filter_size(spark: SparkSession, base: str) -> DataFrame:
-    """Grow each class filter (k fixed, m_(r+1) = ceil(1.1 m_r)) until its measured rate meets 0.01.
+def calibrated_sizes(rows: DataFrame, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Size at which each class filter over ``rows`` (key, cls) meets the target: cls, rounds, m, fp_rate.
 
-    The sizes of all ten rounds follow from m_1, so every round's filter is
-    built and measured in a single plan instead of ten sequential jobs; the
-    first round that meets the target (or has no foreign lines) is reported,
-    else round 10.
+    The sizes of all ten rounds follow from m_1.  As many rounds as ``limit``
+    bytes hold are built and measured in one plan, and classes that have met the
+    target take no part in later ones.
     """
-    rows = keyed_rows(rl.well_formed(_lines(spark, base)), "key", "cls")
     counts = materialize_small(class_counts(rows, "cls", RATING_DOMAIN))
     first = size_filters(counts, CALIBRATION_TARGET, "murmur3").where(F.col("n") >= 1)
     # whole numbers only: ceil(1.1 m) = (11 m + 9) div 10
@@ -249,15 +273,23 @@ def calibrate_filter_size(spark: SparkSession, base: str) -> DataFrame:
                    "concat(acc, array((11 * element_at(acc, -1) + 9) div 10)))")
     params = first.select("cls", "n", "p", "k", "hash_family",
                           F.posexplode(sizes).alias("r0", "m")).withColumn("round", F.col("r0") + 1).drop("r0")
-    params = materialize_small(params)
-    rates = _multi_filter_rates(rows, params, ("round", "cls"))
-    meets = (F.col("fp_rate").isNull() | (F.col("fp_rate") <= CALIBRATION_TARGET))
-    stop = rates.groupBy("cls").agg(
-        F.coalesce(F.min(F.when(meets, F.col("round"))), F.lit(CALIBRATION_ROUNDS)).alias("rounds"))
-    s, r = stop.alias("s"), rates.alias("r")
-    return (s.join(r, (F.col("s.cls") == F.col("r.cls")) & (F.col("s.rounds") == F.col("r.round")))
-            .select(F.col("s.cls").alias("cls"), F.col("s.rounds").cast("int").alias("rounds"),
-                    F.col("r.m").alias("m"), F.col("r.fp_rate").alias("fp_rate")))
+    left, met = params.orderBy("round", "cls").collect(), {}
+    total = total_of_rows(left)
+    while left:
+        group = _first_fitting(left, limit)
+        for r in _rates_together(rows, group, params.schema, ("round", "cls"), total, limit).orderBy("round").collect():
+            if r.cls not in met and (r.fp_rate is None or r.fp_rate <= CALIBRATION_TARGET or r.round == CALIBRATION_ROUNDS):
+                met[r.cls] = (r.cls, r.round, r.m, r.fp_rate)
+        left = [f for f in left[len(group):] if f.cls not in met]
+    return rows.sparkSession.createDataFrame(list(met.values()), "cls int, rounds int, m bigint, fp_rate double")
+
+
+def calibrate_filter_size(spark: SparkSession, base: str) -> DataFrame:
+    """Grow each class filter (k fixed, m_(r+1) = ceil(1.1 m_r)) until its measured rate meets 0.01.
+
+    The first round that meets the target (or has no foreign lines) is reported, else round 10.
+    """
+    return calibrated_sizes(keyed_rows(rl.well_formed(_lines(spark, base)), "key", "cls"))
 
 
 # ---------------------------------------------------------------- the count job

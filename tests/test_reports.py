@@ -296,3 +296,15 @@ def test_hot_key_holding_a_third_of_rows(spark):
     up = upsert_ratings(snap, feed)
     assert "partial_max" in _plan(up)
     assert [(r.title_id, r.num_votes) for r in up.collect()] == [("hot", 299)]
+
+
+def test_calibration_measures_no_more_filters_than_a_broadcast_holds(spark, monkeypatch):
+    """Rounds measured a few filters at a time end like rounds measured all at once."""
+    rows = spark.createDataFrame([(f"tt{i % 700}", 1 + i % 3 + i % 2) for i in range(2000)], "key string, cls int")
+    sizes, pairs = [], exports.foreign_pairs
+    monkeypatch.setattr(exports, "foreign_pairs", lambda d, bank, prof, *a, **kw: sizes.append(prof.dense_bytes) or pairs(d, bank, prof, *a, **kw))
+    at_once = sorted(exports.calibrated_sizes(rows).collect())
+    assert len(sizes) == 1
+    limit = sizes.pop() // 4
+    assert sorted(exports.calibrated_sizes(rows, limit).collect()) == at_once
+    assert len(at_once) == 4 and len(sizes) > 1 and max(sizes) <= limit
