@@ -15,14 +15,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sieveworks.functions.hashing import digest, position
+from sieveworks.operators.bank import DEFAULT_BROADCAST_BYTES
 from sieveworks.operators.sizing import class_counts, size_filters
 from sieveworks.session import small_table
 
 FILTERS = 64            # filters in a word
 GROUP_FILTERS = 48      # classes that share a hash group on average, so that few groups need a second word
+MAX_BROADCASTS = 32     # passes over the keys in which a bank may be broadcast part by part
 
 
 @dataclass
@@ -70,7 +76,9 @@ def build_slices(rows: DataFrame, p: float = 0.01, family: str = "murmur3") -> S
     filters = place_filters(counts, classes)
     bits = _positions(rows.select("key", "cls").distinct(), shape.m, shape.k, family, "cls").join(filters, "cls")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place"))
-    return SlicedBank(filters, bits.groupBy("bit", "part").agg(F.bit_or(mask).alias("word")), shape.m, shape.k, family)
+    # A word gets few of its bits from any one task, so rows are not combined before the shuffle.
+    words = bits.select("bit", "part", mask.alias("mask")).repartition("bit", "part").groupBy("bit", "part")
+    return SlicedBank(filters, words.agg(F.bit_or("mask").alias("word")), shape.m, shape.k, family)
 
 
 def save_slices(bank: SlicedBank, path: str) -> SlicedBank:
@@ -82,13 +90,46 @@ def save_slices(bank: SlicedBank, path: str) -> SlicedBank:
                       spark.read.schema(bank.slices.schema).parquet(f"{path}/slices"), bank.m, bank.k, bank.family)
 
 
-def look_up(keys: DataFrame, bank: SlicedBank) -> DataFrame:
+def _dense(slices: DataFrame, m: int) -> DataFrame:
+    """One row per part with the words of all ``m`` positions: part, words."""
+    def fill(table: pa.Table) -> pa.Table:
+        words = np.zeros(m, np.int64)
+        words[table["bit"].to_numpy()] = table["word"].to_numpy()
+        return pa.table({"part": table["part"][:1], "words": pa.array([words], pa.list_(pa.int64()))})
+
+    return slices.select("part", "bit", "word").groupBy("part").applyInArrow(fill, "part bigint, words array<bigint>")
+
+
+def _broadcast_words(keys: DataFrame, bank: SlicedBank, groups: list[list[int]]) -> DataFrame:
+    """Words of the filters that may hold each key: key, part, word.  Each group of parts is broadcast."""
+    hashed = keys.select("key", digest("key", bank.family, bank.k).alias("_digest")).distinct()
+    word = reduce(Column.bitwiseAND, [F.get("words", position("_digest", i, bank.m, bank.family).cast("int")) for i in range(bank.k)])
+    found = [hashed.join(F.broadcast(_dense(bank.slices.where(F.col("part").isin(group)), bank.m)), word != 0)
+             .select("key", "part", word.alias("word")) for group in groups]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _joined_words(keys: DataFrame, bank: SlicedBank) -> DataFrame:
+    """The same words for a bank of any size: every position of a key meets its slices in a join."""
+    probes = _positions(keys.distinct(), bank.m, bank.k, bank.family, "key")
+    return (probes.join(bank.slices, "bit").groupBy("key", "part")
+            .agg(F.bit_and("word").alias("word"), F.count("*").alias("_hits"))
+            .where((F.col("_hits") == bank.k) & (F.col("word") != 0)))
+
+
+def look_up(keys: DataFrame, bank: SlicedBank, limit: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Every class whose filter may hold a key of ``keys`` (key string): key, cls, without repeats.
 
-    Never misses a class that holds the key.
+    Never misses a class that holds the key.  The bank is broadcast in groups of parts of at most
+    ``limit`` bytes, so that no key is shuffled once per position and part.  Where a part is larger
+    or there would be more than :data:`MAX_BROADCASTS` groups, positions are joined to the slices.
     """
-    probes = _positions(keys.select("key").where(F.col("key").isNotNull()).distinct(), bank.m, bank.k, bank.family, "key")
-    found = (probes.join(bank.slices, "bit").groupBy("key", "part")
-             .agg(F.bit_and("word").alias("word"), F.count("*").alias("_hits"))
-             .where((F.col("_hits") == bank.k) & (F.col("word") != 0)))
+    keys = keys.select("key").where(F.col("key").isNotNull())
+    together = limit // (8 * bank.m)
+    most = together * MAX_BROADCASTS
+    parts = [r.part for r in bank.filters.select("part").distinct().orderBy("part").limit(most + 1).collect()]
+    if 0 < len(parts) <= most:
+        found = _broadcast_words(keys, bank, [parts[i:i + together] for i in range(0, len(parts), together)])
+    else:
+        found = _joined_words(keys, bank)
     return (found.join(bank.filters, "part").where(F.getbit("word", F.col("place")) == 1).select("key", "cls"))

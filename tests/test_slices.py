@@ -39,3 +39,13 @@ def test_every_class_has_its_own_place(spark):
 def test_no_rows_accept_nothing(spark):
     bank = build_slices(spark.createDataFrame([], "key string, cls date"))
     assert look_up(spark.createDataFrame([("tt1",)], "key string"), bank).collect() == []
+
+
+def test_keys_meet_the_bank_without_a_row_per_position(spark, scratch):
+    """Parts that fit a broadcast only one by one give the same classes as joined positions, without such a join."""
+    table = spark.createDataFrame([(f"tt{i % 400}", i % 150) for i in range(3000)], "key string, cls int")
+    bank = save_slices(build_slices(table, 0.1), scratch)
+    keys = spark.createDataFrame([(f"tt{i}",) for i in range(600)], "key string")
+    one_part, joined = look_up(keys, bank, 8 * bank.m), look_up(keys, bank, 0)
+    assert sorted(one_part.collect()) == sorted(joined.collect()) == sorted(look_up(keys, bank).collect())
+    assert "Generate explode" not in one_part._jdf.queryExecution().executedPlan().toString()
