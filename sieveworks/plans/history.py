@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from sieveworks.operators.bank import bits_set
-from sieveworks.operators.build import DIGEST, with_digest
-from sieveworks.operators.evaluate import bank_from_rows, false_positive_counts
+from sieveworks.operators.bank import DEFAULT_BROADCAST_BYTES, Bank, bits_set
+from sieveworks.operators.build import DIGEST, build_words, keyed_rows, with_digest
+from sieveworks.operators.evaluate import bank_from_rows, false_positive_counts, prepare_bank
 from sieveworks.operators.probe import accepted_pairs, foreign_pairs
 from sieveworks.operators.sizing import RATING_DOMAIN, rating_class, valid_rating_rows
 from sieveworks.operators.slices import build_slices, look_up, save_slices
@@ -164,13 +164,17 @@ def large_bank_report(rows: DataFrame, path: str, p: float = 1e-6, family: str =
     """False positives of a bank that may be too large for one task: cls, n, m, k, bits_set, false_positives.
 
     The bank is stored under ``path``, and probes meet its words in joins; no
-    filter is ever gathered.  ``rows`` has ``key`` and ``cls``.
+    filter is ever gathered.  ``rows`` has ``key`` and ``cls``; a row that comes again is
+    counted, but hashed only once.
     """
-    built, prof, keyed = bank_from_rows(rows, p, family, domain=RATING_DOMAIN)
-    save_filters(built, path)
+    keyed = keyed_rows(rows, "key", "cls")
+    params, prof = prepare_bank(keyed, p, family, RATING_DOMAIN)
+    once = keyed.groupBy("key", "cls").agg(F.count(F.lit(1)).alias("_mult"))
+    digested = with_digest(once, prof.family, prof.k_max).select("cls", DIGEST, "_mult")
+    save_filters(Bank(params, build_words(digested, params, prof)), path)
     bank = load_filters(rows.sparkSession, path)
-    digested = with_digest(keyed, prof.family, prof.k_max).select("cls", DIGEST)
-    found = false_positive_counts(foreign_pairs(digested, bank, prof, strategy="shuffle", weighted=True), bank.params)
+    pairs = foreign_pairs(digested, bank, prof, strategy="shuffle", limit=2 * DEFAULT_BROADCAST_BYTES, weighted=True)
+    found = false_positive_counts(pairs, bank.params)
     return (bank.params.join(bits_set(bank.words), "cls", "left").join(found, "cls")
             .select("cls", "n", "m", "k", F.coalesce("bits_set", F.lit(0)).alias("bits_set"), "false_positives"))
 

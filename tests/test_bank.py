@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sieveworks.operators import inspect as ins
 from sieveworks.operators.bank import Bank, normalise_words, profile
-from sieveworks.operators.build import add_keys, build_filters, merge_filters
-from sieveworks.operators.evaluate import bank_from_rows
-from sieveworks.operators.probe import might_contain, probe_all
+from sieveworks.operators.build import add_keys, build_filters, merge_filters, with_digest
+from sieveworks.operators.evaluate import bank_from_rows, false_positive_counts
+from sieveworks.operators.probe import foreign_pairs, might_contain, probe_all
 from sieveworks.operators.sizing import RATING_DOMAIN, class_counts, rating_class, size_filters
 from sieveworks.sources.bank_store import bank_from_tables, load_filters, save_filters
 
@@ -241,3 +241,19 @@ def test_last_word_masks_for_every_tail_length(spark):
     bank = bank_from_tables(p, w)
     got = {x.cls: x for x in bank.words.where("word_idx = 1").collect()}
     assert got[63].word == (1 << 63) - 1 and got[64].word == -1 and got[1].word == 1
+
+
+def test_pairs_are_ruled_out_by_any_share_of_the_words(spark):
+    """The join probe agrees with the broadcast probe however few words it may broadcast, and counts rows by their multiplicity."""
+    rows = spark.createDataFrame([(f"tt{i % 900}", 1 + i % 4) for i in range(1500)], "key string, cls int")
+    bank, prof, keyed = bank_from_rows(rows, 0.05, "murmur3")
+    each = with_digest(keyed, prof.family, prof.k_max).select("cls", "_digest")
+    twice = each.selectExpr("*", "2L AS _mult")
+
+    def counts(digested, **how):
+        return {r.cls: r.false_positives for r in false_positive_counts(foreign_pairs(digested, bank, prof, weighted=True, **how), bank.params).collect()}
+
+    expected = counts(each, strategy="broadcast")
+    assert sum(expected.values()) > 0
+    for limit in (1, prof.dense_bytes // 3, prof.dense_bytes):
+        assert counts(twice, strategy="shuffle", limit=limit) == {c: 2 * n for c, n in expected.items()}
