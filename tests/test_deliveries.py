@@ -20,7 +20,7 @@ from sieveworks.operators.bank import Bank
 from sieveworks.operators.evaluate import bank_from_rows
 from sieveworks.plans import deliveries
 from sieveworks.sources.filter_files import write_filter_files
-from sieveworks.sources.raw_files import write_files
+from sieveworks.sources.raw_files import PART_BYTES, in_parts, write_files
 
 DAY = datetime(2026, 5, 1, tzinfo=timezone.utc)
 FILES = [  # day, name, text
@@ -110,3 +110,11 @@ def test_published_files_have_the_stated_layout(spark, scratch):
         assert got[cls] == (len(data), hashlib.md5(data).hexdigest())
     assert sorted(os.listdir(scratch)) == [f"filter-{c}" for c in range(1, 5)]
     assert write_filter_files(Bank(bank.params.where("cls = 2"), bank.words), scratch + "/filter-").count() == 1
+
+
+def test_large_files_are_written_in_small_rows(spark, scratch):
+    files = {"a": b"\x00\xff\r\n" * PART_BYTES, "b": b"x" * PART_BYTES, "c": b"", "d": None, "e": b"y" * (PART_BYTES + 1)}
+    parts = in_parts(spark.createDataFrame([(p, c and bytearray(c)) for p, c in files.items()], "path string, content binary"))
+    assert parts.agg(F.max(F.octet_length("content"))).first()[0] == PART_BYTES
+    write_files(parts, scratch)
+    assert {p: open(f"{scratch}/{p}", "rb").read() for p in files} == {p: c or b"" for p, c in files.items()}
