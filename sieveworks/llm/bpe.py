@@ -8,8 +8,10 @@ one Aho-Corasick pass), checks it against the token before it, and steps back
 when no match fits.  A position that failed once is never tried again, which
 bounds the work by the length of the word.
 
-Each distinct word is encoded once per worker and remembered.  The module reads
-vocabulary files with a word-end suffix, a splitting pattern and no decoder.
+Texts are cut at white space first, and only the distinct pieces of many texts are
+normalised and split into words; their ids are then dealt back to the texts.  Each
+distinct word is encoded once per worker and remembered.  The module reads vocabulary
+files with a word-end suffix, a splitting pattern that drops white space, and no decoder.
 """
 
 from __future__ import annotations
@@ -17,11 +19,15 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +41,18 @@ WORD_END = 0x1000
 REMEMBERED_WORDS = 600_000
 REMEMBERED_PAIRS = 500_000
 
+# Bytes of text encoded at once, which bounds the memory of an encoding step; a longer text goes alone.
+ENCODED_BYTES = 2_000_000
+
+# Stands between the ids of two pieces.  Ids stay below 2**24, so no bytes of theirs look like it.
+PIECE_END = b"\xff" * 4
+
 # Tokens decoded at once, which bounds the memory of a decoding step.
 DECODED_TOKENS = 2_000_000
 
+# Documents whose ids and decoded texts are held at once while their digests are taken.
+DIGESTED_ROWS = 1000
+
 
 def byte_symbols() -> dict[str, str]:
     """The characters by which byte-level vocabularies write bytes, each with its byte as a character.
@@ -142,7 +157,11 @@ class BacktrackingEncoder:
 
 
 class TextEncoder(dict):
-    """Encodes texts; as a dict, holds the packed ids of words seen so far."""
+    """Encodes texts; as a dict, holds the packed ids of words seen so far.
+
+    Pieces hold no ASCII white space, so it is free to write other things between
+    words: a line feed ends a piece, and tabs with a carriage return are a special token.
+    """
 
     def __init__(self, path: str):
         super().__init__()
@@ -151,27 +170,50 @@ class TextEncoder(dict):
         model = spec["model"]
         self.words = BacktrackingEncoder(model["vocab"], model["merges"], model["end_of_word_suffix"])
         self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.split = regex.compile(pattern.replace(r"\s", r"\p{White_Space}")).findall
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self.ascii = {i: self.normalize(chr(i)) for i in range(128)} | {ord("\n"): "\n"}
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        if re.search(r"\s", "".join([*special, *regex.findall(pattern, " a 1 . ")])):
+            raise ValueError("the splitting pattern must drop white space, and special tokens must hold none")
+        self.split = regex.compile(rf"\n|\t+\r|{pattern}").findall
+        self.signs = {mark: "\t" * i + "\r" for i, mark in enumerate(special, 1)}
+        either = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+        self.marks = re.compile(f"({either or '(?!)'})")     # without special tokens, nothing matches
+        self.fixed = {"\n": PIECE_END} | {self.signs[mark]: array("I", [i]).tobytes() for mark, i in special.items()}
+        self.update(self.fixed)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
+            self.update(self.fixed)
         packed = self[word] = array("I", self.words.encode(word)).tobytes()
         return packed
 
-    def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if not any(mark in text for mark in self.special):
-            return b"".join(map(self.__getitem__, self.split(self.normalize(text))))
-        return b"".join(
-            array("I", [self.special[part]]).tobytes() if part in self.special
-            else b"".join(map(self.__getitem__, self.split(self.normalize(part))))
-            for part in self.marks.split(text)
-        )
+    def _normal(self, lines: str) -> str:
+        """Normal form of each line; ASCII characters have theirs whatever stands beside them."""
+        return "\n".join(["\n".join(run).translate(self.ascii) if plain else "\n".join(map(self.normalize, run))
+                          for plain, run in groupby(lines.split("\n"), str.isascii)])
+
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """Packed ids of each piece."""
+        parts = self.marks.split("\n".join(pieces))
+        words = self.split("".join([self.signs.get(part) or self._normal(part) for part in parts]))
+        return b"".join(map(self.__getitem__, words)).split(PIECE_END)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        pieces = split.flatten().dictionary_encode()
+        ids = pa.array(self._pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(pieces.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), data]).cast(pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Packed ids of each text; null is empty."""
+        texts = texts.fill_null("")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // ENCODED_BYTES
+        borders = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([pa.array([], pa.binary()), *(self._encode(texts.slice(a, b - a)) for a, b in zip(borders, borders[1:]) if a < b)])
 
 
 class OffsetTable:
@@ -228,8 +270,7 @@ def encode(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(tokenizer)
-        return pa.array([encoder.encode(t.as_py()) for t in texts], pa.binary())
+        return _encoder(tokenizer).encode(texts)
 
     return ids(text)
 
@@ -245,11 +286,23 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
 
 def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document: token count, digest of its ids, and digest of the text decoded from them."""
-    coded = docs.select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
-    return coded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
-    )
+    """Per document: token count, digest of its ids, and digest of the text decoded from them.
+
+    Both steps run in one pass over the rows: as two columns, the second of which
+    takes the first, they would have Spark encode every text twice.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, offsets = _encoder(tokenizer), _offsets(tokenizer)
+        for batch in batches:
+            for at in range(0, batch.num_rows, DIGESTED_ROWS):
+                some = batch.slice(at, DIGESTED_ROWS)
+                ids = encoder.encode(some["text"]).to_pylist()
+                sums = [[sha256(row).hexdigest() for row in ids], [sha256(text.encode()).hexdigest() for text in offsets.decode(ids)]]
+                yield pa.RecordBatch.from_arrays(
+                    [some["doc_id"], pa.array([len(row) // 4 for row in ids], pa.int64()), *(pa.array(s, pa.string()) for s in sums)],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")

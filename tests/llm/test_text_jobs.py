@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import gzip
 import io
+import json
 import math
 import os
 import random
 import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -53,6 +55,47 @@ def test_encoding_equals_the_library(docs):
         assert row.back == library.decode(ids, skip_special_tokens=False)
 
 
+def test_round_trip_digests_are_those_of_the_library(docs):
+    library, expected = Tokenizer.from_file(VOCABULARY), Counter()
+    for row in docs.collect():
+        ids = library.encode(row.text or "", add_special_tokens=False).ids
+        back = library.decode(ids, skip_special_tokens=False)
+        expected[row.doc_id, len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest(), sha256(back.encode()).hexdigest()] += 1
+    digests = bpe.round_trip_digests(docs, VOCABULARY)
+    assert Counter(map(tuple, digests.collect())) == expected
+    assert bpe.round_trip_digests(docs.limit(0), VOCABULARY).collect() == []
+
+
+def test_repeated_pieces_are_normalised_once(monkeypatch):
+    """Made-up texts of odd characters, white space and special tokens, in several groups."""
+    draw = random.Random(7)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", " ", "\n", "\t", "\r", "\x0b", "\x1c", "\x85", " ", "　",
+             "́", "e", "J̌", "İ", "Σ", "'s", "'LL", "1", "½", "漢字", "\x00", "The", "ing"]
+    texts = [None, "", " ", *("".join(draw.choice(parts) for _ in range(draw.randint(1, 12))) for _ in range(3000))]
+    library, encoder = Tokenizer.from_file(VOCABULARY), bpe.TextEncoder(VOCABULARY)
+    with monkeypatch.context() as small:
+        small.setattr(bpe, "ENCODED_BYTES", 5000)
+        small.setattr(bpe, "REMEMBERED_WORDS", 500)
+        found = encoder.encode(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert encoder.encode(pa.array([], pa.string())).to_pylist() == []
+
+    normalised, normal = [], encoder.normalize
+    monkeypatch.setattr(encoder, "normalize", lambda piece: normalised.append(piece) or normal(piece))
+    encoder.encode(pa.array(["Été is plain Été, Été"] * 500))
+    assert sorted(normalised) == ["Été", "Été,"]
+
+
+def test_vocabulary_without_special_tokens(tmp_path):
+    with open(VOCABULARY, encoding="utf-8") as f:
+        spec = json.load(f) | {"added_tokens": []}
+    path = tmp_path / "plain.json"
+    path.write_text(json.dumps(spec), encoding="utf-8")
+    text = "E\u0301te\u0301 <|endoftext|> it's"
+    ids = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(bpe.TextEncoder(str(path)).encode(pa.array([text]))[0].as_py(), "<u4").tolist() == ids
+
+
 def test_token_files_round_trip(spark, docs):
     ids = np.array([0, 255, 256, 65_536, 2**32 - 1] * 300, np.uint32)
     codes = token_store.Codes(token_store.pack(ids))
